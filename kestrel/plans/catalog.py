@@ -316,3 +316,21 @@ def duplicate_renters(renter: DataFrame) -> DataFrame:
 
 def renter_name_dedup(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_renters(read_table(spark, root, "renter"))
+
+
+# ---------------------------------------------------------------- derived columns and flags
+
+def film_cost_flags(spark: SparkSession, root: str, long_minutes: int = 120) -> DataFrame:
+    """Per film: the rate doubled, the length squared and a 'long film' flag (strictly longer
+    than ``long_minutes``); NULL lengths give NULL."""
+    film = read_table(spark, root, "film").select("film_id", "rental_rate", "length")
+    derived = film.withColumns({"double_rate": F.col("rental_rate") * 2,
+                                "length_squared": F.col("length").cast("bigint") * F.col("length")})
+    return derived.withColumn("long film", F.col("length") > long_minutes)
+
+
+FILM_COST_FLAGS_SQL = """
+SELECT film_id, rental_rate, length, rental_rate * 2 AS double_rate,
+       CAST(length AS BIGINT) * length AS length_squared, length > 120 AS "long film"
+FROM film
+"""

@@ -7,8 +7,10 @@ very frequent word costs no more than a rare one.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from kestrel.functions.text import (ascii_clean, ascii_words, first_position, raw_tokens,
                                     whitespace_tokens, word_tokens)
@@ -205,3 +207,22 @@ def vocabulary_size(docs: DataFrame, text: str = "text", rsd: float = 0.01, exac
 
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     return vocabulary_size(_documents(spark, root))
+
+
+def counts_without_stopwords_udf(docs: DataFrame, stopwords: list[str], text: str = "text") -> DataFrame:
+    """The same counts with stop words removed by an Arrow-batched Python function instead of
+    a native array filter; kept to compare the two paths."""
+    stop = frozenset(stopwords)
+
+    @F.pandas_udf(ArrayType(StringType()))
+    def drop_stopwords(tokens: pd.Series) -> pd.Series:
+        return tokens.map(lambda ws: None if ws is None else [w for w in ws if w not in stop])
+
+    return count_words(docs.select(F.explode(drop_stopwords(word_tokens(text))).alias("word")))
+
+
+def word_count_without_stopwords_udf(spark: SparkSession, root: str) -> DataFrame:
+    return counts_without_stopwords_udf(_documents(spark, root), ENGLISH_STOPWORDS)
+
+
+WORD_COUNT_WITHOUT_STOPWORDS_UDF_SQL = WORD_COUNT_WITHOUT_STOPWORDS_SQL
