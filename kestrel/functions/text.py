@@ -15,8 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Characters kept by the ASCII cleaner: letters, digits and the six ASCII white-space characters.
-NOT_ASCII_WORD_OR_SPACE = r"[^A-Za-z0-9 \t\n\x0B\f\r]"
+# Runs of characters the ASCII cleaner deletes: all but letters, digits and ASCII white space.
+NOT_ASCII_WORD_OR_SPACE = r"[^A-Za-z0-9 \t\n\x0B\f\r]+"
 # Separators of the Unicode tokenizer: anything but letters, digits and underscore.
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
 # Separators of the white-space tokenizer: runs of characters with the White_Space property.
@@ -32,14 +32,19 @@ def ascii_clean(text: str | Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(_col(text), NOT_ASCII_WORD_OR_SPACE, "")))
 
 
-def ascii_words(text: str | Column) -> Column:
-    """Array of cleaned words: split into lines, clean each, split at single spaces, drop empties.
+def ascii_word_pieces(text: str | Column) -> Column:
+    """Cleaned text split at line feeds and single spaces; empty pieces are kept.
 
     Cleaning keeps line feeds and spaces and never creates one, so splitting the cleaned text at
-    either gives the same tokens as cleaning and splitting line by line.
+    either gives the same pieces as cleaning and splitting line by line.
     """
     cleaned = F.lower(F.regexp_replace(_col(text), NOT_ASCII_WORD_OR_SPACE, ""))
-    return F.filter(F.split(cleaned, "[ \n]", -1), lambda w: w != "")
+    return F.split(cleaned, "[ \n]", -1)
+
+
+def ascii_words(text: str | Column) -> Column:
+    """Array of cleaned words: split into lines, clean each, split at single spaces, drop empties."""
+    return F.filter(ascii_word_pieces(text), lambda w: w != "")
 
 
 def raw_tokens(text: str | Column) -> Column:
@@ -47,9 +52,14 @@ def raw_tokens(text: str | Column) -> Column:
     return F.split(_col(text), "[ \n]", -1)
 
 
+def whitespace_pieces(text: str | Column) -> Column:
+    """Text split at runs of White_Space characters; leading/trailing runs give empty pieces."""
+    return F.split(_col(text), WHITE_SPACE_RUN, -1)
+
+
 def whitespace_tokens(text: str | Column) -> Column:
     """Maximal runs of characters without the Unicode White_Space property."""
-    return F.filter(F.split(_col(text), WHITE_SPACE_RUN, -1), lambda w: w != "")
+    return F.filter(whitespace_pieces(text), lambda w: w != "")
 
 
 def unicode_lower(text: str | Column) -> Column:
@@ -57,9 +67,14 @@ def unicode_lower(text: str | Column) -> Column:
     return F.lower(_col(text))
 
 
+def word_pieces(text: str | Column) -> Column:
+    """Lowercased text split at runs of characters that are not letters, digits or underscore."""
+    return F.split(unicode_lower(text), NON_WORD_RUN, -1)
+
+
 def word_tokens(text: str | Column) -> Column:
     """Lowercased words split at runs of characters that are not letters, digits or underscore."""
-    return F.filter(F.split(unicode_lower(text), NON_WORD_RUN, -1), lambda w: w != "")
+    return F.filter(word_pieces(text), lambda w: w != "")
 
 
 def split_on_any(text: str | Column, delimiters: str, max_splits: int = -1) -> Column:

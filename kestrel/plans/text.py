@@ -1,8 +1,9 @@
 """Text jobs over the document corpus: cleaning, tokenising and word counts.
 
-Tokens are produced by built-in split/filter expressions and exploded inside one stage; the
-only shuffle is the final count per word, which combines partial counts on the map side, so a
-very frequent word costs no more than a rare one.
+Texts are split by built-in expressions, the pieces exploded and empty pieces dropped by a
+plain filter, all inside one code-generated stage (a filter after the explode is compiled, a
+lambda over the array is not). The only shuffle is the final count per word, which combines
+partial counts on the map side, so a very frequent word costs no more than a rare one.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from kestrel.functions.text import (ascii_clean, ascii_words, first_position, raw_tokens,
-                                    whitespace_tokens, word_tokens)
+from kestrel.functions.text import (ascii_clean, ascii_word_pieces, first_position, raw_tokens,
+                                    whitespace_pieces, word_pieces, word_tokens)
 from kestrel.session import read_table
 
 # A common English stop-word list of 127 words, lowercase, in its customary order.
@@ -40,6 +41,11 @@ def count_words(tokens: DataFrame, word: str = "word", name: str = "n") -> DataF
     return tokens.groupBy(word).agg(F.count(F.lit(1)).alias(name))
 
 
+def explode_words(docs: DataFrame, pieces, *keep: str) -> DataFrame:
+    """One row per non-empty piece, with the ``keep`` columns."""
+    return docs.select(*keep, F.explode(pieces).alias("word")).where(F.col("word") != "")
+
+
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
@@ -48,13 +54,12 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaned_words(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per cleaned word occurrence, with the document key."""
-    return docs.select(key, F.explode(ascii_words(text)).alias("word"))
+    return explode_words(docs, ascii_word_pieces(text), key)
 
 
 def word_frequencies_of(docs: DataFrame, text: str = "text") -> DataFrame:
     """Cleaned words ranked by number of occurrences, most frequent first."""
-    words = docs.select(F.explode(ascii_words(text)).alias("word"))
-    return count_words(words).orderBy(F.desc("n"), "word")
+    return count_words(explode_words(docs, ascii_word_pieces(text))).orderBy(F.desc("n"), "word")
 
 
 def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +115,7 @@ GROUP BY word
 
 def whitespace_word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Case-sensitive counts of maximal runs of non-white-space characters."""
-    return count_words(docs.select(F.explode(whitespace_tokens(text)).alias("word")))
+    return count_words(explode_words(docs, whitespace_pieces(text)))
 
 
 def word_count_whitespace(spark: SparkSession, root: str) -> DataFrame:
@@ -154,8 +159,10 @@ FROM conversations
 
 def counts_without_stopwords(docs: DataFrame, stopwords: list[str], text: str = "text") -> DataFrame:
     """Lowercase Unicode words with stop words removed (order and repeats kept), counted."""
-    kept = F.filter(word_tokens(text), lambda w: ~w.isin(*stopwords)) if stopwords else word_tokens(text)
-    return count_words(docs.select(F.explode(kept).alias("word")))
+    words = explode_words(docs, word_pieces(text))
+    if stopwords:
+        words = words.where(~F.col("word").isin(*stopwords))
+    return count_words(words)
 
 
 def word_count_without_stopwords(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +205,7 @@ def vocabulary_size(docs: DataFrame, text: str = "text", rsd: float = 0.01, exac
     The estimate is a single partial aggregate. When it is at most ``exact_below`` the exact
     count is cheap (few distinct words) and replaces it.
     """
-    tokens = docs.select(F.explode(whitespace_tokens(text)).alias("word"))
+    tokens = explode_words(docs, whitespace_pieces(text))
     estimate = tokens.agg(F.approx_count_distinct("word", rsd).alias("n")).first()["n"]
     if estimate <= exact_below:
         return tokens.agg(F.count_distinct("word").cast("bigint").alias("n"))
