@@ -15,18 +15,26 @@ RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "renter_id",
                   "return_date", "staff_id", "last_update"]
 
 
+def latest_by(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
+    """Per ``key`` the values of the row with the greatest ``order`` (rows of one key with equal
+    ``order`` must be identical).
+
+    One ``max_by`` per column keeps every aggregation buffer fixed-width for fixed-width columns,
+    so Spark uses a hash aggregate with a map-side partial step; a single ``max`` over a struct
+    would force a sort-based aggregate that sorts the whole table on both sides of the shuffle.
+    """
+    rest = [c for c in columns if c not in (key, order)]
+    aggs = [F.max_by(c, order).alias(c) for c in rest] + [F.max(order).alias(order)]
+    return df.groupBy(key).agg(*aggs).select(*[c for c in columns if c in (key, order) or c in rest])
+
+
 def current_rentals(rental: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per rental_id: the version with the latest ``last_update``.
 
-    Versions of one rental with equal ``last_update`` are identical, so the maximum of a struct
-    led by ``last_update`` picks the state without a sort. ``max`` aggregates partially on the
-    map side, so repeated deliveries collapse before the shuffle.
+    Versions of one rental with equal ``last_update`` are identical, so any of them will do.
     """
     cols = [c for c in (columns or RENTAL_COLUMNS) if c not in ("rental_id", "last_update")]
-    latest = F.max(F.struct(F.col("last_update"), *[F.col(c) for c in cols])).alias("s")
-    return (rental.groupBy("rental_id").agg(latest)
-            .select("rental_id", *[F.col(f"s.{c}").alias(c) for c in cols],
-                    F.col("s.last_update").alias("last_update")))
+    return latest_by(rental, "rental_id", "last_update", ["rental_id", *cols, "last_update"])
 
 
 def open_rentals(rental: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keeping derived tables in step with batches of changes.
 
-Both jobs pick, per key, the change that wins (highest sequence number or latest update) with a
-single ``max`` over a struct led by the ordering column, an aggregate that combines partially on
-the map side. Each merge writes a new snapshot of the target under the shared folder and reads
+Both jobs pick, per key, the change that wins (highest sequence number or latest update) with
+one aggregate that combines partially on the map side: ``max_by`` per column for the
+fixed-width rental columns, ``max`` over a struct led by the sequence for the film text. Each merge writes a new snapshot of the target under the shared folder and reads
 it back, which also cuts the lineage between batches. Replaying a batch gives the same table.
 """
 
@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.rental import RENTAL_COLUMNS
+from kestrel.functions.rental import RENTAL_COLUMNS, latest_by
 from kestrel.session import read_table, scratch_path
 
 log = logging.getLogger(__name__)
@@ -74,9 +74,7 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "rental
     ``order`` are identical, so which of them is kept does not matter.
     """
     rows = batch.select(*columns) if current is None else current.select(*columns).unionByName(batch.select(*columns))
-    rest = [c for c in columns if c not in (key, order)]
-    best = rows.groupBy(key).agg(F.max(F.struct(order, *rest)).alias("r"))
-    return best.select(*[F.col(key) if c == key else F.col(f"r.{c}").alias(c) for c in columns])
+    return latest_by(rows, key, order, columns).select(*columns)
 
 
 class SnapshotTable:
