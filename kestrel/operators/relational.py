@@ -23,6 +23,24 @@ def derive_columns(df: DataFrame, **exprs: str | Column) -> DataFrame:
     return df.withColumns({k: F.expr(v) if isinstance(v, str) else v for k, v in exprs.items()})
 
 
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows where ``predicate`` (a Column or SQL text) is true; NULL counts as false."""
+    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
+
+
+def flatten_fields(df: DataFrame, **paths: str) -> DataFrame:
+    """Lift nested fields (``name="a.b.c"``) to top-level columns, keeping every original
+    column and the row count."""
+    return df.withColumns({name: F.col(path) for name, path in paths.items()})
+
+
+def sql_over_views(spark, sql: str, **tables: DataFrame) -> DataFrame:
+    """Register each table as a temporary view under its keyword name and run ``sql``."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def flag_threshold(df: DataFrame, col: str, threshold, name: str) -> DataFrame:
     """Boolean column: ``col`` strictly greater than ``threshold``; the name may contain spaces."""
     return df.withColumn(name, F.col(col) > F.lit(threshold))

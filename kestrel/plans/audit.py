@@ -1,7 +1,8 @@
 """Integrity rules over the rental tables, counted as violations per rule.
 
-Each rule is one aggregate (or one anti join plus an aggregate) producing a single row, and the
-rules are stacked with ``unionByName``; every rule is present, with 0 when nothing is wrong.
+Rules on one table share one aggregate (the key and repeat rules share one grouping of
+identical rows); foreign-key rules are an anti join against the parent's distinct keys. The
+rows are stacked with ``unionByName``; every rule is present, with 0 when nothing is wrong.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from kestrel.session import read_table
 FILM_RATINGS = ["G", "PG", "PG-13", "R", "NC-17"]
 
 KEY_RULES = [("rental", "rental_id"), ("payment", "payment_id")]
-REPEAT_RULES = ["rental", "payment"]
 NOT_NULL_RULES = [("payment", "rental_id"), ("film", "rating"), ("film", "length")]
 ALLOWED_RULES = [("film", "rating", FILM_RATINGS)]
 FOREIGN_RULES = [("rental", "inventory_id", "inventory", "inventory_id"),
@@ -27,45 +27,46 @@ FOREIGN_RULES = [("rental", "inventory_id", "inventory", "inventory_id"),
                  ("film_actor", "film_id", "film", "film_id")]
 
 
-def _row(df: DataFrame, table: str, column: str, rule: str, count) -> DataFrame:
-    return df.agg(count.cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
-        F.coalesce(F.col("violations"), F.lit(0).cast("bigint")).alias("violations"))
+def _rows(df: DataFrame, table: str, rules: list[tuple[str, str, F.Column]]) -> DataFrame:
+    """One aggregate over ``df`` counting each (column, rule, count expression), as one row per rule."""
+    counts = df.agg(*[c.cast("bigint").alias(f"_v{i}") for i, (_, _, c) in enumerate(rules)])
+    entries = [F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                        F.lit(rule).alias("rule"),
+                        F.coalesce(F.col(f"_v{i}"), F.lit(0).cast("bigint")).alias("violations"))
+               for i, (col, rule, _) in enumerate(rules)]
+    return counts.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
-def key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Values of ``key`` occurring in more than one distinct row."""
-    per_key = df.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return _row(per_key, table, key, "key", F.count(F.when(F.col("_rows") > 1, 1)))
-
-
-def repeat_violations(df: DataFrame, table: str) -> DataFrame:
-    """Rows beyond the first of identical rows."""
+def key_and_repeat_violations(df: DataFrame, table: str, key: str) -> DataFrame:
+    """From one grouping of identical rows: values of ``key`` held by more than one distinct row,
+    and rows beyond the first of identical rows."""
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return _row(copies, table, "*", "repeat", F.sum(F.col("_n") - 1))
-
-
-def null_violations(df: DataFrame, table: str, column: str) -> DataFrame:
-    return _row(df, table, column, "not_null", F.count(F.when(F.col(column).isNull(), 1)))
+    per_key = copies.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), F.sum(F.col("_n") - 1).alias("_extra"))
+    return _rows(per_key, table, [(key, "key", F.count(F.when(F.col("_rows") > 1, 1))),
+                                  ("*", "repeat", F.sum("_extra"))])
 
 
-def allowed_violations(df: DataFrame, table: str, column: str, allowed: list[str]) -> DataFrame:
-    bad = F.col(column).isNotNull() & ~F.col(column).isin(*allowed)
-    return _row(df, table, column, "allowed", F.count(F.when(bad, 1)))
+def column_violations(df: DataFrame, table: str, not_null: list[str],
+                      allowed: list[tuple[str, list[str]]]) -> DataFrame:
+    """NULL counts and counts of non-NULL values outside an allowed list, in one pass."""
+    rules = [(c, "not_null", F.count(F.when(F.col(c).isNull(), 1))) for c in not_null]
+    rules += [(c, "allowed", F.count(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*vals), 1)))
+              for c, vals in allowed]
+    return _rows(df, table, rules)
 
 
 def foreign_violations(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``column`` has no match in ``parent``."""
     keys = parent.select(F.col(parent_key).alias(column)).distinct()
     orphans = child.where(F.col(column).isNotNull()).select(column).join(keys, column, "left_anti")
-    return _row(orphans, table, column, "foreign", F.count(F.lit(1)))
+    return _rows(orphans, table, [(column, "foreign", F.count(F.lit(1)))])
 
 
 def audit(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [key_violations(tables[t], t, k) for t, k in KEY_RULES]
-    parts += [repeat_violations(tables[t], t) for t in REPEAT_RULES]
-    parts += [null_violations(tables[t], t, c) for t, c in NOT_NULL_RULES]
-    parts += [allowed_violations(tables[t], t, c, vals) for t, c, vals in ALLOWED_RULES]
+    parts = [key_and_repeat_violations(tables[t], t, k) for t, k in KEY_RULES]
+    for t in sorted({t for t, _ in NOT_NULL_RULES} | {t for t, _, _ in ALLOWED_RULES}):
+        parts.append(column_violations(tables[t], t, [c for tt, c in NOT_NULL_RULES if tt == t],
+                                       [(c, v) for tt, c, v in ALLOWED_RULES if tt == t]))
     parts += [foreign_violations(tables[t], t, c, tables[p], pk) for t, c, p, pk in FOREIGN_RULES]
     out = parts[0]
     for p in parts[1:]:

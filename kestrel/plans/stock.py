@@ -293,14 +293,15 @@ def rental_facts(rental: DataFrame, inventory: DataFrame, film: DataFrame, rente
             .select(*FACT_COLUMNS))
 
 
-def write_monthly(df: DataFrame, path: str, files_per_month: int = 8) -> None:
+def write_monthly(df: DataFrame, path: str) -> None:
     """Write partitioned by month, replacing only the months present in ``df``.
 
-    Rows are spread over ``files_per_month`` writers per month by a hash of the key, so no
-    month is written by a single task and no task opens a file for every month.
+    Each task sorts its rows by month and writes them month by month, so it holds one open file
+    at a time, the write keeps the parallelism of the stage before it (no task ever writes a
+    whole month) and file sizes follow task sizes, which adaptive execution keeps near its
+    advisory partition size.
     """
-    spread = F.pmod(F.xxhash64("rental_id"), F.lit(files_per_month))
-    (df.repartition("month", spread)
+    (df.sortWithinPartitions("month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
