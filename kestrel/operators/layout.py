@@ -64,3 +64,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
 def multiply_rows(df: DataFrame, copies: int) -> DataFrame:
     """Every row ``copies`` times, as a generator inside one scan (no self-joins or unions)."""
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    For CPU-heavy per-row work (regular expressions, tokenising long texts) on an input stored
+    as a few large row groups: without it, all of that work runs in as many tasks as the input
+    has splits. A large input already has many splits and is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

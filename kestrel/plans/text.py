@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from kestrel.functions.text import (ascii_clean, ascii_word_pieces, first_position, raw_tokens,
                                     whitespace_pieces, word_pieces, word_tokens)
+from kestrel.operators.layout import spread_for_cpu
 from kestrel.session import read_table
 
 # A common English stop-word list of 127 words, lowercase, in its customary order.
@@ -47,7 +48,8 @@ def explode_words(docs: DataFrame, pieces, *keep: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents")
+    """The corpus, spread over the cores when it is stored in few splits (text work is CPU-bound)."""
+    return spread_for_cpu(read_table(spark, root, "documents"))
 
 
 # ---------------------------------------------------------------- cleaned words
@@ -148,7 +150,7 @@ def tokenize_turns(conversations: DataFrame) -> DataFrame:
 
 
 def tokenize_text(spark: SparkSession, root: str) -> DataFrame:
-    return tokenize_turns(read_table(spark, root, "conversations"))
+    return tokenize_turns(spread_for_cpu(read_table(spark, root, "conversations")))
 
 
 TOKENIZE_TEXT_SQL = r"""
