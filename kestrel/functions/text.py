@@ -124,6 +124,7 @@ def glob_regex(pattern: str, case_sensitive: bool = True) -> str:
 
 
 def matches_glob(text: str | Column, pattern: str, case_sensitive: bool = True) -> Column:
+    """True where the whole text matches the shell wildcard ``pattern``."""
     return _col(text).rlike(glob_regex(pattern, case_sensitive))
 
 

@@ -51,6 +51,7 @@ def repartition_table(df: DataFrame, n: int) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Parquet sink; ``overwrite`` replaces the folder's earlier contents."""
     df.write.mode(mode).parquet(path)
 
 

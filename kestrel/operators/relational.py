@@ -63,6 +63,7 @@ def grouped_counts(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame
 
 
 def row_count(df: DataFrame, name: str = "n") -> DataFrame:
+    """Number of rows, as a one-row table."""
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
@@ -114,4 +115,5 @@ def limit_rows(df: DataFrame, n: int) -> DataFrame:
 
 
 def sort_rows(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Global sort by the given keys (range-partitioned, then sorted per partition)."""
     return df.orderBy(*keys)

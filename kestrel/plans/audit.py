@@ -63,6 +63,7 @@ def foreign_violations(child: DataFrame, table: str, column: str, parent: DataFr
 
 
 def audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """All rules over the named tables, one row per rule."""
     parts = [key_and_repeat_violations(tables[t], t, k) for t, k in KEY_RULES]
     for t in sorted({t for t, _ in NOT_NULL_RULES} | {t for t, _, _ in ALLOWED_RULES}):
         parts.append(column_violations(tables[t], t, [c for tt, c in NOT_NULL_RULES if tt == t],
@@ -75,6 +76,7 @@ def audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of the rental tables' key, repeat, not-null, allowed-value and foreign-key rules."""
     names = ["rental", "payment", "renter", "inventory", "film", "film_actor", "actor"]
     return audit({n: read_table(spark, root, n) for n in names})
 

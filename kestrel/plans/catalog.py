@@ -41,10 +41,12 @@ def film_catalogue(film: DataFrame, film_category: DataFrame, film_actor: DataFr
 
 
 def film_list(spark: SparkSession, root: str) -> DataFrame:
+    """Films by category with price, length, rating and the sorted cast as stored."""
     return film_catalogue(*read_tables(spark, root, "film", "film_category", "film_actor", "actor"))
 
 
 def film_list_titlecase(spark: SparkSession, root: str) -> DataFrame:
+    """The film catalogue with cast names recased to an initial capital."""
     return film_catalogue(*read_tables(spark, root, "film", "film_category", "film_actor", "actor"),
                           titlecase=True)
 
@@ -84,6 +86,7 @@ def actor_film_info(actor: DataFrame, film_actor: DataFrame, film: DataFrame,
 
 
 def actor_info(spark: SparkSession, root: str) -> DataFrame:
+    """Each actor's films grouped by category as one text."""
     return actor_film_info(*read_tables(spark, root, "actor", "film_actor", "film", "film_category"))
 
 
@@ -116,12 +119,14 @@ def search_rows(df: DataFrame, patterns_by_column: dict[str, list[str]], extra=N
 
 def find_films(film: DataFrame, title_patterns=("golden", "mirror"), description_patterns=("thunder",),
                min_rate: str = "1.00", ratings=("G", "PG")) -> DataFrame:
+    """Films whose title or description contains a pattern (ignoring case), above a rate, in a rating list."""
     extra = (F.col("rental_rate") > F.lit(min_rate).cast("decimal(4,2)")) & F.col("rating").isin(*ratings)
     return (search_rows(film, {"title": list(title_patterns), "description": list(description_patterns)}, extra)
             .select("film_id", "title", "rating", "rental_rate"))
 
 
 def search_films(spark: SparkSession, root: str) -> DataFrame:
+    """Films matching 'golden' or 'mirror' in the title or 'thunder' in the description, rate above 1.00, rated G or PG."""
     return find_films(read_table(spark, root, "film"))
 
 
@@ -134,6 +139,7 @@ WHERE (contains(lower(title), 'golden') OR contains(lower(title), 'mirror')
 
 
 def filter_glob(spark: SparkSession, root: str) -> DataFrame:
+    """Films whose whole title matches the wildcard '*ER *', case-sensitively."""
     film = read_table(spark, root, "film")
     return film.where(matches_glob("title", "*ER *", case_sensitive=True)).select("film_id", "title")
 
@@ -145,6 +151,7 @@ RATING_MIN_AGE = [("G", 0), ("PG", 8), ("PG-13", 13), ("R", 17), ("NC-17", 18)]
 
 
 def rating_lookup_join(spark: SparkSession, root: str) -> DataFrame:
+    """Films joined to the minimum viewer age of their rating."""
     lookup = spark.createDataFrame(RATING_MIN_AGE, "rating string, min_age int")
     # The lookup is a fixed five-row table defined in the program, so broadcasting it is safe.
     return (read_table(spark, root, "film").select("film_id", "rating")
@@ -164,6 +171,7 @@ def explode_array(df: DataFrame, key: str, column: str, name: str) -> DataFrame:
 
 
 def explode_features(spark: SparkSession, root: str) -> DataFrame:
+    """One row per special feature of each film."""
     return explode_array(read_table(spark, root, "film"), "film_id", "special_features", "feature")
 
 
@@ -206,6 +214,7 @@ def films_with_copies(film: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def left_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every film with each of its copies, and films without copies once with NULL copy."""
     return films_with_copies(*read_tables(spark, root, "film", "inventory"))
 
 
@@ -218,6 +227,7 @@ FROM film f LEFT JOIN inventory i ON i.film_id = f.film_id
 # ---------------------------------------------------------------- totals and lists
 
 def column_total(spark: SparkSession, root: str) -> DataFrame:
+    """Total running time of all films with a length."""
     return read_table(spark, root, "film").agg(F.sum("length").cast("bigint").alias("total"))
 
 
@@ -232,12 +242,14 @@ def group_concat(df: DataFrame, keys: list[str], value: str, sep: str = ",", dis
 
 
 def cities_by_country(city: DataFrame) -> DataFrame:
+    """Per country, its distinct city names sorted and joined with ','."""
     out = group_concat(city, ["country_id"], "city", ",", True, "cities")
     names = city.groupBy("country_id").agg(F.min("country").alias("country"))
     return out.join(names, "country_id").select("country_id", "country", "cities")
 
 
 def group_concat_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The sorted, de-duplicated city names of each country as one text."""
     return cities_by_country(read_table(spark, root, "city"))
 
 
@@ -250,6 +262,7 @@ FROM city GROUP BY country_id
 # ---------------------------------------------------------------- directories
 
 def renter_directory_report(renter: DataFrame, city: DataFrame) -> DataFrame:
+    """Renters with full name, address, city, country, home store and an active note."""
     return (renter.join(city.select("city_id", "city", "country"), "city_id")
             .select(F.col("renter_id").alias("id"),
                     F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("name"),
@@ -259,6 +272,7 @@ def renter_directory_report(renter: DataFrame, city: DataFrame) -> DataFrame:
 
 
 def renter_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The renter directory; renters whose city is unknown drop out."""
     return renter_directory_report(*read_tables(spark, root, "renter", "city"))
 
 
@@ -271,6 +285,7 @@ FROM renter r JOIN city c ON c.city_id = r.city_id
 
 
 def staff_directory_report(staff: DataFrame, city: DataFrame) -> DataFrame:
+    """Staff with full name, address, city, country and store."""
     return (staff.join(city.select("city_id", "city", "country"), "city_id")
             .select(F.col("staff_id").alias("id"),
                     F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("name"),
@@ -279,6 +294,7 @@ def staff_directory_report(staff: DataFrame, city: DataFrame) -> DataFrame:
 
 
 def staff_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The staff directory; staff whose city is unknown drop out."""
     return staff_directory_report(*read_tables(spark, root, "staff", "city"))
 
 
@@ -315,6 +331,7 @@ def duplicate_renters(renter: DataFrame) -> DataFrame:
 
 
 def renter_name_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of renter records for the same person written differently."""
     return duplicate_renters(read_table(spark, root, "renter"))
 
 

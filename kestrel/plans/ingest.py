@@ -31,6 +31,7 @@ def status_quantity_totals(lineitem: DataFrame) -> DataFrame:
 
 
 def quantity_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Total quantity per return flag and line status over the Parquet line items, largest first."""
     return status_quantity_totals(read_table(spark, root, "lineitem"))
 
 
@@ -130,6 +131,7 @@ FILM_JSON_SCHEMA = "film_id bigint, title string, rating string, length int, spe
 
 
 def declared_film_json(spark: SparkSession, path: str) -> DataFrame:
+    """Film JSON lines read with a declared schema, including the feature array."""
     return read_json_typed(spark, path, FILM_JSON_SCHEMA)
 
 
@@ -148,6 +150,7 @@ def staff_xml(spark: SparkSession, path: str) -> DataFrame:
 
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text files as one row per line."""
     return read_text(spark, path)
 
 

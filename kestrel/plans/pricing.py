@@ -53,17 +53,20 @@ def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key: str
 
 
 def listing_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing marked 'train' or 'test' (80/20, seed 42) by its id."""
     return keyed_split(read_table(spark, root, "listing"), "listing_id").select("listing_id", "split")
 
 
 # ---------------------------------------------------------------- indexing and features
 
 def category_indexer(cols: list[str] = CATEGORICAL, suffix: str = "_index") -> StringIndexer:
+    """Indexer of the category columns by falling frequency, skipping rows with NULL or unseen values."""
     return StringIndexer(inputCols=cols, outputCols=[c + suffix for c in cols], handleInvalid="skip",
                          stringOrderType="frequencyDesc")
 
 
 def index_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's categories replaced by their frequency ranks."""
     listing = read_table(spark, root, "listing")
     indexed = category_indexer().fit(listing).transform(listing)
     return indexed.select("listing_id", *[c + "_index" for c in CATEGORICAL])
@@ -110,6 +113,7 @@ def fit_random_forest(train: DataFrame, label: str = LABEL, num_trees: int = 20,
 
 
 def forest_feature_names(model: PipelineModel) -> list[str]:
+    """The forest's input columns, in vector order."""
     return list(model.stages[1].getInputCols())
 
 
@@ -149,6 +153,7 @@ def rf_price_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    """The price forest's features ranked by impurity importance."""
     listing = read_table(spark, root, "listing")
     train, _ = train_test_split(listing, (0.8, 0.2), 42, key="listing_id")
     return feature_importance_table(spark, fit_random_forest(train))
@@ -176,6 +181,7 @@ def linear_model_split(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def save_linear_model(spark: SparkSession, root: str) -> str:
+    """Fit the linear price model on the training listings and save it; returns its path."""
     listing = read_table(spark, root, "listing")
     train, _ = linear_model_split(listing)
     path = scratch_path(spark, "linear-price-model")
@@ -189,12 +195,14 @@ def score_table(model_path: str, df: DataFrame) -> DataFrame:
 
 
 def linear_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit, save and reload the linear price model, then score the held-out listings."""
     path = save_linear_model(spark, root)
     _, test = linear_model_split(read_table(spark, root, "listing"))
     return score_table(path, test).select("listing_id", LABEL, "prediction")
 
 
 def score_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the saved linear price model and score every listing it can index."""
     path = save_linear_model(spark, root)
     return score_table(path, read_table(spark, root, "listing")).select("listing_id", "prediction")
 
@@ -221,6 +229,7 @@ def exact_medians(df: DataFrame, keys: list[str], value: str, name: str = "media
 
 
 def price_by_neighbourhood(listing: DataFrame) -> DataFrame:
+    """Listing count, mean and exact median price per neighbourhood and room type."""
     keys = ["neighbourhood_cleansed", "room_type"]
     stats = listing.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"), F.avg(LABEL).alias("mean_price"))
     medians = exact_medians(listing, keys, LABEL, "median_price")
@@ -229,6 +238,7 @@ def price_by_neighbourhood(listing: DataFrame) -> DataFrame:
 
 
 def listing_price_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
+    """Listing count, mean and exact median nightly price per neighbourhood and room type."""
     return price_by_neighbourhood(read_table(spark, root, "listing"))
 
 

@@ -38,6 +38,7 @@ def stock_status(inventory: DataFrame, rental: DataFrame) -> DataFrame:
 
 
 def inventory_in_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each copy is on the shelf."""
     return stock_status(*read_tables(spark, root, "inventory", "rental"))
 
 
@@ -71,10 +72,12 @@ def copies_out(inventory: DataFrame, rental: DataFrame, film_id: int | None = No
 
 
 def film_in_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Copies available to rent now."""
     return copies_in_stock(*read_tables(spark, root, "inventory", "rental"))
 
 
 def film_not_in_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Copies out on rental now."""
     return copies_out(*read_tables(spark, root, "inventory", "rental"))
 
 
@@ -139,6 +142,7 @@ def overdue(rental: DataFrame, inventory: DataFrame, film: DataFrame, as_of: dt.
 
 
 def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals out past their due date at 2024-12-31 23:59:59."""
     return overdue(*read_tables(spark, root, "rental", "inventory", "film"),
                    dt.datetime(2024, 12, 31, 23, 59, 59))
 
@@ -162,6 +166,7 @@ def rentals_per_copy(rental: DataFrame) -> DataFrame:
 
 
 def most_rented_films(rental: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` films with most distinct rentals, ties by film id."""
     per_film = (rentals_per_copy(rental)
                 .join(inventory.select("inventory_id", "film_id"), "inventory_id")
                 .groupBy("film_id").agg(F.sum("rentals").cast("bigint").alias("rentals"))
@@ -170,6 +175,7 @@ def most_rented_films(rental: DataFrame, inventory: DataFrame, film: DataFrame,
 
 
 def top_films(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most rented films, ties by film id."""
     return most_rented_films(*read_tables(spark, root, "rental", "inventory", "film"), k=10)
 
 
@@ -182,6 +188,7 @@ GROUP BY f.film_id, f.title ORDER BY rentals DESC, f.film_id LIMIT 10
 
 
 def most_rented_per_store(rental: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most rented films of each store, ties by film id."""
     per_store_film = (rentals_per_copy(rental)
                       .join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
                       .groupBy("store_id", "film_id").agg(F.sum("rentals").cast("bigint").alias("rentals"))
@@ -191,6 +198,7 @@ def most_rented_per_store(rental: DataFrame, inventory: DataFrame, film: DataFra
 
 
 def top_films_per_store(spark: SparkSession, root: str) -> DataFrame:
+    """The three most rented films at each store."""
     return most_rented_per_store(*read_tables(spark, root, "rental", "inventory", "film"), k=3)
 
 
@@ -224,6 +232,7 @@ def late_return_rates(rental: DataFrame, inventory: DataFrame, film: DataFrame,
 
 
 def late_return_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Share of returned rentals that came back late, per category."""
     return late_return_rates(*read_tables(spark, root, "rental", "inventory", "film", "film_category"))
 
 
@@ -252,6 +261,7 @@ def staff_activity(rental: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def store_staff_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct rentals handled per staff member and month, with the member's store."""
     return staff_activity(*read_tables(spark, root, "rental", "staff"))
 
 
@@ -307,6 +317,7 @@ def write_monthly(df: DataFrame, path: str) -> None:
 
 
 def rental_fact_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the rental fact table, write it partitioned by month and read it back."""
     facts = rental_facts(*read_tables(spark, root, "rental", "inventory", "film", "renter", "store", "city"))
     path = scratch_path(spark, "rental-facts")
     write_monthly(facts, path)
@@ -340,6 +351,7 @@ SELECT renter_id, list(rental_id ORDER BY rental_id) AS rental_ids FROM rental G
 
 
 def mean_rentals_per_renter(spark: SparkSession, root: str) -> DataFrame:
+    """Mean number of distinct rentals per renter who rented at least once."""
     return mean_group_size(read_table(spark, root, "rental"), "renter_id", "rental_id")
 
 
@@ -370,6 +382,7 @@ def distinct_renters_per_film(rental: DataFrame, inventory: DataFrame, rsd: floa
 
 
 def approx_distinct_renters_per_film(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct renters per film, estimated for large films and exact for small ones."""
     return distinct_renters_per_film(*read_tables(spark, root, "rental", "inventory"))
 
 
@@ -393,4 +406,5 @@ def rental_days_quantiles(rental: DataFrame, inventory: DataFrame, film_category
 
 
 def approx_rental_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of rental length per category."""
     return rental_days_quantiles(*read_tables(spark, root, "rental", "inventory", "film_category"))

@@ -73,6 +73,7 @@ CACHED_REPEATED_AGGREGATES_SQL = "SELECT COUNT(*) AS n_rows, COUNT(DISTINCT rent
 
 
 def repartition_table(spark: SparkSession, root: str, n: int = 16) -> DataFrame:
+    """The rental log spread evenly over ``n`` partitions."""
     return spread_evenly(read_table(spark, root, "rental"), n)
 
 
@@ -95,10 +96,12 @@ UNION ALL SELECT * FROM rental WHERE staff_id <= 60
 
 
 def limit_rows(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """Any ``n`` rental rows, for a quick look."""
     return any_rows(read_table(spark, root, "rental"), n)
 
 
 def parquet_scan_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of rows in the rental log, versions and repeats included."""
     return row_count(read_table(spark, root, "rental"), "n")
 
 

@@ -39,6 +39,7 @@ WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028
 
 
 def count_words(tokens: DataFrame, word: str = "word", name: str = "n") -> DataFrame:
+    """Occurrences per word."""
     return tokens.groupBy(word).agg(F.count(F.lit(1)).alias(name))
 
 
@@ -65,6 +66,7 @@ def word_frequencies_of(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned words ranked by frequency, the main word-count job."""
     return word_frequencies_of(_documents(spark, root))
 
 
@@ -77,6 +79,7 @@ SELECT word, COUNT(*) AS n FROM ({_CLEAN_WORDS_SQL}) WHERE word <> '' GROUP BY w
 
 
 def split_words(spark: SparkSession, root: str) -> DataFrame:
+    """One row per cleaned word occurrence, with its document id."""
     return cleaned_words(_documents(spark, root))
 
 
@@ -84,6 +87,7 @@ SPLIT_WORDS_SQL = f"SELECT doc_id, word FROM ({_CLEAN_WORDS_SQL}) WHERE word <>
 
 
 def word_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Length of each distinct cleaned word."""
     words = cleaned_words(_documents(spark, root)).select("word").distinct()
     return words.select("word", F.length("word").cast("int").alias("length"))
 
@@ -95,6 +99,7 @@ FROM (SELECT DISTINCT word FROM ({_CLEAN_WORDS_SQL}) WHERE word <> '')
 
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each document reduced to lowercase ASCII letters, digits and white space."""
     return _documents(spark, root).select("doc_id", ascii_clean("text").alias("clean"))
 
 
@@ -121,6 +126,7 @@ def whitespace_word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def word_count_whitespace(spark: SparkSession, root: str) -> DataFrame:
+    """Case-sensitive counts of white-space separated tokens."""
     return whitespace_word_counts(_documents(spark, root))
 
 
@@ -146,10 +152,12 @@ def merge_counts(lines: DataFrame, col: str = "value") -> DataFrame:
 # ---------------------------------------------------------------- Unicode words and stop words
 
 def tokenize_turns(conversations: DataFrame) -> DataFrame:
+    """Each conversation turn as a lowercase array of Unicode words."""
     return conversations.select("conv_id", "turn", word_tokens("text").alias("tokens"))
 
 
 def tokenize_text(spark: SparkSession, root: str) -> DataFrame:
+    """Conversation turns tokenised into lowercase Unicode words."""
     return tokenize_turns(spread_for_cpu(read_table(spark, root, "conversations")))
 
 
@@ -168,6 +176,7 @@ def counts_without_stopwords(docs: DataFrame, stopwords: list[str], text: str =
 
 
 def word_count_without_stopwords(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of lowercase Unicode words without common English stop words."""
     return counts_without_stopwords(_documents(spark, root), ENGLISH_STOPWORDS)
 
 
@@ -182,6 +191,7 @@ GROUP BY word
 # ---------------------------------------------------------------- filters and positions
 
 def filter_affix(spark: SparkSession, root: str, prefix: str = "https://", suffix: str = ".html") -> DataFrame:
+    """Pages whose address starts with ``prefix`` or ends with ``suffix``."""
     pages = read_table(spark, root, "pages")
     return (pages.where(F.col("url").startswith(prefix) | F.col("url").endswith(suffix))
             .select("page_id", "url"))
@@ -193,6 +203,7 @@ SELECT page_id, url FROM pages WHERE starts_with(url, 'https://') OR ends_with(u
 
 
 def find_substring(spark: SparkSession, root: str, needle: str = "the") -> DataFrame:
+    """Zero-based position of the first ``needle`` in each document, or -1."""
     return _documents(spark, root).select("doc_id", first_position("text", needle).alias("pos"))
 
 
@@ -215,6 +226,7 @@ def vocabulary_size(docs: DataFrame, text: str = "text", rsd: float = 0.01, exac
 
 
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct white-space tokens in the corpus (estimated when large)."""
     return vocabulary_size(_documents(spark, root))
 
 
@@ -231,6 +243,7 @@ def counts_without_stopwords_udf(docs: DataFrame, stopwords: list[str], text: st
 
 
 def word_count_without_stopwords_udf(spark: SparkSession, root: str) -> DataFrame:
+    """The stop-word-free counts with removal done by a vectorised Python function."""
     return counts_without_stopwords_udf(_documents(spark, root), ENGLISH_STOPWORDS)
 
 

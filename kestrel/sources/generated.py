@@ -25,6 +25,7 @@ def _draw(seed: int, stream: int, size: int) -> Column:
 
 
 def choice(values: list[str], seed: int, stream: int) -> Column:
+    """One of ``values``, drawn uniformly per id."""
     return F.element_at(F.array(*[F.lit(v) for v in values]), (_draw(seed, stream, len(values)) + 1).cast("int"))
 
 
