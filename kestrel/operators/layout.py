@@ -76,3 +76,39 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Keys holding more than ``share`` of the rows of ``df``.
+
+    At most ``1 / share`` keys can qualify, so the list brought to the driver has a proven bound
+    whatever the size of the table. The count per key combines on the map side.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    limit = int(1 / share)
+    rows = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > share * total).limit(limit).collect())
+    return [r[key] for r in rows]
+
+
+def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                hot: list, salts: int = 16, how: str = "inner") -> DataFrame:
+    """Equi-join that splits each hot key of ``left`` over ``salts`` tasks.
+
+    Rows of ``left`` with a hot key get a salt from a hash of the whole row; the matching rows
+    of ``right`` (one per key on the dimension side) are repeated once per salt. Other keys keep
+    salt 0 on both sides. The join runs on (key, salt), so no task receives a hot key's rows
+    whole. ``hot`` must be a short list, such as the result of ``hot_keys``.
+    """
+    if not hot:
+        return left.hint("merge").join(right, left[left_key] == right[right_key], how)
+    is_hot_left = F.col(left_key).isin(hot)
+    is_hot_right = F.col(right_key).isin(hot)
+    salted_left = left.withColumn("_salt", F.when(is_hot_left, F.pmod(F.xxhash64(*left.columns), F.lit(salts)))
+                                  .otherwise(F.lit(0)).cast("int"))
+    salted_right = right.withColumn("_salt", F.explode(
+        F.when(is_hot_right, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    cond = (salted_left[left_key] == salted_right[right_key]) & (salted_left["_salt"] == salted_right["_salt"])
+    return salted_left.hint("merge").join(salted_right, cond, how).drop(salted_left["_salt"]).drop(salted_right["_salt"])

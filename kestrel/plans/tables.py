@@ -9,9 +9,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.layout import (bucketed_join as join_bucketed_tables, cache_table,
-                                      repartition_table as spread_evenly, sort_merge_join as merge_join,
-                                      write_bucketed)
+from kestrel.operators.layout import (bucketed_join as join_bucketed_tables, cache_table, hot_keys,
+                                      repartition_table as spread_evenly, salted_join, write_bucketed)
 from kestrel.operators.relational import limit_rows as any_rows, row_count, union_all as stack
 from kestrel.operators.udfs import exact_square_root, map_partitions, map_rows, task_sink
 from kestrel.session import read_table, read_tables, scratch_path
@@ -25,10 +24,15 @@ def _join_sides(rental: DataFrame, renter: DataFrame) -> tuple[DataFrame, DataFr
             renter.select(F.col("renter_id").alias("renter_renter_id"), "store_id", "first_name", "last_name"))
 
 
-def sort_merge_join(spark: SparkSession, root: str) -> DataFrame:
-    """Every rental row (repeats and versions included) with its renter, by sort-merge join."""
+def sort_merge_join(spark: SparkSession, root: str, hot_share: float = 0.01) -> DataFrame:
+    """Every rental row (repeats and versions included) with its renter, by sort-merge join.
+
+    Renters holding more than ``hot_share`` of the rentals (the club account holds a tenth) are
+    salted, so their rows are joined by many tasks instead of one.
+    """
     left, right = _join_sides(*read_tables(spark, root, "rental", "renter"))
-    return merge_join(left, right, "rental_renter_id", "renter_renter_id").select(*JOIN_COLUMNS)
+    hot = hot_keys(left, "rental_renter_id", hot_share)
+    return salted_join(left, right, "rental_renter_id", "renter_renter_id", hot).select(*JOIN_COLUMNS)
 
 
 SORT_MERGE_JOIN_SQL = """

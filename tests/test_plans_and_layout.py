@@ -127,3 +127,16 @@ def test_csv_single_file_export(spark, data_root):
     want = sorted(map(tuple, renter.select("renter_id", "first_name", "last_name", "email", "phone").collect()),
                   key=repr)
     assert sorted(map(tuple, back.collect()), key=repr) == want
+
+
+def test_salted_join_equals_plain_join_on_a_hot_key(spark):
+    from kestrel.operators.layout import hot_keys, salted_join
+    left = spark.range(0, 5000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 400).alias("k"),
+                                       F.col("id").alias("v"))
+    right = spark.range(0, 300).select(F.col("id").alias("k2"), (F.col("id") * 10).alias("w"))
+    hot = hot_keys(left, "k", 0.05)
+    assert hot == [7]
+    salted = salted_join(left, right, "k", "k2", hot, salts=8)
+    plain = left.join(right, left["k"] == right["k2"])
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    assert salted_join(left, right, "k", "k2", [], salts=8).count() == plain.count()
