@@ -351,3 +351,14 @@ SELECT film_id, rental_rate, length, rental_rate * 2 AS double_rate,
        CAST(length AS BIGINT) * length AS length_squared, length > 120 AS "long film"
 FROM film
 """
+
+
+RENTER_NAME_DEDUP_SQL = r"""
+WITH k AS (SELECT renter_id,
+                  lower(nfc_normalize(regexp_replace(first_name, '^\s+|\s+$', '', 'g'))) AS first_key,
+                  lower(nfc_normalize(regexp_replace(last_name, '^\s+|\s+$', '', 'g'))) AS last_key,
+                  lower(nfc_normalize(regexp_replace(email, '^\s+|\s+$', '', 'g'))) AS email_key
+           FROM renter)
+SELECT first_key, last_key, email_key, list(renter_id ORDER BY renter_id) AS renter_ids
+FROM k GROUP BY first_key, last_key, email_key HAVING COUNT(*) >= 2
+"""
