@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kestrel.operators.layout import multiply_rows, write_parquet
+from kestrel.operators.layout import multiply_rows, spread_for_cpu, write_parquet
 from kestrel.operators.relational import grouped_totals
 from kestrel.session import read_table, scratch_path
 from kestrel.sources.files import (read_avro, read_csv, read_csv_dialect, read_csv_exact, read_json_lines,
@@ -79,9 +79,11 @@ def csv_to_parquet(spark: SparkSession, csv_path: str, work: str, copies: int =
     rows with ``rating``, the equality filter pushed into the CSV scan.
 
     Copies are made by a generator inside one scan rather than by repeated self-unions, so the
-    plan stays one scan whatever the number of copies.
+    plan stays one scan whatever the number of copies. A small source is first spread over the
+    cores, so the copies are written as many files by many tasks; multi-line CSV files cannot be
+    split, so the number of files is also the parallelism of the filtered read.
     """
-    source = read_csv_exact(spark, csv_path, FILM_CSV_SCHEMA)
+    source = spread_for_cpu(read_csv_exact(spark, csv_path, FILM_CSV_SCHEMA))
     multiplied = f"{work}/multiplied_csv"
     write_csv_exact(multiply_rows(source, copies), multiplied)
     kept = read_csv_exact(spark, multiplied, FILM_CSV_SCHEMA).where(F.col("rating") == rating)
