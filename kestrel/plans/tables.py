@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.layout import (bucketed_join as join_bucketed_tables, cache_table, hot_keys,
+from kestrel.operators.layout import (cache_table, hot_keys,
                                       repartition_table as spread_evenly, salted_join, write_bucketed)
 from kestrel.operators.relational import limit_rows as any_rows, row_count, union_all as stack
 from kestrel.operators.udfs import exact_square_root, map_partitions, map_rows, task_sink
@@ -43,17 +43,22 @@ FROM rental r JOIN renter c ON c.renter_id = r.renter_id
 
 
 def bucketed_join(spark: SparkSession, root: str, buckets: int = 8) -> DataFrame:
-    """Save rentals and renters as tables bucketed by renter, then join them by name.
+    """Save rentals and renters as tables bucketed by renter_id, then join them by name.
 
     Both tables have the same number of buckets on the join key, so the join reads matching
     buckets side by side with no shuffle.
     """
-    left, right = _join_sides(*read_tables(spark, root, "rental", "renter"))
+    rental, renter = read_tables(spark, root, "rental", "renter")
     base = scratch_path(spark, "bucketed")
-    write_bucketed(left, "rental_by_renter", "rental_renter_id", buckets, f"{base}/rental_by_renter")
-    write_bucketed(right, "renter_by_renter", "renter_renter_id", buckets, f"{base}/renter_by_renter")
-    return join_bucketed_tables(spark, "rental_by_renter", "renter_by_renter",
-                                "rental_renter_id", "renter_renter_id").select(*JOIN_COLUMNS)
+    write_bucketed(rental.select("rental_id", "renter_id"), "rental_by_renter", "renter_id", buckets,
+                   f"{base}/rental_by_renter")
+    write_bucketed(renter.select("renter_id", "store_id", "first_name", "last_name"), "renter_by_renter",
+                   "renter_id", buckets, f"{base}/renter_by_renter")
+    left, right = spark.table("rental_by_renter"), spark.table("renter_by_renter")
+    joined = left.hint("merge").join(right, left["renter_id"] == right["renter_id"])
+    return joined.select(left["rental_id"], left["renter_id"].alias("rental_renter_id"),
+                         right["renter_id"].alias("renter_renter_id"), right["store_id"],
+                         right["first_name"], right["last_name"])
 
 
 BUCKETED_JOIN_SQL = SORT_MERGE_JOIN_SQL
