@@ -15,7 +15,7 @@ RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "renter_id",
                   "return_date", "staff_id", "last_update"]
 
 
-def latest_by(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
+def latest_by(df: DataFrame, key: str | list[str], order: str, columns: list[str]) -> DataFrame:
     """Per ``key`` the values of the row with the greatest ``order`` (rows of one key with equal
     ``order`` must be identical).
 
@@ -23,9 +23,10 @@ def latest_by(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFr
     so Spark uses a hash aggregate with a map-side partial step; a single ``max`` over a struct
     would force a sort-based aggregate that sorts the whole table on both sides of the shuffle.
     """
-    rest = [c for c in columns if c not in (key, order)]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in columns if c not in keys and c != order]
     aggs = [F.max_by(c, order).alias(c) for c in rest] + [F.max(order).alias(order)]
-    return df.groupBy(key).agg(*aggs).select(*[c for c in columns if c in (key, order) or c in rest])
+    return df.groupBy(*keys).agg(*aggs).select(*columns)
 
 
 def current_rentals(rental: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -73,8 +73,16 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "rental
     An equal or earlier change never replaces the stored row; rows of one key with equal
     ``order`` are identical, so which of them is kept does not matter.
     """
-    rows = batch.select(*columns) if current is None else current.select(*columns).unionByName(batch.select(*columns))
-    return latest_by(rows, key, order, columns).select(*columns)
+    fresh = batch.select(*columns)
+    if current is None:
+        return latest_by(fresh, key, order, columns).select(*columns)
+    stored = current.select(*columns)
+    keys = fresh.select(key).distinct()
+    # Stored rows whose key the batch does not touch pass through unchanged: only the touched
+    # rows and the batch are shuffled and re-aggregated, not the whole stored table.
+    untouched = stored.join(keys, key, "left_anti")
+    touched = stored.join(keys, key, "left_semi")
+    return untouched.unionByName(latest_by(touched.unionByName(fresh), key, order, columns).select(*columns))
 
 
 class SnapshotTable:
