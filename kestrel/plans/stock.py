@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.rental import (calendar_days, current_rentals, month_start, open_rentals,
                                       rental_items)
+from kestrel.operators.layout import hot_keys, salted_join
 from kestrel.operators.relational import collect_sorted, mean_group_size, top_k, top_k_per_group
 from kestrel.session import read_table, read_tables, scratch_path
 
@@ -281,12 +282,14 @@ FACT_COLUMNS = ["rental_id", "rental_date", "return_date", "renter_id", "invento
 
 
 def rental_facts(rental: DataFrame, inventory: DataFrame, film: DataFrame, renter: DataFrame,
-                 store: DataFrame, city: DataFrame) -> DataFrame:
+                 store: DataFrame, city: DataFrame, hot_share: float = 0.01) -> DataFrame:
     """The wide rental fact: current state with copy, film, home store and store city.
 
     Copies are joined to their film and store city first (a table the size of the inventory),
     so the large fact side is shuffled twice (by copy, then by renter) rather than four times.
-    Every join is a left join: a missing match gives NULLs, never a lost rental.
+    Every join is a left join: a missing match gives NULLs, never a lost rental. Renters holding
+    more than ``hot_share`` of the log are salted in the renter join, so the club account's rows
+    are spread over many tasks.
     """
     state = current_rentals(rental, ["rental_date", "inventory_id", "renter_id", "return_date"])
     store_city = (store.select("store_id", "city_id")
@@ -295,9 +298,11 @@ def rental_facts(rental: DataFrame, inventory: DataFrame, film: DataFrame, rente
     items = (inventory.select("inventory_id", "film_id", "store_id")
              .join(film.select("film_id", "title", "rental_rate"), "film_id", "left")
              .join(store_city, "store_id", "left"))
-    homes = renter.select("renter_id", F.col("store_id").alias("home_store_id"))
-    return (state.join(items, "inventory_id", "left")
-            .join(homes, "renter_id", "left")
+    homes = renter.select(F.col("renter_id").alias("home_renter_id"), F.col("store_id").alias("home_store_id"))
+    hot = hot_keys(rental.select("renter_id"), "renter_id", hot_share)
+    with_items = state.join(items, "inventory_id", "left")
+    return (salted_join(with_items, homes, "renter_id", "home_renter_id", hot, how="left")
+            .drop("home_renter_id")
             .withColumn("month", month_start("rental_date"))
             .withColumn("rental_days", calendar_days("return_date", "rental_date"))
             .select(*FACT_COLUMNS))
