@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import initial_capital, matches_glob, nfc, strip_unicode_space, unicode_lower
 from kestrel.session import read_table, read_tables
 
-FILM_LIST_COLUMNS = ["fid", "title", "description", "category", "price", "length", "rating", "actors"]
-
 
 def _catalogue(film: DataFrame, film_category: DataFrame, cast_names: DataFrame) -> DataFrame:
     cast = (cast_names.groupBy("film_id")

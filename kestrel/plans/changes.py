@@ -8,7 +8,6 @@ it back, which also cuts the lineage between batches. Replaying a batch gives th
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,6 @@ from pyspark.sql import functions as F
 from kestrel.functions.rental import RENTAL_COLUMNS, latest_by
 from kestrel.session import read_table, scratch_path
 
-log = logging.getLogger(__name__)
-
 
 # ---------------------------------------------------------------- film text projection
 

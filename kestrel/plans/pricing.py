@@ -8,7 +8,6 @@ are distributed; only fitted parameters and a one-row summary reach the driver.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -20,7 +19,6 @@ from pyspark.sql.types import DoubleType
 
 from kestrel.session import read_table, scratch_path
 
-log = logging.getLogger(__name__)
 
 CATEGORICAL = ["host_is_superhost", "cancellation_policy", "instant_bookable", "neighbourhood_cleansed",
                "zipcode", "property_type", "room_type", "bed_type"]
