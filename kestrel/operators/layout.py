@@ -81,15 +81,19 @@ def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFram
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     """Keys holding more than ``share`` of the rows of ``df``.
 
-    At most ``1 / share`` keys can qualify, so the list brought to the driver has a proven bound
-    whatever the size of the table. The count per key combines on the map side.
+    One scan counts rows per key (combined on the map side); that per-key table, far smaller
+    than ``df``, is kept for the two small questions asked of it (the total, then the keys over
+    the threshold) and released. At most ``1 / share`` keys can qualify, so the list brought to
+    the driver has a proven bound whatever the size of the table.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    limit = int(1 / share)
-    rows = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > share * total).limit(limit).collect())
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        if total == 0:
+            return []
+        rows = counts.where(F.col("_n") > share * total).limit(int(1 / share)).collect()
+    finally:
+        counts.unpersist()
     return [r[key] for r in rows]
 
 
