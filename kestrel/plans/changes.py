@@ -2,8 +2,10 @@
 
 Both jobs pick, per key, the change that wins (highest sequence number or latest update) with
 one aggregate that combines partially on the map side: ``max_by`` per column for the
-fixed-width rental columns, ``max`` over a struct led by the sequence for the film text. Each merge writes a new snapshot of the target under the shared folder and reads
-it back, which also cuts the lineage between batches. Replaying a batch gives the same table.
+fixed-width rental columns, ``max`` over a struct led by the sequence for the film text. Stored
+rows whose key a batch does not touch pass through an anti join. Each merge writes a new
+snapshot of the target under the shared folder and reads it back, which also cuts the lineage
+between batches. Replaying a batch gives the same table.
 """
 
 from __future__ import annotations

@@ -65,7 +65,10 @@ BUCKETED_JOIN_SQL = SORT_MERGE_JOIN_SQL
 
 
 def cached_repeated_aggregates(spark: SparkSession, root: str) -> DataFrame:
-    """Count rows and distinct rentals from one cached copy of the log, then release it."""
+    """Count rows and distinct rentals from one cached copy of the log, then release it.
+
+    Only the column the counts read is kept, so the cached copy is a fraction of the table.
+    """
     rental = cache_table(read_table(spark, root, "rental").select("rental_id"), StorageLevel.MEMORY_AND_DISK)
     try:
         n_rows = rental.count()
