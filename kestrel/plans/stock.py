@@ -413,3 +413,30 @@ def rental_days_quantiles(rental: DataFrame, inventory: DataFrame, film_category
 def approx_rental_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of rental length per category."""
     return rental_days_quantiles(*read_tables(spark, root, "rental", "inventory", "film_category"))
+
+
+def stock_counts(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per film and store: copies owned, copies available and copies out on rental."""
+    status = stock_status(inventory, rental)
+    return (inventory.select("inventory_id", "film_id", "store_id").join(status, "inventory_id")
+            .groupBy("film_id", "store_id")
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.count(F.when(F.col("in_stock"), 1)).alias("available"),
+                 F.count(F.when(~F.col("in_stock"), 1)).alias("out"))
+            .select("film_id", F.col("store_id").cast("int"), "copies", "available", "out"))
+
+
+def film_stock_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Copies owned, available and out per film and store, the counts the stock lists add up to."""
+    return stock_counts(*read_tables(spark, root, "inventory", "rental"))
+
+
+FILM_STOCK_COUNTS_SQL = f"""
+WITH {CURRENT_STATE_CTE},
+     o AS (SELECT DISTINCT inventory_id FROM s WHERE return_date IS NULL)
+SELECT i.film_id, i.store_id, COUNT(*) AS copies,
+       COUNT(*) FILTER (WHERE o.inventory_id IS NULL) AS available,
+       COUNT(*) FILTER (WHERE o.inventory_id IS NOT NULL) AS out
+FROM inventory i LEFT JOIN o ON o.inventory_id = i.inventory_id
+GROUP BY i.film_id, i.store_id
+"""
