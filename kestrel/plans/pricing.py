@@ -159,17 +159,26 @@ def feature_importances(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- linear model
 
+# Ridge weight that selects the minimum-norm least-squares solution (see fit_linear_regression).
+VANISHING_RIDGE = 1e-12
+
+
 def fit_linear_regression(train: DataFrame, label: str = LABEL) -> PipelineModel:
-    """Ordinary least squares with intercept over one-hot categories (last dropped) and the
-    double columns. The normal-equation solver falls back to a quasi-Newton solver when the
-    design is singular; features without variance get a zero coefficient."""
+    """Least squares with intercept over one-hot categories (last dropped) and the double columns.
+
+    When the design lacks full rank (collinear indicator or missing-value columns), least
+    squares has many solutions; the minimum-norm one is the limit of ridge regression as the
+    ridge weight goes to zero. A vanishing, unstandardised ridge term (``VANISHING_RIDGE``)
+    makes the normal equations positive definite, so Spark's exact Cholesky solver applies and
+    returns that solution; with full rank it changes predictions by less than 1e-6.
+    """
     indexer = category_indexer()
     encoder = OneHotEncoder(inputCols=[c + "_index" for c in CATEGORICAL],
                             outputCols=[c + "_vec" for c in CATEGORICAL], dropLast=True)
     assembler = VectorAssembler(inputCols=[c + "_vec" for c in CATEGORICAL] + double_columns(train, label),
                                 outputCol="features")
-    ols = LinearRegression(labelCol=label, featuresCol="features", regParam=0.0, elasticNetParam=0.0,
-                           fitIntercept=True, solver="normal")
+    ols = LinearRegression(labelCol=label, featuresCol="features", regParam=VANISHING_RIDGE,
+                           elasticNetParam=0.0, standardization=False, fitIntercept=True, solver="normal")
     return Pipeline(stages=[indexer, encoder, assembler, ols]).fit(train)
 
 

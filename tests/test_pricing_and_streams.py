@@ -89,3 +89,18 @@ def test_payment_stream_ignores_repeats_across_restart(spark):
     payments.run_payment_totals(spark, f"{base}/src", staff, f"{base}/t", f"{base}/cp")
     got = sorted(tuple(r) for r in payments.compact_totals(spark, f"{base}/t").collect())
     assert got == [(7, dt.date(2024, 1, 1), 2, Decimal("1.00")), (8, dt.date(2024, 1, 1), 1, Decimal("3.00"))]
+
+
+def test_linear_model_is_the_minimum_norm_least_squares_fit(spark, data_root):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+    listing = read_table(spark, os.path.join(data_root, "odd"), "listing")
+    train, test = pricing.linear_model_split(listing)
+    model = pricing.fit_linear_regression(train)
+    prep = Pipeline(stages=model.stages[:3]).fit(train)
+    rows = prep.transform(train).select(vector_to_array("features").alias("f"), "price").collect()
+    design = np.hstack([np.ones((len(rows), 1)), np.array([r.f for r in rows])])
+    coef = np.linalg.lstsq(design, np.array([r.price for r in rows]), rcond=None)[0]
+    scored = model.transform(test).select(vector_to_array("features").alias("f"), "prediction").collect()
+    want = np.hstack([np.ones((len(scored), 1)), np.array([r.f for r in scored])]) @ coef
+    assert np.allclose([r.prediction for r in scored], want, rtol=1e-6, atol=1e-4)
