@@ -1,7 +1,7 @@
 """Integrity rules over the rental tables, counted as violations per rule.
 
 Rules on one table share one aggregate (the key and repeat rules share one grouping of
-identical rows); foreign-key rules are an anti join against the parent's distinct keys. The
+identical rows); foreign-key rules are an anti join against the parent's keys. The
 rows are stacked with ``unionByName``; every rule is present, with 0 when nothing is wrong.
 """
 
@@ -56,8 +56,12 @@ def column_violations(df: DataFrame, table: str, not_null: list[str],
 
 
 def foreign_violations(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``column`` has no match in ``parent``."""
-    keys = parent.select(F.col(parent_key).alias(column)).distinct()
+    """Rows of ``child`` whose non-NULL ``column`` has no match in ``parent``.
+
+    The anti join needs no de-duplicated parent keys (a repeated match changes nothing), so the
+    parent side is only projected, not aggregated first.
+    """
+    keys = parent.select(F.col(parent_key).alias(column))
     orphans = child.where(F.col(column).isNotNull()).select(column).join(keys, column, "left_anti")
     return _rows(orphans, table, [(column, "foreign", F.count(F.lit(1)))])
 
