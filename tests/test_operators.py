@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
@@ -100,3 +101,11 @@ def test_jdbc_helpers_refuse_duplicate_names(monkeypatch, spark):
     with pytest.raises(ValueError):
         jdbc_join(spark, "jdbc:none", [("actor", "a"), ("film_actor", "fa")], ["a.actor_id = fa.actor_id"],
                   [("a.actor_id", "actor_id"), ("fa.actor_id", "actor_id")])
+
+
+def test_command_line_runner_writes_a_job_result(spark, data_root, tmp_path):
+    from kestrel.__main__ import main, resolve
+    assert resolve("plans.sales:sales_by_category").__name__ == "sales_by_category"
+    out = str(tmp_path / "by_category")
+    main(["plans.sales:sales_by_category", os.path.join(data_root, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
