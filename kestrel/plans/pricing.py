@@ -263,3 +263,34 @@ INDEX_CATEGORIES_SQL = "\n".join([
     "FROM listing l " + " ".join(f"JOIN r{i} ON r{i}.{c} = l.{c}" for i, c in enumerate(CATEGORICAL)),
 ])
 
+
+
+ONE_HOT_ENCODE_SQL = """
+WITH r AS (SELECT room_type, row_number() OVER (ORDER BY COUNT(*) DESC, room_type) - 1 AS idx
+           FROM listing WHERE room_type IS NOT NULL GROUP BY room_type),
+     k AS (SELECT COUNT(*) AS k FROM r)
+SELECT l.listing_id, l.room_type,
+       list_transform(range((SELECT k FROM k) - 1), lambda i: CASE WHEN i = r.idx THEN 1.0 ELSE 0.0 END::DOUBLE)
+         AS room_type_vec
+FROM listing l JOIN r ON r.room_type = l.room_type
+"""
+
+# The listing table's double columns other than the price, in table order (the feature tail).
+LISTING_DOUBLE_FEATURES = [
+    "host_total_listings_count", "latitude", "longitude", "accommodates", "bathrooms", "bedrooms", "beds",
+    "minimum_nights", "number_of_reviews", "review_scores_rating", "review_scores_accuracy",
+    "review_scores_cleanliness", "review_scores_checkin", "review_scores_communication",
+    "review_scores_location", "review_scores_value", "bedrooms_na", "bathrooms_na", "beds_na",
+    "review_scores_rating_na", "review_scores_accuracy_na", "review_scores_cleanliness_na",
+    "review_scores_checkin_na", "review_scores_communication_na", "review_scores_location_na",
+    "review_scores_value_na",
+]
+
+ASSEMBLE_FEATURES_SQL = "\n".join([
+    "WITH " + ",\n".join(
+        f"r{i} AS (SELECT {c}, CAST(row_number() OVER (ORDER BY COUNT(*) DESC, {c}) - 1 AS DOUBLE) AS {c}_index "
+        f"FROM listing WHERE {c} IS NOT NULL GROUP BY {c})" for i, c in enumerate(CATEGORICAL)),
+    "SELECT l.listing_id, [" + ", ".join([f"r{i}.{c}_index" for i, c in enumerate(CATEGORICAL)]
+                                         + [f"l.{c}" for c in LISTING_DOUBLE_FEATURES]) + "] AS features, l.price",
+    "FROM listing l " + " ".join(f"JOIN r{i} ON r{i}.{c} = l.{c}" for i, c in enumerate(CATEGORICAL)),
+])
