@@ -140,3 +140,25 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark):
     plain = left.join(right, left["k"] == right["k2"])
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     assert salted_join(left, right, "k", "k2", [], salts=8).count() == plain.count()
+
+
+def test_salting_spreads_a_hot_key_over_tasks(spark):
+    from kestrel.operators.layout import salted_join
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Nine rows in ten carry key 7; the key is computed, so the optimizer cannot fold it away.
+        left = spark.range(0, 4000).select(
+            F.when(F.col("id") % 10 != 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+        right = spark.range(0, 4000).select(F.col("id").alias("k2"))
+
+        def hot_tasks(df):
+            return df.where(F.col("k") == 7).select(F.spark_partition_id().alias("p")).distinct().count()
+
+        salted = salted_join(left, right, "k", "k2", [7], salts=8)
+        plain = left.hint("merge").join(right, left["k"] == right["k2"])
+        assert salted.count() == plain.count() == 4000
+        assert hot_tasks(plain) == 1 and hot_tasks(salted) > 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
