@@ -15,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from kestrel.session import read_table
 
@@ -184,7 +185,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, text_col: str = "text
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, ids_col])
 
     docs = docs.drop(ids_col)
-    return docs.mapInArrow(run, docs.schema.add(ids_col, "binary"))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(ids_col, BinaryType())]))
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None, ids_col: str = "token_ids",
@@ -202,7 +203,8 @@ def decode(encoded: DataFrame, vocabulary: str | None = None, ids_col: str = "to
                                              [*names[:at], *names[at + 1:], text_col])
 
     encoded = encoded.drop(text_col)
-    return encoded.mapInArrow(run, encoded.drop(ids_col).schema.add(text_col, "string"))
+    kept = [field for field in encoded.schema if field.name != ids_col]
+    return encoded.mapInArrow(run, StructType([*kept, StructField(text_col, StringType())]))
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
