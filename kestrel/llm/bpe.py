@@ -28,7 +28,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(rf"[{WHITE}]?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])")
 CUT = re.compile(rf"(?<=[^{WHITE}]) (?=[^{WHITE}])")
 SLICE_CHARS = 1 << 20
-KNOWN_CHUNKS = 300_000
+KNOWN_CHUNKS = 250_000
 
 
 def _byte_signs() -> dict[str, int]:
@@ -57,6 +57,7 @@ class BytePairs:
             self.ranks[vocab[left], vocab[right]] = rank
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.known = {text: array("I", [i]).tobytes() for text, i in self.special.items()}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, pieces: list[str]) -> list[bytes]:
         """The packed ids of each piece.
@@ -106,13 +107,18 @@ class BytePairs:
         return ids.tobytes()
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """Packed ids of each text; the pieces of chunks met for the first time are merged together."""
+        """Packed ids of each text; the pieces of chunks met for the first time are merged together.
+
+        Ids of chunks are kept in two generations: a full younger one replaces the older one, from
+        which chunks that are still in use come back.
+        """
         parts = [self._chunks(text) for text in texts]
         if len(self.known) > KNOWN_CHUNKS:
-            self.known = {text: array("I", [i]).tobytes() for text, i in self.special.items()}
-        known = self.known
+            self.known, self.older = {text: self.known[text] for text in self.special}, self.known
+        known, older = self.known, self.older
         if new := {chunk for chunks in parts for chunk in chunks} - known.keys():
-            split = {chunk: PIECE.findall(chunk) for chunk in new}
+            known.update((chunk, older[chunk]) for chunk in new & older.keys())
+            split = {chunk: PIECE.findall(chunk) for chunk in new - older.keys()}
             pieces = list({piece for found in split.values() for piece in found})
             ids = dict(zip(pieces, self.merge(pieces)))
             known.update((chunk, b"".join(map(ids.__getitem__, found))) for chunk, found in split.items())
