@@ -100,8 +100,10 @@ class Scorer:
         known = self.known
         if len(known) > KNOWN_WORDS:
             known.clear()
-        for word in counts.keys() - known.keys():
-            known[word] = float(self.evidence[features(word)].mean())
+        for word in counts:
+            if word not in known:
+                found = features(word)
+                known[word] = float(self.evidence[found].sum()) / len(found)
         mean = sum(known[word] * count for word, count in counts.items()) / max(total, 1)
         return float(1 / (1 + np.exp(-np.clip(self.bias + mean, -50, 50))))
 
