@@ -116,9 +116,9 @@ class BytePairs:
         if len(self.known) > KNOWN_CHUNKS:
             self.known, self.older = {text: self.known[text] for text in self.special}, self.known
         known, older = self.known, self.older
-        if new := {chunk for chunks in parts for chunk in chunks} - known.keys():
-            known.update((chunk, older[chunk]) for chunk in new & older.keys())
-            split = {chunk: PIECE.findall(chunk) for chunk in new - older.keys()}
+        if new := {chunk for chunks in parts for chunk in chunks if chunk not in known}:
+            known.update((chunk, older[chunk]) for chunk in new if chunk in older)
+            split = {chunk: PIECE.findall(chunk) for chunk in new if chunk not in older}
             pieces = list({piece for found in split.values() for piece in found})
             ids = dict(zip(pieces, self.merge(pieces)))
             known.update((chunk, b"".join(map(ids.__getitem__, found))) for chunk, found in split.items())
