@@ -148,7 +148,7 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def _slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
+def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
     """``text`` cut where pieces begin, into parts of about ``size`` characters."""
     start = 0
     while len(text) - start > size and (cut := CUT.search(text, start + size)):
@@ -164,7 +164,7 @@ def _encoded(pairs: BytePairs, texts: Iterable[str]) -> Iterator[bytes]:
         if len(text) > SLICE_CHARS:
             yield from pairs.encode(waiting)
             waiting, chars = [], 0
-            yield b"".join(pairs.encode([part])[0] for part in _slices(text))
+            yield b"".join(pairs.encode([part])[0] for part in slices(text))
             continue
         waiting.append(text)
         chars += len(text)
