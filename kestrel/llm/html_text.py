@@ -131,7 +131,7 @@ def text_of(element: Element) -> str:
                 elif child.tag == "li":
                     number += 1
                     mark = f"{number}. " if parent.tag == "ol" else "- "
-                    block = mark + text_of(child).replace("\n", "\n" + " " * len(mark))
+                    block = mark + re.sub(r"\n(?!\n)", "\n" + " " * len(mark), text_of(child))
                 else:
                     walk(child)
                     end_line(blank)
