@@ -8,6 +8,8 @@ map-side partial aggregate before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "renter_id",
                   "return_date", "staff_id", "last_update"]
 
 
+def moment(value: dt.datetime) -> Column:
+    """``value`` as a time without a zone. A Python datetime given to Spark directly is an instant,
+    which shifts against the tables' times with the session's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def latest_by(df: DataFrame, key: str | list[str], order: str, columns: list[str]) -> DataFrame:
     """Per ``key`` the values of the row with the greatest ``order`` (rows of one key with equal
     ``order`` must be identical).

@@ -63,8 +63,9 @@ def whitespace_tokens(text: str | Column) -> Column:
 
 
 def unicode_lower(text: str | Column) -> Column:
-    """Lowercase character by character (Spark maps each code point on its own)."""
-    return F.lower(_col(text))
+    """Lowercase character by character. Spark's own rule writes a capital sigma at the end of a
+    word as a final one, so capital sigmas are replaced first."""
+    return F.lower(F.replace(_col(text), F.lit("Σ"), F.lit("σ")))
 
 
 def word_pieces(text: str | Column) -> Column:

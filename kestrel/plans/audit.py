@@ -58,12 +58,13 @@ def column_violations(df: DataFrame, table: str, not_null: list[str],
 def foreign_violations(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``column`` has no match in ``parent``.
 
-    The anti join needs no de-duplicated parent keys (a repeated match changes nothing), so the
-    parent side is only projected, not aggregated first.
+    Rows are counted per key first, so that the anti join sees each key once, however many rows it
+    has. It needs no de-duplicated parent keys, as a repeated match changes nothing.
     """
     keys = parent.select(F.col(parent_key).alias(column))
-    orphans = child.where(F.col(column).isNotNull()).select(column).join(keys, column, "left_anti")
-    return _rows(orphans, table, [(column, "foreign", F.count(F.lit(1)))])
+    counts = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = counts.join(keys, column, "left_anti")
+    return _rows(orphans, table, [(column, "foreign", F.coalesce(F.sum("_n"), F.lit(0)))])
 
 
 def audit(tables: dict[str, DataFrame]) -> DataFrame:

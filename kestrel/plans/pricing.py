@@ -10,7 +10,7 @@ from __future__ import annotations
 
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -97,22 +97,23 @@ def fit_random_forest(train: DataFrame, label: str = LABEL, num_trees: int = 20,
                       max_bins: int = 40, seed: int = 42) -> PipelineModel:
     """Index categories, assemble features and fit a regression forest.
 
-    Category indexes are nominal features, and a forest needs at least as many bins as the
-    largest category count, so ``max_bins`` is raised to that count when it is smaller.
+    The forest reads a category's frequency rank as an ordinary number. It then needs no bin per
+    category, and ``max_bins`` holds however many categories the data have.
     """
-    indexer = category_indexer(suffix="Index").fit(train)
-    largest = max(len(labels) for labels in indexer.labelsArray)
+    indexer = category_indexer(suffix="Rank").fit(train)
+    numbers = SQLTransformer(statement="SELECT *, " + ", ".join(
+        f"`{c}Rank` + 0D AS `{c}Index`" for c in CATEGORICAL) + " FROM __THIS__")
     features = [c + "Index" for c in CATEGORICAL] + double_columns(train, label)
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestRegressor(labelCol=label, featuresCol="features", numTrees=num_trees,
-                                   maxDepth=max_depth, maxBins=max(max_bins, largest), seed=seed)
-    prepared = assembler.transform(indexer.transform(train))
-    return PipelineModel(stages=[indexer, assembler, forest.fit(prepared)])
+                                   maxDepth=max_depth, maxBins=max_bins, seed=seed)
+    prepared = assembler.transform(numbers.transform(indexer.transform(train)))
+    return PipelineModel(stages=[indexer, numbers, assembler, forest.fit(prepared)])
 
 
 def forest_feature_names(model: PipelineModel) -> list[str]:
     """The forest's input columns, in vector order."""
-    return list(model.stages[1].getInputCols())
+    return list(model.stages[-2].getInputCols())
 
 
 def feature_importance_table(spark: SparkSession, model: PipelineModel) -> DataFrame:

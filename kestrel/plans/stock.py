@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.rental import (calendar_days, current_rentals, month_start, open_rentals,
+from kestrel.functions.rental import (calendar_days, current_rentals, moment, month_start, open_rentals,
                                       rental_items)
 from kestrel.operators.layout import hot_keys, salted_join
 from kestrel.operators.relational import collect_sorted, mean_group_size, top_k, top_k_per_group
@@ -134,10 +134,10 @@ def overdue(rental: DataFrame, inventory: DataFrame, film: DataFrame, as_of: dt.
     items = (inventory.select("inventory_id", "film_id")
              .join(film.select("film_id", "rental_duration"), "film_id"))
     due = F.expr("timestampadd(DAY, rental_duration, rental_date)")
-    return (state.where(F.col("rental_date") <= F.lit(as_of))
+    return (state.where(F.col("rental_date") <= moment(as_of))
             .join(items, "inventory_id")
             .withColumn("due", due)
-            .where(F.col("due") < F.lit(as_of))
+            .where(F.col("due") < moment(as_of))
             .select("rental_id", "renter_id", "inventory_id", "film_id", "due",
                     F.datediff(F.lit(as_of.date()), F.to_date("due")).cast("int").alias("days_overdue")))
 
@@ -311,12 +311,10 @@ def rental_facts(rental: DataFrame, inventory: DataFrame, film: DataFrame, rente
 def write_monthly(df: DataFrame, path: str) -> None:
     """Write partitioned by month, replacing only the months present in ``df``.
 
-    Each task sorts its rows by month and writes them month by month, so it holds one open file
-    at a time, the write keeps the parallelism of the stage before it (no task ever writes a
-    whole month) and file sizes follow task sizes, which adaptive execution keeps near its
-    advisory partition size.
+    Rows are brought together by month first, so that the number of files does not grow with the
+    number of tasks; adaptive execution splits a large month near its advisory partition size.
     """
-    (df.sortWithinPartitions("month")
+    (df.hint("rebalance", "month").sortWithinPartitions("month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
@@ -367,23 +365,13 @@ SELECT AVG(n)::DOUBLE AS mean FROM (SELECT renter_id, COUNT(DISTINCT rental_id)
 
 # ---------------------------------------------------------------- approximate reach and quantiles
 
-def distinct_renters_per_film(rental: DataFrame, inventory: DataFrame, rsd: float = 0.01,
-                              exact_below: int = 1000) -> DataFrame:
-    """Distinct renters per film: a HyperLogLog++ estimate (relative standard error ``rsd``) for
-    large films, an exact count for films whose estimate is at most ``exact_below``.
-
-    The estimate is one partial aggregate per film. Only the rows of small films, which are few
-    by definition, take part in the exact second pass.
-    """
+def distinct_renters_per_film(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Distinct renters per film from one theta sketch per film: exact up to about 8,000 renters,
+    then within about one percent."""
     pairs = (rental.select("inventory_id", "renter_id")
-             .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-             .select("film_id", "renter_id"))
-    est = pairs.groupBy("film_id").agg(F.approx_count_distinct("renter_id", rsd).alias("renters"))
-    small = est.where(F.col("renters") <= exact_below).select("film_id")
-    exact = (pairs.join(small, "film_id", "left_semi")
-             .groupBy("film_id").agg(F.count_distinct("renter_id").alias("renters")))
-    return (est.where(F.col("renters") > exact_below).unionByName(exact)
-            .select("film_id", F.col("renters").cast("bigint")))
+             .join(inventory.select("inventory_id", "film_id"), "inventory_id"))
+    renters = F.theta_sketch_estimate(F.theta_sketch_agg("renter_id", 13))
+    return pairs.groupBy("film_id").agg(renters.cast("bigint").alias("renters"))
 
 
 def approx_distinct_renters_per_film(spark: SparkSession, root: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.rental import moment
 from kestrel.operators.layout import (cache_table, hot_keys,
                                       repartition_table as spread_evenly, salted_join, write_bucketed)
 from kestrel.operators.relational import limit_rows as any_rows, row_count, union_all as stack
 from kestrel.operators.udfs import exact_square_root, map_partitions, map_rows, task_sink
-from kestrel.session import read_table, read_tables, scratch_path
+from kestrel.session import qualified, read_table, read_tables, scratch_path
 from kestrel.sources.generated import candy_table, range_table as integer_range
 
 JOIN_COLUMNS = ["rental_id", "rental_renter_id", "renter_renter_id", "store_id", "first_name", "last_name"]
@@ -95,8 +96,8 @@ REPARTITION_TABLE_SQL = "SELECT * FROM rental"
 def union_all(spark: SparkSession, root: str) -> DataFrame:
     """Rentals of 2023 stacked on rentals handled by staff 1 to 60; overlaps appear twice."""
     rental = read_table(spark, root, "rental")
-    in_2023 = rental.where((F.col("rental_date") >= F.lit(dt.datetime(2023, 1, 1)))
-                           & (F.col("rental_date") < F.lit(dt.datetime(2024, 1, 1))))
+    in_2023 = rental.where((F.col("rental_date") >= moment(dt.datetime(2023, 1, 1)))
+                           & (F.col("rental_date") < moment(dt.datetime(2024, 1, 1))))
     early_staff = rental.where(F.col("staff_id") <= 60)
     return stack(in_2023, early_staff)
 
@@ -157,7 +158,7 @@ MAP_ROWS_SQRT_SQL = "SELECT range AS id, CAST(range AS DOUBLE) AS root FROM rang
 
 def map_partitions_side_output(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """As ``map_rows_sqrt``, with one sink per partition receiving an 'id,root' line per row."""
-    target = folder or scratch_path(spark, "sqrt-lines")
+    target = qualified(spark, folder or scratch_path(spark, "sqrt-lines"))
 
     def lines(out):
         return out["id"].astype(str) + "," + out["root"].astype(str)

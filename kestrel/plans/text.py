@@ -212,17 +212,10 @@ FIND_SUBSTRING_SQL = "SELECT doc_id, CAST(instr(text, 'the') - 1 AS INTEGER) AS
 
 # ---------------------------------------------------------------- vocabulary size
 
-def vocabulary_size(docs: DataFrame, text: str = "text", rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Distinct white-space tokens: a HyperLogLog++ estimate, recounted exactly when small.
-
-    The estimate is a single partial aggregate. When it is at most ``exact_below`` the exact
-    count is cheap (few distinct words) and replaces it.
-    """
+def vocabulary_size(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Distinct white-space tokens from one theta sketch: exact up to about 8,000, then within about one percent."""
     tokens = explode_words(docs, whitespace_pieces(text))
-    estimate = tokens.agg(F.approx_count_distinct("word", rsd).alias("n")).first()["n"]
-    if estimate <= exact_below:
-        return tokens.agg(F.count_distinct("word").cast("bigint").alias("n"))
-    return docs.sparkSession.createDataFrame([(int(estimate),)], "n bigint")
+    return tokens.agg(F.theta_sketch_estimate(F.theta_sketch_agg("word", 13)).cast("bigint").alias("n"))
 
 
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark takes for it where it names none."""
+    if ":/" in path:
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return default.rstrip("/") + path if default != "file:///" else f"file://{path}"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -66,12 +74,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/kestrel/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point Spark's RDD checkpointing at the shared folder, if it is not set yet."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd")
-
-
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Several tables of the export, in the order named."""
     return [read_table(spark, root, name) for name in names]

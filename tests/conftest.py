@@ -27,8 +27,9 @@ def spark() -> SparkSession:
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", "8")
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kestrel-tests-"))
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kestrel-tests-")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
