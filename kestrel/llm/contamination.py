@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from kestrel.session import read_table, scratch_path
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-END_OF_TEXT = F.xxhash64(F.lit(""))
+
+
+def _end_of_text() -> Column:
+    """The term of the empty word that closes every text."""
+    return F.xxhash64(F.lit(""))
 
 
 def _words(text: str) -> Column:
@@ -63,12 +67,12 @@ def build_index(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
     The vocabulary is joined by broadcast only while it is below Spark's size threshold.
     """
     items = _stored(items, "item-words")
-    vocabulary = _stored(items.select("term").union(items.sparkSession.range(1).select(END_OF_TEXT)).distinct(), "terms")
+    vocabulary = _stored(items.select("term").union(items.sparkSession.range(1).select(_end_of_text())).distinct(), "terms")
     tokens = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                           F.col(text_col).alias("text"))
               .select("row", "id", F.xxhash64("text").alias("key"), F.posexplode(_words("text")).alias("position", "word"))
               .withColumn("term", _term("word")))
-    closing = F.col("term") == END_OF_TEXT
+    closing = F.col("term") == _end_of_text()
     postings = _stored(tokens.join(vocabulary, "term").select(
         "row", "term", "position", F.when(closing, F.col("id")).alias("id"),
         F.when(closing, F.col("key")).alias("key")), "postings")
@@ -137,7 +141,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, words
     an id counts in ``n_hit`` only, and without items every document is clean.
     """
     index = build_index(docs, item_words(benchmark, text_col=text_col), id_col, text_col)
-    closing = index.postings.where(F.col("term") == END_OF_TEXT)
+    closing = index.postings.where(F.col("term") == _end_of_text())
     rows = closing.groupBy("row").agg(F.max("id").alias(id_col), F.max("key").alias("text_key"),
                                       (F.max("position") + 1 - F.count(F.lit(1))).cast("long").alias("n_words"))
     before = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
