@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import bpe, contamination, pseudonyms, quality_model, simhash
+from kestrel.llm.names import unused
 from kestrel.session import read_table, scratch_path
 
 MIN_QUALITY = 0.3
@@ -20,28 +21,34 @@ MIN_QUALITY = 0.3
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts. It learns from the labelled documents of the raw table."""
     model = quality_model.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return quality_model.scored(docs, model).where(F.col("score") >= MIN_QUALITY).drop("score")
+    score = unused(docs, "score")
+    return quality_model.scored(docs, model, score_col=score).where(F.col(score) >= MIN_QUALITY).drop(score)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id; repeated rows of it stay once."""
-    groups = simhash.near_copies(docs.select("doc_id", "text"), shingle_words=3, distance=3)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near copies: the one with the smallest id; repeated rows of it stay once.
+
+    Ids count together with their texts, so that a repeated or missing id costs no other text.
+    """
+    identity = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    groups = simhash.near_copies(docs.select(identity.alias("id"), "text"), shingle_words=3, distance=3, id_col="id")
+    kept = groups.where("id = component_id").select("id").distinct()
+    return docs.join(kept, identity == kept["id"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not consist of benchmark passages to a noticeable part."""
     found = contamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
     dirty = found.where("contaminated").select("doc_id", "text_key")
-    return docs.join(dirty, (docs["doc_id"] == dirty["doc_id"]) & (F.xxhash64(docs["text"]) == dirty["text_key"]), "left_anti")
+    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["doc_id"]) & (F.xxhash64(docs["text"]) == dirty["text_key"]), "left_anti")
 
 
 def pseudonymous(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and its length brought up to date."""
     key = spark.conf.get("kestrel.pseudonym.key", "kestrel")
-    changed = pseudonyms.pseudonymise(docs, key)
-    n_chars = F.when(F.col("n_pseudonyms") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    count = unused(docs, "n_pseudonyms")
+    changed = pseudonyms.pseudonymise(docs, key, count_col=count)
+    n_chars = F.when(F.col(count) > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return changed.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

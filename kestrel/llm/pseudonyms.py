@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.names import unused
 from kestrel.session import read_table
 
 ROUNDS = 8
@@ -164,17 +165,17 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     and labelled secrets. Numbers that fail their check digits and impossible dates stay as they are.
     A null text stays null, with count 0; other columns and repeated rows are kept.
     """
-    text = F.col(text_col)
+    text, own = F.col(text_col), unused(docs, "parts")
     found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)),
                         lambda value: F.struct(value.alias("old"), pseudonym(key, value).alias("new")))
     parts = F.struct(F.split(text, ANY, -1).alias("between"), found.alias("found"))
-    rows = docs.withColumn("_parts", F.when(text.rlike(NEEDED) & text.rlike(ANY), parts))
+    rows = docs.withColumn(own, F.when(text.rlike(NEEDED) & text.rlike(ANY), parts))
     joined = F.array_join(F.zip_with(
-        "_parts.between", "_parts.found",
+        F.col(own)["between"], F.col(own)["found"],
         lambda gap, value: F.concat(gap, F.coalesce(value["new"], value["old"], F.lit("")))), "")
-    count = F.size(F.filter("_parts.found", lambda value: value["new"].isNotNull()))
-    return (rows.withColumn(text_col, F.when(F.col("_parts").isNull(), text).otherwise(joined))
-            .withColumn(count_col, F.when(F.col("_parts").isNull(), 0).otherwise(count)).drop("_parts"))
+    count = F.size(F.filter(F.col(own)["found"], lambda value: value["new"].isNotNull()))
+    return (rows.withColumn(text_col, F.when(F.col(own).isNull(), text).otherwise(joined))
+            .withColumn(count_col, F.when(F.col(own).isNull(), 0).otherwise(count)).drop(own))
 
 
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
