@@ -67,15 +67,14 @@ def multiply_rows(df: DataFrame, copies: int) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
 
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly over as many partitions as the session's ``kestrel.spread.partitions`` says.
 
-    For CPU-heavy per-row work (regular expressions, tokenising long texts) on an input stored
-    as a few large row groups: without it, all of that work runs in as many tasks as the input
-    has splits. A large input already has many splits and is returned unchanged, with no shuffle.
+    For CPU-heavy work on long texts that are stored as a few large row groups, which Spark reads in as
+    few tasks. Unset, as it should be for tables of many files, nothing is shuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    partitions = df.sparkSession.conf.get("kestrel.spread.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
@@ -91,7 +90,7 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
         total = counts.agg(F.sum("_n")).first()[0] or 0
         if total == 0:
             return []
-        rows = counts.where(F.col("_n") > share * total).limit(int(1 / share)).collect()
+        rows = counts.where(F.col("_n") > share * total).collect()
     finally:
         counts.unpersist()
     return [r[key] for r in rows]

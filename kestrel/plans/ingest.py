@@ -8,15 +8,17 @@ folder ``root`` and write under the shared scratch folder.
 from __future__ import annotations
 
 import logging
+import math
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kestrel.operators.layout import multiply_rows, spread_for_cpu, write_parquet
+from kestrel.operators.layout import multiply_rows, write_parquet
 from kestrel.operators.relational import grouped_totals
 from kestrel.session import read_table, scratch_path
-from kestrel.sources.files import (read_avro, read_csv, read_csv_dialect, read_csv_exact, read_json_lines,
+from kestrel.sources.files import (from_rdd, read_avro, read_csv, read_csv_dialect, read_csv_exact, read_json_lines,
                                    read_json_multiline, read_json_typed, read_orc, read_text, read_xml,
                                    parse_json_lines, write_avro, write_csv_exact, write_orc)
 
@@ -73,19 +75,25 @@ FILM_CSV_SCHEMA = ("film_id bigint, title string, description string, release_ye
                    "replacement_cost decimal(5,2), rating string")
 
 
+# About 100 MB of films.
+CSV_FILE_ROWS = 250_000
+
+
 def csv_to_parquet(spark: SparkSession, csv_path: str, work: str, copies: int = 1024,
                    rating: str = "PG-13") -> DataFrame:
     """Blow a film CSV up to ``copies`` copies, write it as CSV, then convert to Parquet only the
     rows with ``rating``, the equality filter pushed into the CSV scan.
 
-    Copies are made by a generator inside one scan rather than by repeated self-unions, so the
-    plan stays one scan whatever the number of copies. A small source is first spread over the
-    cores, so the copies are written as many files by many tasks; multi-line CSV files cannot be
-    split, so the number of files is also the parallelism of the filtered read.
+    Copies are made by generators rather than by repeated self-unions, so the plan stays one scan
+    whatever their number. The first few copies of every row are dealt out evenly before the rest are
+    made, so that no task multiplies a whole split. Multi-line CSV files cannot be split when they are
+    read, so ``CSV_FILE_ROWS`` bounds each file.
     """
-    source = spread_for_cpu(read_csv_exact(spark, csv_path, FILM_CSV_SCHEMA))
+    source = read_csv_exact(spark, csv_path, FILM_CSV_SCHEMA)
+    dealt = math.gcd(copies, 32)
+    spread = multiply_rows(source, dealt).repartition(spark.sparkContext.defaultParallelism)
     multiplied = f"{work}/multiplied_csv"
-    write_csv_exact(multiply_rows(source, copies), multiplied)
+    write_csv_exact(multiply_rows(spread, copies // dealt), multiplied, file_rows=CSV_FILE_ROWS)
     kept = read_csv_exact(spark, multiplied, FILM_CSV_SCHEMA).where(F.col("rating") == rating)
     out = f"{work}/filtered_parquet"
     write_parquet(kept.select("film_id", "title", "rating", "rental_rate"), out)
@@ -122,8 +130,11 @@ RENTAL_JSON_SCHEMA = ("rental_id bigint, inventory_id bigint, renter_id bigint,
 
 def quarantine_corrupt_rentals(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """Rental JSON lines parsed against a declared schema; corrupt lines are written to the
-    ``quarantine`` folder as text and counted. Returns every line, corrupt ones included."""
-    parsed = parse_json_lines(spark, path, RENTAL_JSON_SCHEMA, "corrupt")
+    ``quarantine`` folder as text and counted. Returns every line, corrupt ones included; the lines
+    are parsed once and stored."""
+    stored = scratch_path(spark, "rental-lines")
+    parse_json_lines(spark, path, RENTAL_JSON_SCHEMA, "corrupt").write.parquet(stored)
+    parsed = spark.read.parquet(stored)
     parsed.where(F.col("corrupt").isNotNull()).select("corrupt").write.mode("overwrite").text(quarantine)
     log.warning("corrupt rental lines: %d, set aside in %s", spark.read.text(quarantine).count(), quarantine)
     return parsed
@@ -156,6 +167,16 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_text(spark, path)
 
 
+# ---------------------------------------------------------------- plain records
+
+PAYMENT_RECORD_SCHEMA = "payment_id bigint, rental_id bigint, amount decimal(5,2), payment_date timestamp_ntz"
+
+
+def payment_records(records: RDD) -> DataFrame:
+    """Payments from a distributed collection of plain four-value records, named and typed by position."""
+    return from_rdd(records, PAYMENT_RECORD_SCHEMA)
+
+
 # ---------------------------------------------------------------- format round trips
 
 RENTER_AVRO_COLUMNS = ["renter_id", "first_name", "last_name", "email", "address2", "active", "create_date"]

@@ -215,6 +215,30 @@ def score_saved_model(spark: SparkSession, root: str) -> DataFrame:
     return score_table(path, read_table(spark, root, "listing")).select("listing_id", "prediction")
 
 
+# ---------------------------------------------------------------- missing values
+
+GAP_COLUMNS = ["bedrooms", "bathrooms", "beds", "review_scores_rating", "review_scores_accuracy",
+               "review_scores_cleanliness", "review_scores_checkin", "review_scores_communication",
+               "review_scores_location", "review_scores_value"]
+
+
+def fill_gaps(raw: DataFrame, path: str) -> DataFrame:
+    """Raw listings, one row each, with missing numbers replaced by their column's exact median.
+
+    A matching ``_na`` column is 1.0 where the value was missing. A column without any value stays
+    NULL. The table is written to ``path`` and read back.
+    """
+    present = {c: F.when(~F.isnan(c), F.col(c)) for c in GAP_COLUMNS}
+    listings = raw.dropDuplicates(["listing_id"]).withColumns(present)
+    medians = listings.agg(*(F.median(c).alias(c) for c in GAP_COLUMNS)).first()
+    flags = {f"{c}_na": F.col(c).isNull().cast("double") for c in GAP_COLUMNS}
+    filled = {c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in GAP_COLUMNS}
+    complete = listings.withColumns(flags).withColumns(filled)
+    others = [c for c in raw.columns if c != LABEL]
+    complete.select(*others, *flags, LABEL).write.parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------- grouped prices
 
 def exact_medians(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:

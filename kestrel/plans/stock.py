@@ -106,10 +106,10 @@ def holders(inventory: DataFrame, rental: DataFrame) -> DataFrame:
 
 def inventory_holder(spark: SparkSession, root: str) -> DataFrame:
     """Holder of each copy; copies showing several open rentals are written out as errors."""
-    result = holders(*read_tables(spark, root, "inventory", "rental"))
-    errors_path = scratch_path(spark, "inventory-holder-errors")
-    errors = result.where(F.col("open_rentals") > 1)
-    errors.write.mode("overwrite").parquet(errors_path)
+    work = scratch_path(spark, "inventory-holder")
+    holders(*read_tables(spark, root, "inventory", "rental")).write.parquet(f"{work}/holders")
+    result, errors_path = spark.read.parquet(f"{work}/holders"), f"{work}/errors"
+    result.where(F.col("open_rentals") > 1).write.parquet(errors_path)
     log.warning("inventory_holder: %d copies with several open rentals, written to %s",
                 spark.read.parquet(errors_path).count(), errors_path)
     return result

@@ -8,6 +8,9 @@ partial counts on the map side, so a very frequent word costs no more than a rar
 
 from __future__ import annotations
 
+import math
+import time
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +18,9 @@ from pyspark.sql.types import ArrayType, StringType
 
 from kestrel.functions.text import (ascii_clean, ascii_word_pieces, first_position, raw_tokens,
                                     whitespace_pieces, word_pieces, word_tokens)
-from kestrel.operators.layout import spread_for_cpu
-from kestrel.session import read_table
+from kestrel.operators.layout import hot_keys, salted_join, spread_for_cpu
+from kestrel.operators.udfs import apply_udf
+from kestrel.session import read_table, scratch_path
 
 # A common English stop-word list of 127 words, lowercase, in its customary order.
 ENGLISH_STOPWORDS = [
@@ -241,3 +245,76 @@ def word_count_without_stopwords_udf(spark: SparkSession, root: str) -> DataFram
 
 
 WORD_COUNT_WITHOUT_STOPWORDS_UDF_SQL = WORD_COUNT_WITHOUT_STOPWORDS_SQL
+
+
+# ---------------------------------------------------------------- stop-word removal, timed
+
+def timed_stopword_removal(docs: DataFrame, stopwords: list[str], work: str, text: str = "text") -> DataFrame:
+    """Remove stop words by built-in functions and by a Python function, and time both.
+
+    The token lists are stored first, so that both times cover the same work: read them, remove, and
+    write what is left. Raises an error if the two disagree on any document's words.
+    """
+    spark, stop = docs.sparkSession, frozenset(stopwords)
+    docs.select(F.coalesce(word_tokens(text), F.array().cast("array<string>")).alias("tokens")).write.parquet(f"{work}/tokens")
+    tokens = spark.read.parquet(f"{work}/tokens")
+
+    def native(df: DataFrame) -> DataFrame:
+        return df.withColumn("kept", F.filter("tokens", lambda word: ~word.isin(*stopwords)))
+
+    def python(df: DataFrame) -> DataFrame:
+        def remaining(lists: pd.Series) -> pd.Series:
+            return lists.map(lambda words: [word for word in words if word not in stop])
+        return apply_udf(df, remaining, "array<string>", "tokens", name="kept")
+
+    rows, seen = [], set()
+    for method, removal in (("native", native), ("python", python)):
+        begin = time.perf_counter()
+        removal(tokens).write.parquet(f"{work}/{method}")
+        seconds = time.perf_counter() - begin
+        sizes = [F.coalesce(F.sum(F.size(c)), F.lit(0)) for c in ("tokens", "kept")]
+        content = F.sum(F.xxhash64("tokens", "kept").cast("decimal(38,0)"))
+        before, after, mark = spark.read.parquet(f"{work}/{method}").agg(*sizes, content).first()
+        seen.add((before, after, mark))
+        rows.append((method, before, after, seconds))
+    if len(seen) > 1:
+        raise RuntimeError("the two ways of removing stop words kept different words")
+    return spark.createDataFrame(rows, "method string, tokens bigint, kept bigint, seconds double")
+
+
+def stopword_removal_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds for stop-word removal over the corpus, inside Spark's engine and in Python."""
+    return timed_stopword_removal(_documents(spark, root), ENGLISH_STOPWORDS, scratch_path(spark, "stopword-timing"))
+
+
+# ---------------------------------------------------------------- term weights
+
+def term_weights(docs: DataFrame, work: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every document's words with their counts, the number of documents that hold them, and the
+    weight ``n * ln(N / documents)``, where N counts the documents with a text.
+
+    Words are counted once and stored under ``work``. Words that most documents hold are joined with
+    their document counts over several tasks.
+    """
+    spark = docs.sparkSession
+    explode_words(docs, word_pieces(text), key).groupBy(key, "word").agg(F.count(F.lit(1)).alias("n")).write.parquet(work)
+    terms = spark.read.parquet(work)
+    held = terms.groupBy("word").agg(F.count(F.lit(1)).alias("documents")).withColumnRenamed("word", "held_word")
+    joined = salted_join(terms, held, "word", "held_word", hot_keys(terms, "word"))
+    log_total = math.log(max(docs.where(F.col(text).isNotNull()).count(), 1))
+    return joined.select(key, "word", "n", "documents", (F.col("n") * (F.lit(log_total) - F.log("documents"))).alias("weight"))
+
+
+def document_term_weights(spark: SparkSession, root: str) -> DataFrame:
+    """How much each word tells a document from the others."""
+    return term_weights(_documents(spark, root), scratch_path(spark, "document-terms"))
+
+
+DOCUMENT_TERM_WEIGHTS_SQL = r"""
+WITH t AS (SELECT doc_id, word, COUNT(*) AS n
+           FROM (SELECT doc_id, unnest(regexp_split_to_array(lower(text), '[^\p{L}\p{N}_]+')) AS word FROM documents)
+           WHERE word <> '' GROUP BY 1, 2)
+SELECT doc_id, word, n, COUNT(*) OVER (PARTITION BY word) AS documents,
+       n * ln((SELECT COUNT(text) FROM documents) / COUNT(*) OVER (PARTITION BY word)) AS weight
+FROM t
+"""
