@@ -2,17 +2,16 @@
 
 Both jobs pick, per key, the change that wins (highest sequence number or latest update) with
 one aggregate that combines partially on the map side: ``max_by`` per column for the
-fixed-width rental columns, ``max`` over a struct led by the sequence for the film text. Stored
-rows whose key a batch does not touch pass through an anti join. Each merge writes a new
-snapshot of the target under the shared folder and reads it back, which also cuts the lineage
-between batches. Replaying a batch gives the same table.
+fixed-width rental columns, ``max`` over a struct led by the sequence for the film text. The
+film text is written anew, since its target is small; the rental table is kept in ranges of ids, of
+which a batch rewrites only those it touches. Replaying a batch gives the same table.
 """
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kestrel.functions.rental import RENTAL_COLUMNS, latest_by
 from kestrel.session import read_table, scratch_path
@@ -72,46 +71,59 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "rental
     An equal or earlier change never replaces the stored row; rows of one key with equal
     ``order`` are identical, so which of them is kept does not matter.
     """
-    fresh = batch.select(*columns)
-    if current is None:
-        return latest_by(fresh, key, order, columns).select(*columns)
-    stored = current.select(*columns)
-    keys = fresh.select(key).distinct()
-    # Stored rows whose key the batch does not touch pass through unchanged: only the touched
-    # rows and the batch are shuffled and re-aggregated, not the whole stored table.
-    untouched = stored.join(keys, key, "left_anti")
-    touched = stored.join(keys, key, "left_semi")
-    return untouched.unionByName(latest_by(touched.unionByName(fresh), key, order, columns).select(*columns))
-
-
-class SnapshotTable:
-    """A table kept as numbered Parquet snapshots in one folder; each merge writes the next.
-
-    Writing a new snapshot instead of overwriting the one being read keeps every version
-    readable until the next one is complete, so a failed merge leaves the table as it was.
-    """
+    rows = batch.select(*columns)
+    if current is not None:
+        rows = current.select(*columns).unionByName(rows)
+    return latest_by(rows, key, order, columns)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder, self.version = spark, folder, 0
 
-    def current(self) -> DataFrame | None:
-        return self.spark.read.parquet(f"{self.folder}/v{self.version}") if self.version else None
-
-    def merge(self, batch: DataFrame, **kwargs) -> DataFrame:
-        merged = merge_latest(self.current(), batch, **kwargs)
-        merged.write.mode("overwrite").parquet(f"{self.folder}/v{self.version + 1}")
-        self.version += 1
-        return self.current()
+class RangedRentals:
+    """The current state of every rental, in one subfolder per range of ``span`` rental ids.
 
+    New and changed rentals have ids close together, so a batch reads and rewrites the newest
+    ranges and leaves the older ones alone, however long the table's history is.
+    """
 
-def upsert_batches(spark: SparkSession, batches: list[DataFrame], folder: str, replay_last: bool = True) -> DataFrame:
-    """Merge change batches in order into a current-state table; optionally replay the last
-    batch, which must change nothing."""
-    table = SnapshotTable(spark, folder)
-    for batch in batches:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, span: int = 10_000_000):
+        self.spark, self.folder, self.span = spark, folder, span
+        self.schema = StructType([*(schema[name] for name in RENTAL_COLUMNS), StructField("id_range", LongType())])
+        # Creates the folder of a new table; an existing table gains no rows.
+        spark.createDataFrame([], self.schema).write.mode("append").partitionBy("id_range").parquet(f"{folder}/rows")
+
+    def _range(self) -> Column:
+        return F.coalesce(F.floor(F.col("rental_id") / self.span), F.lit(-1)).cast("long")
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/rows")
+
+    def current(self) -> DataFrame:
+        return self._stored().select(*RENTAL_COLUMNS)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge ``batch`` into the ranges that its ids fall into.
+
+        The merged ranges are first written whole beside the table. Should the second step be cut
+        short, ``publish`` with that folder completes it.
+        """
+        # One number per subfolder of the table, a list that Spark's driver holds for any read of it.
+        touched = [row["id_range"] for row in batch.select(self._range().alias("id_range")).distinct().collect()]
+        merged = merge_latest(self._stored().where(F.col("id_range").isin(touched)), batch)
+        staged = scratch_path(self.spark, "merged-rentals")
+        merged.withColumn("id_range", self._range()).write.parquet(staged)
+        self.publish(staged)
+
+    def publish(self, staged: str) -> None:
+        """Put the ranges in ``staged`` in place of the table's own."""
+        (self.spark.read.schema(self.schema).parquet(staged).hint("rebalance", "id_range")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("id_range").parquet(f"{self.folder}/rows"))
+
+
+def upsert_batches(table: RangedRentals, batches: list[DataFrame], replay_last: bool = True) -> DataFrame:
+    """Merge change batches in order into ``table``; optionally replay the last batch, which must
+    change nothing."""
+    for batch in batches + (batches[-1:] if replay_last else []):
         table.merge(batch)
-    if replay_last and batches:
-        table.merge(batches[-1])
     return table.current()
 
 
@@ -121,7 +133,7 @@ def rental_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     rental = read_table(spark, root, "rental")
     years = sorted(r["y"] for r in rental.select(F.year("last_update").alias("y")).distinct().collect())
     batches = [rental.where(F.year("last_update") == y) for y in years]
-    return upsert_batches(spark, batches, scratch_path(spark, "rental-current"))
+    return upsert_batches(RangedRentals(spark, scratch_path(spark, "rental-current"), rental.schema), batches)
 
 
 RENTAL_UPSERT_MERGE_SQL = """

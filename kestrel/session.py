@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed join partitions (one renter owns a
-# tenth of the rentals, one film a few percent of the copies).
+# tenth of the rentals, one film a few percent of the copies). Streams keep their state on disk
+# instead of in the executors' heap, since the ids of all payments stay in it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.csv.filterPushdown.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

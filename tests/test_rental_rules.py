@@ -196,3 +196,25 @@ def test_merge_latest_is_order_free_and_replay_safe(spark):
     b = changes.merge_latest(changes.merge_latest(changes.merge_latest(None, late), early), late)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert {r["rental_id"]: r["return_date"] for r in a.collect()} == {1: D(2024, 1, 3), 2: None}
+
+
+def test_merge_rewrites_only_touched_id_ranges(spark, tmp_path):
+    def rental(number, day, returned=None):
+        return (number, D(2024, 1, 1), 10, 5, returned, 1, D(2024, 1, day))
+
+    def files():
+        return {path.parent.name: path.name for path in (tmp_path / "rows").rglob("*.parquet")}
+    first = spark.createDataFrame([rental(1, 1), rental(2, 1), rental(150, 1), rental(151, 4)], RENTAL)
+    second = spark.createDataFrame([rental(150, 3, D(2024, 1, 3)), rental(151, 2), rental(250, 3)], RENTAL)
+    table = changes.RangedRentals(spark, f"file://{tmp_path}", first.schema, span=100)
+    assert table.current().count() == 0
+    table.merge(first)
+    before = files()
+    reopened = changes.RangedRentals(spark, f"file://{tmp_path}", first.schema, span=100)
+    got = changes.upsert_batches(reopened, [second])
+    assert sorted((r["rental_id"], r["last_update"].day) for r in got.collect()) == [
+        (1, 1), (2, 1), (150, 3), (151, 4), (250, 3)]
+    after = files()
+    assert set(after) == {"id_range=0", "id_range=1", "id_range=2"}
+    assert after["id_range=0"] == before["id_range=0"]
+    assert after["id_range=1"] != before["id_range=1"]
