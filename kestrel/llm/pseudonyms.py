@@ -7,6 +7,8 @@ different values stay different. All work is done by Spark's own expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ ROUNDS = 8
 # The Gregorian calendar repeats after 400 years, which have 189 * 773 days.
 CYCLE_DAYS, CYCLE_SIDES = 146_097, (189, 773)
 
+# A number does not reach into the e-mail address, IP address, date, card or phone number behind it.
+NO_MAIL = r"(?![\p{L}\p{N}._%+-]{0,64}+@)"
+APART = (r"(?:[.-]| (?!(?:\d{1,3}\.){3}\d|\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}|\d{3}-\d\d-\d{4}|(?:\d{4}[ -]?){3}\d|"
+         r"\(\d{3}\) ?\d{3}-))?")
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{16})(?=[A-Za-z_/+-]*\d)(?:(?:AKIA|ASIA)[A-Z0-9]{16}\b|"
@@ -24,11 +30,18 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){2,6}(?: ?\d{1,3})?\b",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)",
-    "phone": r"(?<![\d+])\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\d)|(?<![\d(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
+    "phone": r"(?<![\d+])\+(?:1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|"
+             rf"\d{{1,3}}[ .-]?\(?\d{{1,4}}\)?(?:{APART}\(?\d{{1,4}}\)?){{1,4}})(?!\d){NO_MAIL}|"
+             r"(?<![\d(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]|\.\d)",
+    "card": r"(?<![\d.-])(?=\d(?:[ -]?\d){12})\d{3,19}(?:[ -]\d{3,16}){0,5}(?:[ -]\d{1,2})?(?!\d|\.\d)" + NO_MAIL,
 }
 ANY = "|".join(PATTERNS.values())
+# The text before the first value, the value, and the value again if it is a secret.
+FIRST = "(?s)^(.*?)(" + "|".join(f"({form})" if kind == "secret" else form for kind, form in PATTERNS.items()) + ")"
+# Neighbouring words with a digit or an at sign, with the label before them: no value reaches beyond them.
+RUN = (r"(?<!\S)(?:[^\s0-9@]*?(?i:token|secret|password|api_?key) {0,3}[=:] {0,3}(?=\S))?[^\s0-9@]*+[0-9@]\S*+"
+       r"(?: {1,3}(?:[^\s0-9@]*+[0-9@]\S*+|(?:[A-Z]{1,4}|[=:])(?!\S)))*+")
 # Every pattern needs a digit or an at sign; most texts have neither and are passed over quickly.
 NEEDED = "[0-9@]"
 DATES = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}\.": "dd.MM.yyyy", r"^\d{2}/": "MM/dd/yyyy"}
@@ -91,7 +104,7 @@ def _card(key: str, value: Column) -> Column:
     payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
     fresh = permuted_digits(key, payload)
     valid = (_luhn_sum(payload) + F.substring(digits, -1, 1).cast("int")) % 10 == 0
-    return F.when(valid, _in_shape(value, F.concat(fresh, ((10 - _luhn_sum(fresh) % 10) % 10).cast("string"))))
+    return F.when(F.length(digits).between(13, 19) & valid, _in_shape(value, F.concat(fresh, ((10 - _luhn_sum(fresh) % 10) % 10).cast("string"))))
 
 
 def _iban(key: str, value: Column) -> Column:
@@ -140,40 +153,80 @@ def _hashed(key: str, value: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), value), 256)
 
 
-def pseudonym(key: str, value: Column) -> Column:
-    """The pseudonym of one found value, or null if the value fails its format's check.
+def pseudonym(key: str, value: Column, secret: Column) -> Column:
+    """The pseudonym of one found value, or null if the value fails the checks of all its formats.
 
     Addresses and secrets have no finite format to permute; they become keyed hashes.
     """
-    def whole(kind: str) -> Column:
-        return value.rlike(f"^(?:{PATTERNS[kind]})$")
-    secret = F.substring(F.repeat(_hashed(key, value), 4), F.lit(1), F.length(value))
-    return (F.when(value.contains("@"), F.concat(F.lit("user-"), F.substring(_hashed(key, F.lower(value)), 1, 12), F.lit("@mail.invalid")))
-            .when(whole("iban"), _iban(key, value))
-            .when(whole("ip"), _ip(key, value))
-            .when(whole("date"), _date(key, value))
-            .when(whole("phone"), _phone(key, value))
-            .when(whole("social"), _in_shape(value, permuted_digits(key, _digits(value))))
-            .when(value.rlike(r"^[\d -]+$"), _card(key, value))
-            .otherwise(secret))
+    def whole(kind: str, fresh: Column) -> Column:
+        return F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), fresh)
+    hidden = F.substring(F.repeat(_hashed(key, value), 4), F.lit(1), F.length(value))
+    return (F.when(secret, hidden)
+            .when(value.contains("@"), F.concat(F.lit("user-"), F.substring(_hashed(key, F.lower(value)), 1, 12), F.lit("@mail.invalid")))
+            .otherwise(F.coalesce(
+                whole("iban", _iban(key, value)), whole("ip", _ip(key, value)), whole("date", _date(key, value)),
+                whole("phone", _phone(key, value)), whole("social", _in_shape(value, permuted_digits(key, _digits(value)))),
+                whole("card", _card(key, value)))))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _longest_part(key: str, value: Column, secret: Column) -> Column:
+    """The longest beginning of ``value`` that ends with a group of signs and has a pseudonym: ``old`` and ``new``."""
+    def tried(groups: Column) -> Column:
+        def attempt(best: Column, size: Column) -> Column:
+            part = F.array_join(F.slice(groups, 1, size), "")
+            return F.when(best["new"].isNotNull(), best).otherwise(
+                _with(part, lambda old: F.struct(old.alias("old"), pseudonym(key, old, secret).alias("new"))))
+        none = F.struct(F.lit("").alias("old"), F.lit(None).cast("string").alias("new"))
+        return F.aggregate(F.sequence(F.size(groups), F.lit(1), F.lit(-1)), none, attempt)
+    return _with(F.split(value, "(?=[ ./-])"), tried)
+
+
+def _replaced(key: str, run: Column) -> Column:
+    """``text`` of a run of words with all personal data replaced, and ``n``, how many values were.
+
+    Where no part of a match is valid, the search goes on behind its first group of digits.
+    """
+    def state(rest: Column, done: Column, n: Column) -> Column:
+        return F.struct(rest.alias("rest"), done.alias("text"), n.alias("n"))
+
+    def step(now: Column, _: Column) -> Column:
+        def moved(first: Column) -> Column:
+            def after(part: Column) -> Column:
+                valid = part["new"].isNotNull()
+                old = F.when(valid, part["old"]).otherwise(F.regexp_extract(first["value"], r"^[^0-9]*[0-9]+[ ./-]?", 0))
+                rest = F.substring(now["rest"], F.length(first["gap"]) + F.length(old) + 1, F.length(now["rest"]))
+                return state(rest, F.concat(now["text"], first["gap"], F.coalesce(part["new"], old)), now["n"] + valid.cast("int"))
+            return F.when(first["value"] == "", state(F.lit(""), F.concat(now["text"], now["rest"]), now["n"])).otherwise(
+                _with(_longest_part(key, first["value"], first["secret"] != ""), after))
+        first = F.struct(*(F.regexp_extract(now["rest"], FIRST, at).alias(name) for at, name in enumerate(("gap", "value", "secret"), 1)))
+        return F.when(now["rest"] == "", now).otherwise(_with(first, moved))
+    steps = F.regexp_extract_all(run, F.lit("[0-9]+|@"), F.lit(0))
+    return F.when(run.rlike(ANY), F.aggregate(
+        steps, state(run, F.lit(""), F.lit(0)), step,
+        lambda end: F.struct(F.concat(end["text"], end["rest"]).alias("text"), end["n"].alias("n")))
+    ).otherwise(F.struct(run.alias("text"), F.lit(0).alias("n")))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_pseudonyms") -> DataFrame:
     """``docs`` with personal data in whole texts replaced, and ``count_col``, how many values were.
 
     Covers e-mail and IPv4 addresses, phone, card, bank account and social security numbers, dates
-    and labelled secrets. Numbers that fail their check digits and impossible dates stay as they are.
+    and labelled secrets. Numbers that fail their check digits and impossible dates stay as they are,
+    but values that stand directly before or behind other numbers are found.
     A null text stays null, with count 0; other columns and repeated rows are kept.
     """
     text, own = F.col(text_col), unused(docs, "parts")
-    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)),
-                        lambda value: F.struct(value.alias("old"), pseudonym(key, value).alias("new")))
-    parts = F.struct(F.split(text, ANY, -1).alias("between"), found.alias("found"))
+    found = F.transform(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), lambda run: _replaced(key, run))
+    parts = F.struct(F.split(text, RUN, -1).alias("between"), found.alias("found"))
     rows = docs.withColumn(own, F.when(text.rlike(NEEDED) & text.rlike(ANY), parts))
     joined = F.array_join(F.zip_with(
-        F.col(own)["between"], F.col(own)["found"],
-        lambda gap, value: F.concat(gap, F.coalesce(value["new"], value["old"], F.lit("")))), "")
-    count = F.size(F.filter(F.col(own)["found"], lambda value: value["new"].isNotNull()))
+        F.col(own)["between"], F.col(own)["found"], lambda gap, run: F.concat(gap, F.coalesce(run["text"], F.lit("")))), "")
+    count = F.aggregate(F.col(own)["found"], F.lit(0), lambda total, run: total + run["n"])
     return (rows.withColumn(text_col, F.when(F.col(own).isNull(), text).otherwise(joined))
             .withColumn(count_col, F.when(F.col(own).isNull(), 0).otherwise(count)).drop(own))
 

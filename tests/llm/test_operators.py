@@ -110,6 +110,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert not re.search("jo.doe|1990-02-28|10.1.2.3", found[1]["text"])
 
 
+def replaced(spark, texts: list[str]) -> list[tuple[str, int]]:
+    rows = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").orderBy("doc_id")
+    return [(r["text"], r["n_pseudonyms"]) for r in rows.collect()]
+
+
+def test_values_beside_other_numbers_are_replaced(spark):
+    # Made-up personal data; the card numbers are well-known test numbers.
+    found = replaced(spark, ["+1 (826) 555-4081 190.137.223.204", "4111111111111111 12/27", "4111 1111 1111 1111 123",
+                             "2024 4111 1111 1111 1111 12", "+44 20 7946 0958 12@site.org", "1 2 3 4 5 6 7 8 9 " * 3000])
+    assert [n for _, n in found] == [2, 1, 1, 1, 2, 0]
+    assert not any(re.search("555-4081|190.137|4111|7946|12@", text) for text, _ in found)
+    assert found[1][0].endswith(" 12/27") and found[2][0].endswith(" 123") and re.match("2024 .* 12$", found[3][0])
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(pseudonyms.permuted_digits("k", F.col("n")).alias("p")).where("p rlike '^[0-9]{3}$'").distinct().count() == 1000
