@@ -26,7 +26,7 @@ APART = (r"(?:[.-]| (?!(?:\d{1,3}\.){3}\d|\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}|
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{16})(?=[A-Za-z_/+-]*\d)(?:(?:AKIA|ASIA)[A-Z0-9]{16}\b|"
-              r"(?<=(?:token|secret|password|api_key|apikey) {0,3}[=:] {0,3}[\"']?)[A-Za-z0-9_/+-]{16,200}+)",
+              r"(?<=(?:token|secret|password|api_key|apikey) {0,3}[=:] {0,3}[\"']?)[A-Za-z0-9_/+-]{16,}+)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){2,6}(?: ?\d{1,3})?\b",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)",
@@ -160,7 +160,7 @@ def pseudonym(key: str, value: Column, secret: Column) -> Column:
     """
     def whole(kind: str, fresh: Column) -> Column:
         return F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), fresh)
-    hidden = F.substring(F.repeat(_hashed(key, value), 4), F.lit(1), F.length(value))
+    hidden = F.substring(F.repeat(_hashed(key, value), F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value))
     return (F.when(secret, hidden)
             .when(value.contains("@"), F.concat(F.lit("user-"), F.substring(_hashed(key, F.lower(value)), 1, 12), F.lit("@mail.invalid")))
             .otherwise(F.coalesce(

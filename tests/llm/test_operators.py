@@ -124,6 +124,12 @@ def test_values_beside_other_numbers_are_replaced(spark):
     assert found[1][0].endswith(" 12/27") and found[2][0].endswith(" 123") and re.match("2024 .* 12$", found[3][0])
 
 
+def test_long_secrets_are_replaced_to_their_end(spark):
+    # A made-up token.
+    (text, n), = replaced(spark, ["token: " + "Zq7" * 300 + " end"])
+    assert n == 1 and "Zq7" not in text and re.fullmatch("token: [0-9a-f]{900} end", text)
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(pseudonyms.permuted_digits("k", F.col("n")).alias("p")).where("p rlike '^[0-9]{3}$'").distinct().count() == 1000
