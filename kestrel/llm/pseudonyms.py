@@ -26,8 +26,8 @@ APART = (r"(?:[.-]| (?!(?:\d{1,3}\.){3}\d|\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}|
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{16})(?=[A-Za-z_/+-]*\d)(?:(?:AKIA|ASIA)[A-Z0-9]{16}\b|"
-              r"(?<=(?:token|secret|password|api_key|apikey) {0,3}[=:] {0,3}[\"']?)[A-Za-z0-9_/+-]{16,}+)",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){2,6}(?: ?\d{1,3})?\b",
+              r"(?<=(?i:token|secret|password|api_key|apikey) {0,3}[=:] {0,3}[\"']?)[A-Za-z0-9_/+-]{16,}+)",
+    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)",
     "phone": r"(?<![\d+])\+(?:1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|"
@@ -45,6 +45,7 @@ RUN = (r"(?<!\S)(?:[^\s0-9@]*?(?i:token|secret|password|api_?key) {0,3}[=:] {0,3
 # Every pattern needs a digit or an at sign; most texts have neither and are passed over quickly.
 NEEDED = "[0-9@]"
 DATES = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}\.": "dd.MM.yyyy", r"^\d{2}/": "MM/dd/yyyy"}
+DAY_FIRST = "dd/MM/yyyy"
 
 
 def _draw(key: str, turn: Column, half: Column, size: Column) -> Column:
@@ -108,16 +109,22 @@ def _card(key: str, value: Column) -> Column:
 
 
 def _iban(key: str, value: Column) -> Column:
-    """A bank account number of the same country with new check digits, or null."""
+    """A bank account number of the same country and bank letters with new check digits, or null."""
     digits = _digits(value)
     account = F.substring(digits, F.lit(3), F.length(digits) - 2)
-    country = F.concat(*((F.ascii(F.substring(value, at, 1)) - 55).cast("string") for at in (1, 2)))
 
-    def modulo(number: Column) -> Column:
-        return number.cast("decimal(38,0)") % 97
+    def modulo(signs: Column) -> Column:
+        """The remainder by 97, with the letters A to Z as 10 to 35."""
+        def longer(total: Column, sign: Column) -> Column:
+            return F.when(sign.between("0", "9"), total * 10 + F.ascii(sign) - 48).otherwise(total * 100 + F.ascii(sign) - 55) % 97
+        return F.aggregate(F.split(F.regexp_replace(signs, " ", ""), "(?<=.)(?=.)"), F.lit(0), longer)
+
+    def behind(number: Column, check: Column) -> Column:
+        return F.concat(F.substring(number, F.lit(5), F.length(number)), F.substring(number, 1, 2), check)
     fresh = permuted_digits(key, account)
-    check = F.lpad((98 - modulo(F.concat(fresh, country, F.lit("00")))).cast("int").cast("string"), 2, "0")
-    return F.when(modulo(F.concat(account, country, F.substring(digits, 1, 2))) == 1, _in_shape(value, F.concat(check, fresh)))
+    check = F.lpad((98 - modulo(behind(_in_shape(value, F.concat(F.lit("00"), fresh)), F.lit("00")))).cast("string"), 2, "0")
+    valid = (F.length(account) >= 2) & (modulo(behind(value, F.substring(value, 3, 2))) == 1)
+    return F.when(valid, _in_shape(value, F.concat(check, fresh)))
 
 
 def _ip(key: str, value: Column) -> Column:
@@ -129,17 +136,27 @@ def _ip(key: str, value: Column) -> Column:
     return F.when(F.array_max(parts) < 256, fresh)
 
 
+def _moved(key: str, date: Column) -> Column:
+    """Another day of the same 400 years."""
+    day = F.datediff(date, F.lit("2000-01-01").cast("date"))
+    place = F.pmod(day, F.lit(CYCLE_DAYS))
+    left, right = (F.lit(side) for side in CYCLE_SIDES)
+    pair = feistel(key, F.floor(place / right), place % right, left, right)
+    return F.date_add(F.lit("2000-01-01").cast("date"), (day - place + pair["l"] * right + pair["r"]).cast("int"))
+
+
 def _date(key: str, value: Column) -> Column:
-    """Another day of the same 400 years in the same notation, or null for no real day."""
+    """Another day of the same 400 years in the same notation, or null for no real day.
+
+    Dates with slashes have the month first, or the day where that is no real day. The latter are moved
+    on until the day is again over 12, so that no date with the month first gets the same pseudonym.
+    """
     result = F.lit(None).cast("string")
     for start, form in DATES.items():
-        day = F.datediff(F.try_to_date(value, form), F.lit("2000-01-01").cast("date"))
-        place = F.pmod(day, F.lit(CYCLE_DAYS))
-        left, right = (F.lit(side) for side in CYCLE_SIDES)
-        pair = feistel(key, F.floor(place / right), place % right, left, right)
-        fresh = F.date_add(F.lit("2000-01-01").cast("date"), (day - place + pair["l"] * right + pair["r"]).cast("int"))
-        result = F.when(value.rlike(start), F.date_format(fresh, form)).otherwise(result)
-    return result
+        result = F.when(value.rlike(start), F.date_format(_moved(key, F.try_to_date(value, form)), form)).otherwise(result)
+    day_first = F.aggregate(F.sequence(F.lit(1), F.lit(100)), _moved(key, F.try_to_date(value, DAY_FIRST)),
+                            lambda date, _: F.when(F.dayofmonth(date) > 12, date).otherwise(_moved(key, date)))
+    return F.coalesce(result, F.when(value.rlike("^[0-9]{2}/"), F.date_format(day_first, DAY_FIRST)))
 
 
 def _phone(key: str, value: Column) -> Column:

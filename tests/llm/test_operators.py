@@ -130,6 +130,20 @@ def test_long_secrets_are_replaced_to_their_end(spark):
     assert n == 1 and "Zq7" not in text and re.fullmatch("token: [0-9a-f]{900} end", text)
 
 
+def test_account_letters_day_first_dates_and_upper_case_labels(spark):
+    # Made-up secrets and dates; the account numbers are well-known examples.
+    found = replaced(spark, ["GB82 WEST 1234 5698 7654 32 IS MINE", "NL91ABNA0417164300", "GB83 WEST 1234 5698 7654 32", "25/12/1990",
+                             "32/12/1990", "API_KEY=abcdefgh12345678", "Token: abcdefgh12345678"])
+    assert [n for _, n in found] == [1, 1, 0, 1, 0, 1, 1]
+    for text in (found[0][0].removesuffix(" IS MINE"), found[1][0]):
+        signs = text.replace(" ", "")
+        assert int("".join(str(int(sign, 36)) for sign in signs[4:] + signs[:4])) % 97 == 1
+    assert re.match(r"GB\d\d WEST \d{4} \d{4} \d{4} \d\d IS", found[0][0]) and "1234 5698" not in found[0][0]
+    day, month, _ = map(int, found[3][0].split("/"))
+    assert day > 12 >= month and found[3][0] != "25/12/1990"
+    assert not any("abcdefgh" in text for text, _ in found)
+
+
 def test_digit_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(pseudonyms.permuted_digits("k", F.col("n")).alias("p")).where("p rlike '^[0-9]{3}$'").distinct().count() == 1000
