@@ -14,11 +14,11 @@ from kestrel.session import read_table, scratch_path
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\v\f\r"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
-# Rules that only count on hosts where most documents break them.
+# Per rule, how many times over its limit a document is, and the most that the limit is loosened on a host without failures.
 HOST_RULES = {
-    "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "2 * n_dup_lines > n_lines",
-    "word_length": "n_words > 0 and (word_chars < 2 * n_words or word_chars > 15 * n_words)",
+    "symbols": ("10 * n_symbols / greatest(n_words, 1)", 10.0),
+    "repeated_lines": ("n_lines / (2 * greatest(n_lines - n_dup_lines, 1))", 5.0),
+    "word_length": ("greatest(2 * n_words / greatest(word_chars, 1), word_chars / (15 * greatest(n_words, 1)))", 1.5),
 }
 
 
@@ -57,43 +57,45 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ho
     return docs.select(id_col, F.col(host_col).cast("string"), text_col).mapInArrow(run, f"`{id_col}` {kind}, host string, {columns}")
 
 
-def host_verdicts(rows: DataFrame, max_rate: float = 0.5) -> DataFrame:
-    """``host`` and, per rule, whether it is enforced there.
+def host_limits(rows: DataFrame, strict_rate: float = 0.2) -> DataFrame:
+    """``host`` and, per rule, how many times over the rule's limit a document may be there.
 
+    That is 1 where at least ``strict_rate`` of the host's documents break the rule, and more the
+    rarer failures are, up to the rule's own bound: a clear breach counts on every host.
     A host's failure rate is shrunk towards the mean of all hosts: the prior is a beta distribution
     with the mean and the spread that the hosts' own rates have, so that a host with few documents
     needs more than a few failures. Counts are summed on the map side, whatever a host's size.
     """
-    failures = [F.sum(F.expr(rule).cast("long")).alias(name) for name, rule in HOST_RULES.items()]
+    failures = [F.sum((F.expr(excess) > 1).cast("long")).alias(name) for name, (excess, _) in HOST_RULES.items()]
     hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("held"), *failures)
     spread = hosts.agg(*(part for name in HOST_RULES for part in (
         (F.sum(name) / F.sum("held")).alias(f"{name}_mean"),
         F.coalesce(F.var_samp(F.col(name) / F.col("held")), F.lit(0.0)).alias(f"{name}_spread")))).first()
-    verdicts = []
-    for name in HOST_RULES:
+    limits = []
+    for name, (_, loosest) in HOST_RULES.items():
         mean, variance = spread[f"{name}_mean"] or 0.0, spread[f"{name}_spread"]
         strength = max(mean * (1 - mean) / variance - 1, 1.0) if variance else 1000.0
         rate = (F.col(name) + F.lit(mean * strength)) / (F.col("held") + F.lit(strength))
-        verdicts.append((rate > max_rate).alias(name))
-    return hosts.select("host", *verdicts)
+        limits.append(F.greatest(F.lit(1.0), strict_rate / F.greatest(rate, F.lit(strict_rate / loosest))).alias(name))
+    return hosts.select("host", *limits)
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Measures of every document with ``base_failed`` and ``kept``.
 
     A document fails the base rules with fewer than 50 words or with over half of them in repeated
-    three-word windows. Any other rule drops only documents that break it themselves, on a host
-    where it is enforced. Documents without a host are judged as one host; repeated rows stay.
+    three-word windows. Any other rule drops only documents that break it themselves, by more than
+    their host's limit allows. Documents without a host are judged as one host; repeated rows stay.
     """
     path = scratch_path(docs.sparkSession, "quality-measures")
     measured(docs, id_col, text_col, host_col).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    verdicts = host_verdicts(rows).withColumnRenamed("host", "judged_host")
-    joined = rows.join(verdicts, rows["host"].eqNullSafe(verdicts["judged_host"]), "left")
+    limits = host_limits(rows).withColumnRenamed("host", "judged_host")
+    joined = rows.join(limits, rows["host"].eqNullSafe(limits["judged_host"]), "left")
     base_failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     broken = F.lit(False)
-    for name, rule in HOST_RULES.items():
-        broken = broken | (F.coalesce(F.col(name), F.lit(False)) & F.expr(rule))
+    for name, (excess, _) in HOST_RULES.items():
+        broken = broken | (F.expr(excess) > F.col(name))
     return joined.select(id_col, *MEASURES[:-1], base_failed.alias("base_failed"), (~base_failed & ~broken).alias("kept"))
 
 

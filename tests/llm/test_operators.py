@@ -180,6 +180,15 @@ def test_hosts_enforce_rules_only_where_most_documents_break_them(spark):
     assert kept == {90, *range(100, 191)}
 
 
+def test_clear_breaches_are_dropped_on_mostly_clean_hosts(spark):
+    # Made-up texts: four signs to ten words, and more signs than words.
+    clean, noisy, junk = (" ".join(f"{PROSE.split()[i % 20]}{i}{sign * (i % 5 < 2 or sign == '###')}" for i in range(60))
+                          for sign in ("", "#", "###"))
+    rows = [(i, noisy if i % 10 == 0 else clean, "mixed") for i in range(100)] + [(i, clean, "calm") for i in range(100, 199)] + [(199, junk, "calm")]
+    dropped = {r["doc_id"] for r in host_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, source string")).where("not kept").collect()}
+    assert dropped == {*range(0, 100, 10), 199}
+
+
 def test_operators_keep_odd_rows_and_empty_tables(spark, odd_docs):
     model = quality_model.QualityModel.fit([PROSE, "JUNK!!"], [1, 0])
     items = spark.createDataFrame([(1, PROSE), (None, None)], "item_id long, text string")
