@@ -115,16 +115,22 @@ def phrase_matches(index: PositionalIndex, window: int = 13) -> DataFrame:
 
 
 def proximity_matches(index: PositionalIndex, rare: int = 4, within: int = 30) -> DataFrame:
-    """``row`` and ``item_id`` where an item's ``rare`` rarest words all occur within ``within`` words, in any order.
+    """``row`` and ``item_id`` where the ``rare`` rarest words of a part of an item occur within ``within`` words, in any order.
 
-    Finds reworded passages that share no exact phrase. Items with fewer different words use them all.
+    Finds reworded passages that share no exact phrase. An item is cut into equal parts of at most two
+    thirds of ``within``, so that a part's words are found together even with some words put between them.
+    Words that the corpus lacks are passed over; parts with fewer different words need them all.
     """
-    terms = _by_rarity(index).select("item", "item_id", "term", "count").distinct()
-    ranked = terms.withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy("count", "term")))
-    chosen = ranked.where(F.col("rank") <= rare)
-    chosen = chosen.withColumn("needed", F.count(F.lit(1)).over(Window.partitionBy("item")))
-    near = Window.partitionBy("row", "item").orderBy("position").rangeBetween(0, within - 1)
-    found = index.postings.join(_stored(chosen.drop("count", "rank"), "rare-terms"), "term")
+    longest = within * 2 // 3
+    size = F.ceil(F.col("item_words") / F.ceil(F.col("item_words") / longest))
+    terms = (_by_rarity(index).withColumn("part", F.floor(F.col("place") / size))
+             .select("item", "item_id", "part", "term", "count").distinct())
+    part = Window.partitionBy("item", "part")
+    ranked = (terms.withColumn("needed", F.least(F.count(F.lit(1)).over(part), F.lit(rare))).where(F.col("count") > 0)
+              .withColumn("rank", F.row_number().over(part.orderBy("count", "term"))))
+    chosen = ranked.where(F.col("rank") <= rare).drop("count", "rank")
+    near = Window.partitionBy("row", "item", "part").orderBy("position").rangeBetween(0, within - 1)
+    found = index.postings.join(_stored(chosen, "rare-terms"), "term")
     return (found.withColumn("met", F.size(F.collect_set("term").over(near)))
             .where(F.col("met") == F.col("needed")).select("row", "item_id").distinct())
 
@@ -134,8 +140,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, words
     """How much of every document consists of benchmark passages.
 
     ``n_hit`` counts the words inside any shared run of ``window`` item words, each once;
-    ``n_items`` and ``items_sha256`` tell the items, ``n_near_items`` those whose rarest words stand
-    close together. ``contaminated`` is true from one hit word in ``words_per_hit``. ``text_key``
+    ``n_items`` and ``items_sha256`` tell the items, ``n_near_items`` those with a part whose
+    rarest words stand close together. ``contaminated`` is true from one hit word in ``words_per_hit``. ``text_key``
     is the text's hash, to join the result back where ids repeat. A null or empty text has no words
     and is clean, repeated rows are each judged alike, a repeated item counts once, an item without
     an id counts in ``n_hit`` only, and without items every document is clean.

@@ -57,6 +57,16 @@ def test_contamination_equals_brute_force(spark, data_root):
     assert any(value[4] for value in expected.values())
 
 
+def test_reworded_copies_of_long_items_are_near(spark):
+    # A made-up item of 50 words, one of them in no document, and a copy with every two words swapped.
+    item = [f"w{i}" for i in range(50)]
+    copy = [item[i ^ 1] for i in range(50)]
+    docs = spark.createDataFrame([(1, " ".join(copy)), (2, PROSE), (3, " so ".join(item[::12]))], "doc_id int, text string")
+    items = spark.createDataFrame([(1, " ".join(item[:5] + ["lacking"] + item[5:]))], "item_id int, text string")
+    found = {r["doc_id"]: (r["n_hit"], r["n_near_items"]) for r in contamination.contamination(docs, items).collect()}
+    assert found == {1: (0, 1), 2: (0, 0), 3: (0, 0)}
+
+
 def test_near_copy_groups_equal_brute_force(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
     prints = {row["doc_id"]: simhash.fingerprint(row["text"], 3) for row in docs.collect()}
