@@ -14,7 +14,9 @@ from pyspark.sql.types import StringType
 from kestrel.session import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg math canvas audio video datalist select textarea".split())
+HIDDEN = set("head title script style template noscript iframe object svg math canvas audio video datalist select textarea".split())
+# All other tags, and any text, end an open head.
+IN_HEAD = set("head title base basefont bgsound link meta noframes noscript script style template".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 BLOCKS = SPACED | set("html body div section article header footer main nav aside address form li dt dd details summary "
                       "figcaption legend tr caption center".split())
@@ -50,6 +52,8 @@ class TreeBuilder(HTMLParser):
         self.open = [Element("root")]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in IMPLIED:
             ended, containers = IMPLIED[tag]
             for depth in range(len(self.open) - 1, 0, -1):
@@ -69,6 +73,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

@@ -109,6 +109,12 @@ def test_page_layout():
     assert html_text.extract("<div>" * 5000 + "deep") == "deep"
 
 
+def test_heads_without_end_tag_hide_only_themselves():
+    assert html_text.extract("<html><head><title>T</title><p>Hello") == "Hello"
+    assert html_text.extract("<head><meta charset=utf-8> <style>p{}</style>\nHello <b>you</b>") == "Hello you"
+    assert html_text.extract("<title>T</title><p>Hello") == "Hello"
+
+
 def test_quality_model_tells_shouting_from_prose():
     drawn = random.Random(2)
     prose = [" ".join(drawn.choices(["the", "sea", "was", "calm", "and", "wide"], k=30)) for _ in range(80)]
