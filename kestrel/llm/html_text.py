@@ -14,19 +14,20 @@ from pyspark.sql.types import StringType
 from kestrel.session import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head title script style template noscript iframe object svg math canvas audio video datalist select textarea".split())
+HIDDEN = set("head title script style template noscript iframe object canvas audio video datalist "
+             "defs desc metadata annotation annotation-xml".split())
 # All other tags, and any text, end an open head.
 IN_HEAD = set("head title base basefont bgsound link meta noframes noscript script style template".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 BLOCKS = SPACED | set("html body div section article header footer main nav aside address form li dt dd details summary "
-                      "figcaption legend tr caption center".split())
+                      "figcaption legend tr caption center option text textarea".split())
 # An opening tag ends these open elements, up to the nearest of the given containers.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
-} | {tag: ({"p"}, {"td", "th", "li", "button"}) for tag in BLOCKS - {"html", "body", "li", "dt", "dd", "tr", "caption"}}
+} | {tag: ({"p"}, {"td", "th", "li", "button"}) for tag in BLOCKS - {"html", "body", "li", "dt", "dd", "tr", "caption", "option", "text", "textarea"}}
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 DEEPEST = 200
 
@@ -79,20 +80,19 @@ class TreeBuilder(HTMLParser):
 
 
 def _table(table: Element) -> str:
-    """Rows one to a line, with the cells of a column aligned."""
-    rows, waiting, captions = [], [child for child in table.children if isinstance(child, Element)], []
-    for part in waiting:
-        if not part.visible:
-            continue
-        if part.tag in ("thead", "tbody", "tfoot"):
-            waiting[len(waiting):] = [row for row in part.children if isinstance(row, Element)]
-        elif part.tag == "tr":
-            rows.append([" ".join(text_of(cell).split()) for cell in part.children if isinstance(cell, Element) and cell.visible])
-        else:
-            captions.append(text_of(part))
+    """Rows one to a line, with the cells of a column aligned; what stands outside the cells comes before them."""
+    rows, loose = [], Element("div")
+    for section in table.children:
+        in_section = isinstance(section, Element) and section.tag in ("thead", "tbody", "tfoot")
+        for part in (section.children if section.visible else []) if in_section else [section]:
+            if isinstance(part, str) or part.tag != "tr":
+                loose.children.append(part)
+            elif part.visible:
+                loose.children += [child for child in part.children if isinstance(child, str)]
+                rows.append([" ".join(text_of(cell).split()) for cell in part.children if isinstance(cell, Element) and cell.visible])
     widths = [max(len(row[at]) for row in rows if at < len(row)) for at in range(max(map(len, rows), default=0))]
     lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
-    return "\n".join([*filter(None, captions), *filter(None, lines)])
+    return "\n".join(filter(None, [text_of(loose), *lines]))
 
 
 def text_of(element: Element) -> str:

@@ -115,6 +115,14 @@ def test_heads_without_end_tag_hide_only_themselves():
     assert html_text.extract("<title>T</title><p>Hello") == "Hello"
 
 
+def test_loose_text_of_tables_and_visible_kinds_of_elements_are_shown():
+    assert html_text.extract("<table>Note<tr><td>a</table>") == "Note\na"
+    assert html_text.extract("<table><tbody>one <b>two </b><tr>three</tr><tr><td>a<td>b</table>") == "one two three\na  b"
+    assert html_text.extract("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math>") == "So x=1"
+    assert html_text.extract("<svg><title>no</title><path d='M0'/><text>A</text><text>B</text></svg>") == "A\nB"
+    assert html_text.extract("<textarea>typed</textarea><select><option>a<option>b</select>") == "typed\na\nb"
+
+
 def test_quality_model_tells_shouting_from_prose():
     drawn = random.Random(2)
     prose = [" ".join(drawn.choices(["the", "sea", "was", "calm", "and", "wide"], k=30)) for _ in range(80)]
