@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Generator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -29,7 +32,6 @@ IMPLIED = {
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 } | {tag: ({"p"}, {"td", "th", "li", "button"}) for tag in BLOCKS - {"html", "body", "li", "dt", "dd", "tr", "caption", "option", "text", "textarea"}}
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-DEEPEST = 200
 
 
 @dataclass
@@ -51,35 +53,54 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("root")]
+        # Where in ``open`` the elements of each tag are, so that deep pages need no search.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self.places[self.open.pop().tag].pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         if tag in IMPLIED:
             ended, containers = IMPLIED[tag]
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth].tag in containers:
-                    break
-                if self.open[depth].tag in ended:
-                    del self.open[depth:]
+            inside = max((self.places[name][-1] for name in containers if self.places[name]), default=0)
+            self.close_from(min((places[at] for places in map(self.places.__getitem__, ended)
+                                 if (at := bisect(places, inside)) < len(places)), default=len(self.open)))
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
+        if self.places[tag]:
+            self.close_from(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
-def _table(table: Element) -> str:
+Steps = Generator["Steps", str, str]
+
+
+def finished(steps: Steps) -> str:
+    """The result of ``steps``, which yield the steps whose results they need: nested to any depth without recursion."""
+    waiting, result = [steps], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as end:
+            waiting.pop()
+            result = end.value
+    return result
+
+
+def _table(table: Element) -> Steps:
     """Rows one to a line, with the cells of a column aligned; what stands outside the cells comes before them."""
     rows, loose = [], Element("div")
     for section in table.children:
@@ -89,13 +110,21 @@ def _table(table: Element) -> str:
                 loose.children.append(part)
             elif part.visible:
                 loose.children += [child for child in part.children if isinstance(child, str)]
-                rows.append([" ".join(text_of(cell).split()) for cell in part.children if isinstance(cell, Element) and cell.visible])
+                rows.append([])
+                for cell in part.children:
+                    if isinstance(cell, Element) and cell.visible:
+                        rows[-1].append(" ".join((yield _text(cell)).split()))
     widths = [max(len(row[at]) for row in rows if at < len(row)) for at in range(max(map(len, rows), default=0))]
     lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
-    return "\n".join(filter(None, [text_of(loose), *lines]))
+    return "\n".join(filter(None, [(yield _text(loose)), *lines]))
 
 
 def text_of(element: Element) -> str:
+    """The text of one element, laid out."""
+    return finished(_text(element))
+
+
+def _text(element: Element) -> Steps:
     """The text of one element: blocks on lines of their own, with an empty line around the spaced ones."""
     done: list[str] = []
     line: list[str] = []
@@ -116,7 +145,7 @@ def text_of(element: Element) -> str:
         done.append(text)
         gap = 1
 
-    def walk(parent: Element) -> None:
+    def walk(parent: Element) -> Steps:
         number = 0
         for child in parent.children:
             if isinstance(child, str):
@@ -131,32 +160,40 @@ def text_of(element: Element) -> str:
                 blank = 2 if child.tag in SPACED else 1
                 end_line(blank)
                 if child.tag == "table":
-                    block = _table(child)
+                    block = yield _table(child)
                 elif child.tag == "pre":
                     block = "".join(plain(child)).strip("\n")
                 elif child.tag == "li":
                     number += 1
                     mark = f"{number}. " if parent.tag == "ol" else "- "
-                    block = mark + re.sub(r"\n(?!\n)", "\n" + " " * len(mark), text_of(child))
+                    block = mark + re.sub(r"\n(?!\n)", "\n" + " " * len(mark), (yield _text(child)))
                 else:
-                    walk(child)
+                    yield walk(child)
                     end_line(blank)
                     continue
                 if block.strip():
                     put(block)
                 end_line(blank)
             else:
-                walk(child)
+                yield walk(child)
 
-    walk(element)
+    yield walk(element)
     end_line(0)
     return "".join(done)
 
 
 def plain(element: Element) -> list[str]:
     """Visible text as written, for preformatted elements."""
-    return [part for child in element.children for part in (
-        [child] if isinstance(child, str) else ["\n"] if child.tag == "br" else plain(child) if child.visible else [])]
+    parts, waiting = [], element.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        if isinstance(child, str):
+            parts.append(child)
+        elif child.tag == "br":
+            parts.append("\n")
+        elif child.visible:
+            waiting += child.children[::-1]
+    return parts
 
 
 def extract(html: str | None) -> str:

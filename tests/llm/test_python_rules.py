@@ -123,6 +123,13 @@ def test_loose_text_of_tables_and_visible_kinds_of_elements_are_shown():
     assert html_text.extract("<textarea>typed</textarea><select><option>a<option>b</select>") == "typed\na\nb"
 
 
+def test_layout_and_hidden_elements_hold_at_any_depth():
+    deep = "<font><span>" * 20_000
+    assert html_text.extract(deep + "<script>no()</script><p hidden>no</p><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>") == "- a\n- b\n\nc  d"
+    assert html_text.extract("<ul><li>" * 2000 + "a") == "- " * 2000 + "a"
+    assert html_text.extract("<table><tr><td>" * 2000 + "a") == html_text.extract("<pre>" + deep + "a") == "a"
+
+
 def test_quality_model_tells_shouting_from_prose():
     drawn = random.Random(2)
     prose = [" ".join(drawn.choices(["the", "sea", "was", "calm", "and", "wide"], k=30)) for _ in range(80)]
