@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kestrel.functions.rental import RENTAL_COLUMNS, latest_by
+from kestrel.operators.differences import table_differences
 from kestrel.session import read_table, scratch_path
 
 
@@ -140,3 +141,28 @@ RENTAL_UPSERT_MERGE_SQL = """
 SELECT DISTINCT * FROM rental
 QUALIFY rank() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1
 """
+
+
+# ---------------------------------------------------------------- stock count
+
+def count_differences(inventory: DataFrame, counted: DataFrame) -> DataFrame:
+    """Copies that are missing from the shelves, unlisted, in another store or hold another film."""
+    found = table_differences(inventory, counted, "inventory_id", ["film_id", "store_id"])
+    change = F.when(F.col("new").isNull(), "missing").when(F.col("old").isNull(), "unlisted").otherwise("changed")
+    return found.select("inventory_id", change.alias("change"), F.col("old.film_id").alias("listed_film_id"),
+                        F.col("new.film_id").alias("found_film_id"), F.col("old.store_id").alias("listed_store_id"),
+                        F.col("new.store_id").alias("found_store_id"))
+
+
+def stock_count_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Where the stores' stock count disagrees with the inventory."""
+    return count_differences(read_table(spark, root, "inventory"), read_table(spark, root, "stock_count"))
+
+
+STOCK_COUNT_DIFFERENCES_SQL = """
+SELECT COALESCE(i.inventory_id, c.inventory_id) AS inventory_id,
+       CASE WHEN c.inventory_id IS NULL THEN 'missing' WHEN i.inventory_id IS NULL THEN 'unlisted' ELSE 'changed' END AS change,
+       i.film_id AS listed_film_id, c.film_id AS found_film_id, i.store_id AS listed_store_id, c.store_id AS found_store_id
+FROM inventory i FULL JOIN stock_count c ON c.inventory_id = i.inventory_id
+WHERE i.inventory_id IS NULL OR c.inventory_id IS NULL OR i.film_id <> c.film_id OR i.store_id <> c.store_id
+"""

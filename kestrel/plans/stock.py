@@ -428,3 +428,36 @@ SELECT i.film_id, i.store_id, COUNT(*) AS copies,
 FROM inventory i LEFT JOIN o ON o.inventory_id = i.inventory_id
 GROUP BY i.film_id, i.store_id
 """
+
+
+# ---------------------------------------------------------------- reach of stores, categories and months
+
+def reach_cube(rental: DataFrame, inventory: DataFrame, film_category: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated number of renters per store, category and month, and for every way to merge these.
+
+    The rentals are read once, into one sketch per store, category and month; the sketches are then merged
+    upwards. A sketch keeps 2^``log_entries`` hashes: below that number of renters it is exact, above, its
+    relative standard error is 2^(-``log_entries`` / 2), 0.8 per cent by default.
+    """
+    items = inventory.select("inventory_id", "store_id", "film_id").join(film_category.select("film_id", "category").distinct(), "film_id", "left")
+    cells = (rental.select("inventory_id", "renter_id", month_start("rental_date").alias("month")).join(items, "inventory_id")
+             .groupBy("store_id", "category", "month").agg(F.theta_sketch_agg("renter_id", log_entries).alias("sketch")))
+    merged = cells.cube("store_id", "category", "month").agg(F.theta_union_agg("sketch", log_entries).alias("sketch"), F.grouping("category").alias("merged"))
+    # Films without a category count only where categories are merged.
+    return merged.where("merged = 1 OR category IS NOT NULL").select(
+        "store_id", "category", "month", F.theta_sketch_estimate("sketch").cast("bigint").alias("renters"))
+
+
+def renter_reach_cube(spark: SparkSession, root: str) -> DataFrame:
+    """How many different renters each store, film category and month reaches, alone and combined."""
+    return reach_cube(*(read_table(spark, root, name) for name in ("rental", "inventory", "film_category")))
+
+
+# The exact numbers, for comparison.
+RENTER_REACH_CUBE_SQL = """
+WITH f AS (SELECT r.renter_id, i.store_id, c.category, CAST(date_trunc('month', r.rental_date) AS DATE) AS month
+           FROM rental r JOIN inventory i USING (inventory_id)
+           LEFT JOIN (SELECT DISTINCT film_id, category FROM film_category) c ON c.film_id = i.film_id)
+SELECT store_id, category, month, COUNT(DISTINCT renter_id) AS renters FROM f
+GROUP BY CUBE (store_id, category, month) HAVING GROUPING(category) = 1 OR category IS NOT NULL
+"""

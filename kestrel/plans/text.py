@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from kestrel.functions.text import (ascii_clean, ascii_word_pieces, first_position, raw_tokens,
-                                    whitespace_pieces, word_pieces, word_tokens)
+from kestrel.functions.text import (ascii_clean, ascii_word_pieces, first_position, raw_tokens, unicode_lower,
+                                   whitespace_pieces, whitespace_tokens, word_pieces, word_tokens)
 from kestrel.operators.layout import hot_keys, salted_join, spread_for_cpu
 from kestrel.operators.udfs import apply_udf
 from kestrel.session import read_table, scratch_path
@@ -318,3 +318,35 @@ SELECT doc_id, word, n, COUNT(*) OVER (PARTITION BY word) AS documents,
        n * ln((SELECT COUNT(text) FROM documents) / COUNT(*) OVER (PARTITION BY word)) AS weight
 FROM t
 """
+
+
+# ---------------------------------------------------------------- frequent phrases
+
+def frequent_phrases_of(docs: DataFrame, one_in: int = 10_000, text: str = "text") -> DataFrame:
+    """Three-word phrases that make up at least one in ``one_in`` of all phrase occurrences, with estimated counts.
+
+    Each task keeps a summary of a fixed number of phrases, and summaries are merged, so memory doesn't grow with
+    the number of different phrases. A summary of n phrases overestimates by at most 3.5 / n of all
+    occurrences. With twenty for each phrase that can be frequent, that is under a fifth of the share asked for:
+    no frequent phrase is missed, and none of less than half that share is reported.
+    """
+    words = whitespace_tokens(unicode_lower(text))
+    phrases = docs.select(words.alias("words")).where(F.size("words") >= 3).select(F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("words") - 2), lambda at: F.array_join(F.slice("words", at, 3), " "))).alias("phrase"))
+    summary = phrases.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(phrase, {2 * one_in}, {20 * one_in})").alias("top"))
+    return (summary.select("total", F.inline("top")).where(F.col("count") * one_in >= F.col("total") * 0.75)
+            .select(F.col("item").alias("phrase"), F.col("count").cast("bigint").alias("occurrences")))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The three-word phrases that occur most often in all documents."""
+    return frequent_phrases_of(_documents(spark, root))
+
+
+# The exact counts of all phrases, for comparison.
+PHRASE_COUNTS_SQL = r"""
+WITH w AS (SELECT row_number() OVER () AS doc, list_filter(regexp_split_to_array(lower(text), '[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'), lambda x: x <> '') AS words
+           FROM documents),
+     p AS (SELECT unnest(list_transform(range(1, len(words) - 1), lambda i: array_to_string(words[i:i + 2], ' '))) AS phrase FROM w)
+SELECT phrase, COUNT(*) AS occurrences FROM p GROUP BY 1
+"""
