@@ -45,16 +45,14 @@ FROM lineitem GROUP BY 1, 2 ORDER BY 3 DESC
 
 def grouped_totals_from_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
     """The status report over line items exported as header CSV files, types inferred."""
-    items = read_csv(spark, csv_folder)
-    items = items.select(F.col("l_returnflag").cast("string"), F.col("l_linestatus").cast("string"),
-                         "l_quantity")
+    items = read_csv(spark, csv_folder, text_columns=["l_returnflag", "l_linestatus"])
     return status_quantity_totals(items)
 
 
 def event_counts_by_sql(spark: SparkSession, csv_folder: str, view: str = "events_csv") -> DataFrame:
     """Events loaded from header CSV, registered as a view and counted per type in SQL."""
-    read_csv(spark, csv_folder).createOrReplaceTempView(view)
-    return spark.sql(f"SELECT CAST(event_type AS STRING) AS event_type, COUNT(*) AS n FROM {view} GROUP BY event_type")
+    read_csv(spark, csv_folder, text_columns=["event_type"]).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT event_type, COUNT(*) AS n FROM {view} GROUP BY event_type")
 
 
 # ---------------------------------------------------------------- CSV dialects and conversion

@@ -124,13 +124,18 @@ def feature_importance_table(spark: SparkSession, model: PipelineModel) -> DataF
             .orderBy(F.desc("importance"), "feature"))
 
 
-def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """RMSE and R² in one pass: R² = 1 - SSE / (n · population variance of the label)."""
+def counted_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """RMSE, R² and the number of rows in one pass: R² = 1 - SSE / (n · population variance of the label)."""
     err = (F.col(label) - F.col(prediction))
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"),
                    F.var_pop(label).alias("var"))
     return stats.select(F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-                        (F.lit(1.0) - F.col("sse") / (F.col("var") * F.col("n"))).alias("r2"))
+                        (F.lit(1.0) - F.col("sse") / (F.col("var") * F.col("n"))).alias("r2"), "n")
+
+
+def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """RMSE and R² of predictions against their labels."""
+    return counted_metrics(df, label, prediction).select("rmse", "r2")
 
 
 def rf_price_model(spark: SparkSession, root: str) -> DataFrame:
@@ -142,26 +147,24 @@ def rf_price_model(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "rf-price-model")
     model.write().overwrite().save(f"{base}/model")
     feature_importance_table(spark, model).write.mode("overwrite").parquet(f"{base}/importances")
-    scored = model.transform(test)
-    metrics = regression_metrics(scored, LABEL, "prediction")
+    metrics = counted_metrics(model.transform(test), LABEL, "prediction")
     n_train = model.stages[0].transform(train).count()
     out = metrics.select(F.lit(n_train).cast("bigint").alias("n_train"),
-                         F.lit(scored.count()).cast("bigint").alias("n_test"), "rmse", "r2")
+                         F.col("n").alias("n_test"), "rmse", "r2")
     out.write.mode("overwrite").parquet(f"{base}/metrics")
     return spark.read.parquet(f"{base}/metrics")
 
 
-def feature_importances(spark: SparkSession, root: str) -> DataFrame:
-    """The price forest's features ranked by impurity importance."""
-    listing = read_table(spark, root, "listing")
-    train, _ = train_test_split(listing, (0.8, 0.2), 42, key="listing_id")
-    return feature_importance_table(spark, fit_random_forest(train))
+def saved_importances(spark: SparkSession, model_path: str) -> DataFrame:
+    """The features of a saved price forest ranked by impurity importance; nothing is fitted."""
+    return feature_importance_table(spark, PipelineModel.load(model_path))
 
 
 # ---------------------------------------------------------------- linear model
 
 # Ridge weight that selects the minimum-norm least-squares solution (see fit_linear_regression).
 VANISHING_RIDGE = 1e-12
+MAX_FEATURES = 4096
 
 
 def fit_linear_regression(train: DataFrame, label: str = LABEL) -> PipelineModel:
@@ -171,12 +174,16 @@ def fit_linear_regression(train: DataFrame, label: str = LABEL) -> PipelineModel
     squares has many solutions; the minimum-norm one is the limit of ridge regression as the
     ridge weight goes to zero. A vanishing, unstandardised ridge term (``VANISHING_RIDGE``)
     makes the normal equations positive definite, so Spark's exact Cholesky solver applies and
-    returns that solution; with full rank it changes predictions by less than 1e-6.
+    returns that solution; with full rank it changes predictions by less than 1e-6. That solver
+    takes at most ``MAX_FEATURES`` columns, indicators included; more raise an error.
     """
-    indexer = category_indexer()
+    indexer = category_indexer().fit(train)
+    numbers = double_columns(train, label)
+    if (features := sum(len(labels) - 1 for labels in indexer.labelsArray) + len(numbers)) > MAX_FEATURES:
+        raise ValueError(f"{features} features, of which the exact solver takes {MAX_FEATURES}: group rare categories first")
     encoder = OneHotEncoder(inputCols=[c + "_index" for c in CATEGORICAL],
                             outputCols=[c + "_vec" for c in CATEGORICAL], dropLast=True)
-    assembler = VectorAssembler(inputCols=[c + "_vec" for c in CATEGORICAL] + double_columns(train, label),
+    assembler = VectorAssembler(inputCols=[c + "_vec" for c in CATEGORICAL] + numbers,
                                 outputCol="features")
     ols = LinearRegression(labelCol=label, featuresCol="features", regParam=VANISHING_RIDGE,
                            elasticNetParam=0.0, standardization=False, fitIntercept=True, solver="normal")
@@ -188,6 +195,14 @@ def linear_model_split(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     return listing.where(F.col("listing_id") % 5 != 0), listing.where(F.col("listing_id") % 5 == 0)
 
 
+def save_price_forest(spark: SparkSession, root: str) -> str:
+    """Fit the price forest on the training listings and save it; returns its path."""
+    train, _ = train_test_split(read_table(spark, root, "listing"), (0.8, 0.2), 42, key="listing_id")
+    path = scratch_path(spark, "price-forest")
+    fit_random_forest(train).write().save(path)
+    return path
+
+
 def save_linear_model(spark: SparkSession, root: str) -> str:
     """Fit the linear price model on the training listings and save it; returns its path."""
     listing = read_table(spark, root, "listing")
@@ -209,10 +224,9 @@ def linear_price_model(spark: SparkSession, root: str) -> DataFrame:
     return score_table(path, test).select("listing_id", LABEL, "prediction")
 
 
-def score_saved_model(spark: SparkSession, root: str) -> DataFrame:
-    """Reload the saved linear price model and score every listing it can index."""
-    path = save_linear_model(spark, root)
-    return score_table(path, read_table(spark, root, "listing")).select("listing_id", "prediction")
+def score_listings(spark: SparkSession, root: str, model_path: str) -> DataFrame:
+    """Score every listing that the saved price model can index; nothing is fitted."""
+    return score_table(model_path, read_table(spark, root, "listing")).select("listing_id", "prediction")
 
 
 # ---------------------------------------------------------------- missing values

@@ -69,7 +69,7 @@ def test_monthly_files_follow_months_and_a_second_write_replaces_only_its_own(sp
 
 
 def test_forest_importances_name_every_input_once(spark, data_root):
-    found = pricing.feature_importances(spark, f"{data_root}/sf0.01").collect()
+    found = pricing.saved_importances(spark, pricing.save_price_forest(spark, f"{data_root}/sf0.01")).collect()
     assert len({row["feature"] for row in found}) == len(found) == 34
     assert abs(sum(row["importance"] for row in found) - 1) < 1e-9
     assert [row["importance"] for row in found] == sorted((row["importance"] for row in found), reverse=True)

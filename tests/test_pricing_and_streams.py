@@ -53,10 +53,18 @@ def test_forest_beats_the_mean(spark, data_root):
 def test_saved_linear_model_scores_like_the_fitted_one(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     tested = {r["listing_id"]: r["prediction"] for r in pricing.linear_price_model(spark, root).collect()}
-    scored = {r["listing_id"]: r["prediction"] for r in pricing.score_saved_model(spark, root).collect()}
+    scored = {r["listing_id"]: r["prediction"] for r in pricing.score_listings(spark, root, pricing.save_linear_model(spark, root)).collect()}
     assert tested and all(scored[k] == pytest.approx(v, rel=1e-6) for k, v in tested.items())
 
 
+def test_more_features_than_the_solver_takes_are_refused(spark, data_root):
+    listing = read_table(spark, os.path.join(data_root, "sf0.01"), "listing")
+    many = spark.range(pricing.MAX_FEATURES + 5).select(F.concat(F.lit("z"), "id").alias("zipcode"))
+    rows = listing.dropna().limit(1).drop("zipcode").join(F.broadcast(many)).select(listing.columns)
+    with pytest.raises(ValueError, match="features"):
+        pricing.fit_linear_regression(rows)
+
+
 D = dt.datetime
 
 

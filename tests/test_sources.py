@@ -11,8 +11,9 @@ from pyspark import StorageLevel
 
 from kestrel.operators.layout import cache_table
 from kestrel.plans.text import counts_without_stopwords, word_frequencies_of
-from kestrel.sources.files import (parse_json_lines, read_avro, read_csv_dialect, read_json_multiline, read_orc,
-                                   read_text, read_xml, write_avro, write_orc)
+from kestrel.session import scratch_path
+from kestrel.sources.files import (parse_json_lines, read_avro, read_csv, read_csv_dialect, read_json_multiline, read_orc,
+                                   read_text, read_xml, write_avro, write_csv_exact, write_orc)
 from kestrel.sources.search_index import FILM_DOCUMENT_SCHEMA, read_index_export
 
 
@@ -41,6 +42,16 @@ def test_csv_dialect_with_positional_schema_and_dates(spark):
     assert df.columns == ["id", "authorId", "bookTitle", "releaseDate", "url"]
 
 
+def test_inferred_csv_keeps_text_columns_exact(spark):
+    # Made-up codes that look like numbers, and one with a line break.
+    codes = ["01", "1", "1.0", "a\nb", " 1", "", None]
+    path = scratch_path(spark, "csv-codes")
+    write_csv_exact(spark.createDataFrame([(code, 2) for code in codes], "code string, n int"), path)
+    found = read_csv(spark, path, text_columns=["code"])
+    assert found.schema["n"].dataType.simpleString() == "int"
+    assert sorted(map(repr, (r["code"] for r in found.collect()))) == sorted(map(repr, codes))
+
+
 def test_multiline_json_array_and_corrupt_lines(spark):
     folder = tempfile.mkdtemp(prefix="kestrel-json-")
     _write(folder, "a.json", b'[\n  {"id": 1, "geo": {"xy": [1.5, 2.5]}},\n  {"id": 2}\n]\n')
