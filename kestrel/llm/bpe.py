@@ -7,10 +7,10 @@ import json
 import os
 import re
 from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,8 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(rf"[{WHITE}]?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])")
 CUT = re.compile(rf"(?<=[^{WHITE}]) (?=[^{WHITE}])")
 SLICE_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 22
+LONG_PIECE = 1 << 18
 KNOWN_CHUNKS = 250_000
 
 
@@ -48,63 +50,115 @@ class BytePairs:
         self.token_bytes = {i: bytes(signs[sign] for sign in token) for token, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.token_bytes |= {i: text.encode() for text, i in self.special.items()}
-        self.byte_ids = [vocab[sign] for sign, _ in sorted(signs.items(), key=lambda item: item[1])]
-        self.merges = []
-        self.ranks: dict[tuple[int, int], int] = {}
-        for rank, merge in enumerate(merges):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.merges.append((vocab[left], vocab[right], vocab[left + right]))
-            self.ranks[vocab[left], vocab[right]] = rank
+        self.byte_ids = np.array([vocab[sign] for sign, _ in sorted(signs.items(), key=lambda item: item[1])], np.int32)
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
+        # Per rank: the two ids that it merges, and the id they become. Pairs are looked up by one sorted number each.
+        self.merges = [(vocab[left], vocab[right], vocab[left + right]) for left, right in pairs]
+        keys = np.array([left << 32 | right for left, right, _ in self.merges], np.int64)
+        self.pair_ranks = np.argsort(keys, kind="stable")
+        self.pair_keys = np.append(keys[self.pair_ranks], -1)
+        self.byte_ranks = self._ranks(*(side.ravel() for side in np.meshgrid(self.byte_ids, self.byte_ids, indexing="ij")))
+        # Bytes that follow each other within some token: between two others, a text can always be cut.
+        self.joined = np.zeros((256, 256), bool)
+        for token in self.token_bytes.values():
+            self.joined[list(token[:-1]), list(token[1:])] = True
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.known = {text: array("I", [i]).tobytes() for text, i in self.special.items()}
         self.older: dict[str, bytes] = {}
 
-    def merge(self, pieces: list[str]) -> list[bytes]:
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or -1 where it has no merge."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pair_keys[:-1], keys)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[np.minimum(at, len(self.pair_ranks) - 1)], -1)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
         """The packed ids of each piece.
 
-        All pieces lie in one row of symbols, with a gap after each. An index holds the positions
-        of every pair that has a merge. Active ranks are taken in ascending order: a merge is
-        applied at its positions from left to right, and the pairs that arise beside it join the
-        lists of their own, always later, ranks.
+        All pieces lie in one row of symbols, with a gap after each. An index maps every pair that has a
+        merge to all its positions. Active ranks are taken in ascending order: a merge is applied at all its
+        positions together, and the pairs that arise beside it join the lists of their own, always later, ranks.
         """
-        symbols: list[int] = []
-        starts = []
-        for piece in pieces:
-            starts.append(len(symbols))
-            symbols.extend(map(self.byte_ids.__getitem__, piece.encode("utf-8", "replace")))
-            symbols.append(-1)
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        places: dict[int, list[int]] = defaultdict(list)
-        ranks = self.ranks
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            if (rank := ranks.get(pair)) is not None:
-                places[rank].append(at)
-        active = list(places)
-        heapq.heapify(active)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.cumsum(sizes + 1)
+        symbols = np.full(int(ends[-1]) if len(ends) else 0, -1, np.int32)
+        filled = np.ones(len(symbols), bool)
+        filled[ends - 1] = False
+        raw = np.frombuffer(b"".join(pieces), np.uint8)
+        symbols[filled] = self.byte_ids[raw]
+        after, before = np.arange(1, len(symbols) + 1, dtype=np.int32), np.arange(-1, len(symbols) - 1, dtype=np.int32)
+        fresh = np.zeros(len(symbols), bool)
+        places: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+        kind = np.min_scalar_type(len(self.merges))  # short numbers are sorted faster
+
+        def index(at: np.ndarray, ranks: np.ndarray) -> None:
+            known = ranks >= 0
+            ranks, at = ranks[known].astype(kind), at[known]
+            order = np.argsort(ranks, kind="stable")
+            ranks, at = ranks[order], at[order]
+            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+            bounds = [0, *cuts.tolist(), len(ranks)] if len(ranks) else []
+            for start, end, rank in zip(bounds, bounds[1:], ranks[bounds[:-1]].tolist()):
+                if rank not in places:
+                    heapq.heappush(active, rank)
+                    places[rank] = []
+                places[rank].append(at[start:end])
+        starts = np.flatnonzero(filled).astype(np.int32)
+        index(starts[:-1], np.where(starts[1:] == starts[:-1] + 1, self.byte_ranks[raw[:-1].astype(np.int32) << 8 | raw[1:]], -1))
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.merges[rank]
-            for at in sorted(places.pop(rank)):
-                taken = after[at]
-                if symbols[at] != left or symbols[taken] != right:
-                    continue  # an earlier merge has used one of the two
-                symbols[at], symbols[taken] = merged, -2
-                follower = after[at] = after[taken]
-                before[follower] = at
-                for place, pair in ((before[at], (symbols[before[at]], merged)), (at, (merged, symbols[follower]))):
-                    if (new := ranks.get(pair)) is not None:
-                        if new not in places:
-                            heapq.heappush(active, new)
-                        places[new].append(place)
-        return [self._packed(symbols, after, start) for start in starts]
-
-    @staticmethod
-    def _packed(symbols: list[int], after: list[int], at: int) -> bytes:
-        ids = array("I")
-        while symbols[at] >= 0:
-            ids.append(symbols[at])
-            at = after[at]
-        return ids.tobytes()
+            found = places.pop(rank)
+            at = np.concatenate(found) if len(found) > 1 else found[0]
+            taken = after[at]
+            valid = (symbols[at] == left) & (symbols[taken] == right)  # an earlier merge may have used one of the two
+            at, taken = at[valid], taken[valid]
+            if left == right and len(at) > 1:  # in a run of equal symbols every other pair is merged, from the left
+                order = np.argsort(at)
+                at, taken = at[order], taken[order]
+                step = np.arange(len(at))
+                run = np.maximum.accumulate(np.where(np.append(True, taken[:-1] != at[1:]), step, 0))
+                at, taken = at[(step - run) % 2 == 0], taken[(step - run) % 2 == 0]
+            if not len(at):
+                continue
+            follower = after[taken]
+            symbols[at], symbols[taken] = merged, -2
+            after[at], before[follower] = follower, at
+            fresh[at] = True
+            ahead = before[at]
+            old = (symbols[ahead] >= 0) & ~fresh[ahead]  # a neighbour merged just now has the pair as its own right one
+            fresh[at] = False
+            more = symbols[follower] >= 0
+            where = np.concatenate([ahead[old], at[more]])
+            if len(where):
+                index(where, self._ranks(symbols[where], symbols[after[where]]))
+        kept = symbols >= 0
+        counts = np.cumsum(kept)[ends - 1].tolist()
+        packed = symbols[kept].astype("<u4").tobytes()
+        return [packed[4 * start:4 * end] for start, end in zip([0, *counts], counts)]
+
+    def _parts(self, piece: str) -> list[bytes]:
+        """``piece`` in UTF-8; a very long one cut between bytes that no token holds together."""
+        data = piece.encode("utf-8", "replace")
+        if len(data) <= SLICE_CHARS:
+            return [data]
+        raw, parts, start = np.frombuffer(data, np.uint8), [], 0
+        for near in range(SLICE_CHARS, len(data), SLICE_CHARS):
+            stretch = raw[near - 1:near + SLICE_CHARS]
+            free = np.flatnonzero(~self.joined[stretch[:-1], stretch[1:]])
+            if len(free):
+                parts.append(data[start:near + int(free[0])])
+                start = near + int(free[0])
+        return [*parts, data[start:]]
+
+    def _merged(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its ids. Long pieces are merged part by part, all others together."""
+        short = [piece for piece in pieces if len(piece) <= LONG_PIECE]
+        yield from zip(short, self.merge([piece.encode("utf-8", "replace") for piece in short]))
+        for piece in pieces:
+            if len(piece) > LONG_PIECE:
+                yield piece, b"".join(self.merge([part])[0] for part in self._parts(piece))
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Packed ids of each text; the pieces of chunks met for the first time are merged together.
@@ -116,13 +170,19 @@ class BytePairs:
         if len(self.known) > KNOWN_CHUNKS:
             self.known, self.older = {text: self.known[text] for text in self.special}, self.known
         known, older = self.known, self.older
-        if new := {chunk for chunks in parts for chunk in chunks if chunk not in known}:
-            known.update((chunk, older[chunk]) for chunk in new if chunk in older)
-            split = {chunk: PIECE.findall(chunk) for chunk in new if chunk not in older}
-            pieces = list({piece for found in split.values() for piece in found})
-            ids = dict(zip(pieces, self.merge(pieces)))
-            known.update((chunk, b"".join(map(ids.__getitem__, found))) for chunk, found in split.items())
-        return [b"".join(map(known.__getitem__, chunks)) for chunks in parts]
+        ids = [list(map(known.get, chunks)) for chunks in parts]
+        new = {chunk for chunks, found in zip(parts, ids) for chunk, own in zip(chunks, found) if own is None}
+        if not new:
+            return list(map(b"".join, ids))
+        known.update((chunk, older[chunk]) for chunk in new if chunk in older)
+        fresh = [chunk for chunk in new if chunk not in older]
+        # A chunk of letters behind at most one space, the usual case, is one piece; and every piece is a chunk by itself.
+        mixed = {chunk: PIECE.findall(chunk) for chunk in fresh if not chunk[chunk[0] == " ":].isalpha()}
+        pieces = {piece for found in mixed.values() for piece in found if piece not in known}
+        pieces.update(chunk for chunk in fresh if chunk not in mixed)
+        known.update(self._merged(list(pieces)))
+        known.update((chunk, b"".join(map(known.__getitem__, found))) for chunk, found in mixed.items())
+        return [b"".join([known[chunk] if own is None else own for chunk, own in zip(chunks, found)]) for chunks, found in zip(parts, ids)]
 
     def _chunks(self, text: str) -> list[str]:
         """The chunks of ``text``, with each special token in it as a chunk of its own."""
@@ -158,7 +218,7 @@ def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
 
 
 def _encoded(pairs: BytePairs, texts: Iterable[str]) -> Iterator[bytes]:
-    """Packed ids of each text, with at most about one slice of pieces in memory at a time."""
+    """Packed ids of each text, merging the new pieces of a block of texts together."""
     waiting, chars = [], 0
     for text in texts:
         if len(text) > SLICE_CHARS:
@@ -168,7 +228,7 @@ def _encoded(pairs: BytePairs, texts: Iterable[str]) -> Iterator[bytes]:
             continue
         waiting.append(text)
         chars += len(text)
-        if chars > SLICE_CHARS:
+        if chars > BLOCK_CHARS:
             yield from pairs.encode(waiting)
             waiting, chars = [], 0
     yield from pairs.encode(waiting)

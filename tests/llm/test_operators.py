@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
+from array import array
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kestrel.llm import (bpe, chat, components, contamination, host_rules, html_text, pseudonyms, quality_model, sharding,
@@ -221,3 +224,27 @@ def test_pipeline_stages_keep_clean_documents_and_columns(spark, data_root, odd_
     once = corpus_pipeline.one_of_each(spark, odd_docs, root)
     assert sorted((r["doc_id"] or 0, r["text"]) for r in once.where("text like '% id%'").collect()) == [
         (0, "no id here"), (4, "another text under the same id")]
+
+
+def test_token_queries_equal_the_library(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    library.no_truncation()
+    texts = {row["doc_id"]: row["text"] or "" for row in docs.collect()}
+    ids = {key: library.encode(text, add_special_tokens=False).ids for key, text in texts.items()}
+    rows = bpe.token_digests(spark, root).collect()
+    assert {row["doc_id"]: tuple(row)[1:] for row in rows} == {
+        key: (len(own), hashlib.sha256(array("I", own).tobytes()).hexdigest(),
+              hashlib.sha256(library.decode(own, skip_special_tokens=False).encode()).hexdigest()) for key, own in ids.items()}
+    # Two edits of every other document: an insert, then a deletion over its end.
+    edits = spark.createDataFrame([(key, *edit) for key in texts if key % 2 == 0 for edit in ((0, 5, 5, " made up,"), (1, 12, 20, None))],
+                                  "doc_id long, step int, start int, end int, new string")
+    for counted in (token_trees.counts_after_edits(docs, edits), token_trees.apply_edits(token_trees.count_tokens(docs), edits).selectExpr(
+            "doc_id", "tokens[1]", "chars[1]", "encoded_chars")):
+        found = {row[0]: tuple(row)[1:3] for row in counted.collect()}
+        for key, text in texts.items():
+            if key % 2 == 0:
+                text = text[:5] + " made up," + text[5:]
+                text = text[:12] + text[20:]
+            assert found[key] == (len(library.encode(text, add_special_tokens=False).ids), len(text))

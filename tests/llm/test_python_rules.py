@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from kestrel.llm import bpe, chat, host_rules, html_text
 from kestrel.llm.quality_model import QualityModel
 from kestrel.llm.simhash import _block_masks, fingerprint
-from kestrel.llm.token_trees import TokenTree
+from kestrel.llm.token_trees import TokenTree, edit_trees
 
 ODD_TEXTS = ["", " ", "a", "  two  spaces \n\n\n end ", "don't we'll I'VE 's", "aaaaaaaa aaaa", "é漢字🎉🎉 ñandú\t\tx",
              "x<|endoftext|> y<|endoftext|>", "12,345.67 €!!", "word " * 300]
@@ -43,19 +43,30 @@ def test_long_texts_are_cut_without_changing_their_ids(pairs):
 def test_edited_trees_count_as_if_encoded_anew(pairs, library):
     drawn = random.Random(3)
     for text in ODD_TEXTS + ["Some words, and more.\n" * 80]:
-        tree = TokenTree.build(text, pairs)
+        tree, = TokenTree.build([text], pairs)
         for _ in range(25):
             start = drawn.randrange(len(text) + 1)
-            end, new = start + drawn.randrange(8), drawn.choice(["", " ", "\n\n", "x", " new words here", "'s", "é!"])
+            end, new = start + drawn.randrange(8), drawn.choice(["", " ", "\n\n", "x", " new words here", "'s", "é!", " long insert" * 200])
             text = text[:start] + new + text[end:]
-            tree.edit(start, end, new, pairs)
+            edit_trees([tree], [[{"start": start, "end": end, "new": new}]], pairs)
             assert tree.text == text
             assert (tree.chars[1], tree.tokens[1]) == (len(text), len(pairs.encode([text])[0]) // 4)
 
 
 def test_an_edit_encodes_only_its_surroundings(pairs):
-    tree = TokenTree.build("some words and more " * 2000, pairs)
-    assert tree.edit(20_000, 20_004, "other", pairs) < 1000
+    tree, = TokenTree.build(["some words and more " * 2000], pairs)
+    assert edit_trees([tree], [[{"start": 20_000, "end": 20_004, "new": "other"}]], pairs)[0] < 1000
+    # A long insert is cut into leaves, so that an edit inside it is a small one again.
+    insert, edit = {"start": 500, "end": 500, "new": " and so on" * 7000}, {"start": 30_000, "end": 30_001, "new": "x"}
+    assert edit_trees([tree], [[insert]], pairs)[0] >= 70_000 and edit_trees([tree], [[edit]], pairs)[0] < 1000
+
+
+def test_unbroken_text_is_merged_in_parts(pairs, library, monkeypatch):
+    monkeypatch.setattr(bpe, "SLICE_CHARS", 1000)
+    monkeypatch.setattr(bpe, "LONG_PIECE", 500)
+    text = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyzABC漢字", k=20_000))
+    assert max(map(len, pairs._parts(text))) < 2500
+    assert list(array("I", pairs.encode([text])[0])) == library.encode(text, add_special_tokens=False).ids
 
 
 def test_close_fingerprints_agree_under_a_mask():
