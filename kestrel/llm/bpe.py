@@ -28,9 +28,9 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(rf"[{WHITE}]?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])")
 CUT = re.compile(rf"(?<=[^{WHITE}]) (?=[^{WHITE}])")
 SLICE_CHARS = 1 << 20
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 21
 LONG_PIECE = 1 << 18
-KNOWN_CHUNKS = 250_000
+KNOWN_CHUNKS = 200_000
 
 
 def _byte_signs() -> dict[str, int]:
