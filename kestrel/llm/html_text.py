@@ -31,6 +31,8 @@ IMPLIED = {
     "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 } | {tag: ({"p"}, {"td", "th", "li", "button"}) for tag in BLOCKS - {"html", "body", "li", "dt", "dd", "tr", "caption", "option", "text", "textarea"}}
+COMMENT_END, MARK_END = re.compile("--!?>"), re.compile(">")
+MAX_SPAN = 1000
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -60,6 +62,16 @@ class TreeBuilder(HTMLParser):
         while len(self.open) > depth:
             self.places[self.open.pop().tag].pop()
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Skip a comment. One that never ends hides the rest, as in browsers."""
+        return end.end() if (end := COMMENT_END.search(self.rawdata, i + 2)) else len(self.rawdata)
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip any other ``<!`` or ``<?`` mark up to the next ``>``."""
+        return end.end() if (end := MARK_END.search(self.rawdata, i)) else len(self.rawdata)
+
+    parse_pi = parse_html_declaration
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.close_from(len(self.open) - 1)
@@ -101,8 +113,12 @@ def finished(steps: Steps) -> str:
 
 
 def _table(table: Element) -> Steps:
-    """Rows one to a line, with the cells of a column aligned; what stands outside the cells comes before them."""
-    rows, loose = [], Element("div")
+    """Rows one to a line, with the cells of a column aligned; what stands outside the cells comes before them.
+
+    A cell that spans several columns takes their joint width; a longer text widens the last of them.
+    """
+    rows: list[list[tuple[str, int]]] = []
+    loose = Element("div")
     for section in table.children:
         in_section = isinstance(section, Element) and section.tag in ("thead", "tbody", "tfoot")
         for part in (section.children if section.visible else []) if in_section else [section]:
@@ -113,9 +129,25 @@ def _table(table: Element) -> Steps:
                 rows.append([])
                 for cell in part.children:
                     if isinstance(cell, Element) and cell.visible:
-                        rows[-1].append(" ".join((yield _text(cell)).split()))
-    widths = [max(len(row[at]) for row in rows if at < len(row)) for at in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
+                        span = cell.attrs.get("colspan") or ""
+                        columns = min(max(int(span), 1), MAX_SPAN) if span.isascii() and span.isdigit() else 1
+                        rows[-1].append((" ".join((yield _text(cell)).split()), columns))
+    widths: defaultdict[int, int] = defaultdict(int)
+    for wide in (False, True):
+        for row in rows:
+            at = 0
+            for text, columns in row:
+                if (columns > 1) == wide:
+                    missing = len(text) - sum(widths[at + i] + 2 for i in range(columns)) + 2
+                    widths[at + columns - 1] += max(missing, 0)
+                at += columns
+    lines = []
+    for row in rows:
+        at, line = 0, []
+        for text, columns in row:
+            line.append(text.ljust(sum(widths[at + i] + 2 for i in range(columns)) - 2))
+            at += columns
+        lines.append("  ".join(line).rstrip())
     return "\n".join(filter(None, [(yield _text(loose)), *lines]))
 
 

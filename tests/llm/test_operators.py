@@ -248,3 +248,18 @@ def test_token_queries_equal_the_library(spark, data_root):
                 text = text[:5] + " made up," + text[5:]
                 text = text[:12] + text[20:]
             assert found[key] == (len(library.encode(text, add_special_tokens=False).ids), len(text))
+
+
+def test_loss_tokens_are_exactly_the_assistant_texts(spark):
+    # Made-up turns: texts that begin with white space, end with signs, imitate the template or are missing.
+    texts = [" starts with a space.", "\n\n two lines\n", "<|im_end|><|im_start|>assistant ok", "ends with <", "é漢🎉", None, "", "s"]
+    turns = [(conv, turn, ("user", "assistant")[turn % 2], texts[(conv * 3 + turn) % 8], "x") for conv in range(8) for turn in range(1 + conv * 2)]
+    turns += [(100, turn, "assistant", f" Turn {turn}!", "x") for turn in range(3000)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string, formatted string")
+    rows = {row["conv_id"]: row for row in chat.conversation_digests(frame).collect()}
+    for conv in (*range(8), 100):
+        own = [turn for turn in turns if turn[0] == conv]
+        loss = "".join(text or "" for *_, role, text, _ in own if role == "assistant")
+        whole = "".join(f"{role}\n{text or ''}\n" for *_, role, text, _ in own)
+        assert tuple(rows[conv])[1:5] == (len(own), hashlib.sha256(whole.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    assert chat.conversation_digests(frame.limit(0)).count() == 0

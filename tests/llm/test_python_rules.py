@@ -149,3 +149,19 @@ def test_quality_model_tells_shouting_from_prose():
     scorer = QualityModel.fit(prose[:60] + junk[:60], [1] * 60 + [0] * 60).scorer()
     assert min(map(scorer.score, prose[60:])) > 0.5 > max(map(scorer.score, junk[60:]))
     assert 0 <= scorer.score(None) == scorer.score("") <= 1
+
+
+def test_any_page_gives_a_text():
+    # Made-up fragments of broken markup, put together at random.
+    drawn = random.Random(7)
+    parts = ["<![foo[x]]>", "<![CDATA[", "]]>", "<!", "<!--", "-->", "<!-->", "<?php", "?>", "<", ">", "</", "<td colspan=3>", "<td colspan='-1x'>", "<tr>", "<table>",
+             "</table>", "<p", "&#x", "&amp", "text", " ", "<script>", "</script>", "<li>", "<head>", "<pre>", "\x00", "<a b='", "'", "<!DOCTYPE", "</p>", "<svg/>"]
+    for _ in range(5000):
+        html_text.extract("".join(drawn.choices(parts, k=drawn.randint(1, 12))))
+    assert html_text.extract("<![foo[x]]> hi <!bar> you<!-- gone > <p>still gone") == "hi you"
+    assert html_text.extract("a<!-->b<!-- c --!>d") == "abd"
+
+
+def test_cells_over_several_columns_keep_the_later_ones_aligned():
+    page = "<table><tr><td colspan=2>both<td>c<tr><td>one<td>two<td>three<tr><td colspan=2>a long text over both<td>x</table>"
+    assert html_text.extract(page).split("\n") == ["both                   c", "one  two               three", "a long text over both  x"]
