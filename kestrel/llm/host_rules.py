@@ -63,18 +63,20 @@ def host_limits(rows: DataFrame, strict_rate: float = 0.2) -> DataFrame:
     That is 1 where at least ``strict_rate`` of the host's documents break the rule, and more the
     rarer failures are, up to the rule's own bound: a clear breach counts on every host.
     A host's failure rate is shrunk towards the mean of all hosts: the prior is a beta distribution
-    with the mean and the spread that the hosts' own rates have, so that a host with few documents
-    needs more than a few failures. Counts are summed on the map side, whatever a host's size.
+    with the mean of the hosts' rates and their spread, less the part of it that chance alone gives to
+    hosts of their sizes, so that a host with few documents needs more than a few failures. Counts are summed on the map side, whatever a host's size.
     """
     failures = [F.sum((F.expr(excess) > 1).cast("long")).alias(name) for name, (excess, _) in HOST_RULES.items()]
     hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("held"), *failures)
     spread = hosts.agg(*(part for name in HOST_RULES for part in (
         (F.sum(name) / F.sum("held")).alias(f"{name}_mean"),
-        F.coalesce(F.var_samp(F.col(name) / F.col("held")), F.lit(0.0)).alias(f"{name}_spread")))).first()
+        F.coalesce(F.var_samp(F.col(name) / F.col("held")), F.lit(0.0)).alias(f"{name}_spread"))),
+        F.avg(1 / F.col("held")).alias("chance")).first()
     limits = []
     for name, (_, loosest) in HOST_RULES.items():
-        mean, variance = spread[f"{name}_mean"] or 0.0, spread[f"{name}_spread"]
-        strength = max(mean * (1 - mean) / variance - 1, 1.0) if variance else 1000.0
+        mean = spread[f"{name}_mean"] or 0.0
+        variance = spread[f"{name}_spread"] - mean * (1 - mean) * (spread["chance"] or 0.0)
+        strength = min(max(mean * (1 - mean) / variance - 1, 1.0), 1000.0) if variance > 0 else 1000.0
         rate = (F.col(name) + F.lit(mean * strength)) / (F.col("held") + F.lit(strength))
         limits.append(F.greatest(F.lit(1.0), strict_rate / F.greatest(rate, F.lit(strict_rate / loosest))).alias(name))
     return hosts.select("host", *limits)

@@ -7,7 +7,9 @@ different values stay different. All work is done by Spark's own expressions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,8 +162,8 @@ def _date(key: str, value: Column) -> Column:
 
 
 def _phone(key: str, value: Column) -> Column:
-    """Another number behind the same country code."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
+    """Another number behind the same country code, which North American numbers may have without a separator."""
+    code = F.regexp_extract(value, r"^\+(?:1(?=\d{10}$)|\d{1,3}(?=\D))", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.when(F.length(_digits(value)).between(7, 15), F.concat(code, _in_shape(rest, permuted_digits(key, _digits(rest)))))
 
@@ -248,7 +250,17 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
             .withColumn(count_col, F.when(F.col(own).isNull(), 0).otherwise(count)).drop(own))
 
 
+@cache
+def _passing_key() -> str:
+    return secrets.token_hex(32)
+
+
+def session_key(spark: SparkSession) -> str:
+    """The session's ``kestrel.pseudonym.key``. Unset, it is a random key that lasts as long as the program, so that
+    pseudonyms agree within a run and nobody can undo them, but other runs give other ones."""
+    return spark.conf.get("kestrel.pseudonym.key", None) or _passing_key()
+
+
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with personal data replaced; the key is the session's ``kestrel.pseudonym.key``."""
-    key = spark.conf.get("kestrel.pseudonym.key", "kestrel")
-    return pseudonymise(read_table(spark, root, "documents"), key)
+    """All documents with personal data replaced under the session's key."""
+    return pseudonymise(read_table(spark, root, "documents"), session_key(spark))

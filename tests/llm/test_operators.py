@@ -263,3 +263,24 @@ def test_loss_tokens_are_exactly_the_assistant_texts(spark):
         whole = "".join(f"{role}\n{text or ''}\n" for *_, role, text, _ in own)
         assert tuple(rows[conv])[1:5] == (len(own), hashlib.sha256(whole.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
     assert chat.conversation_digests(frame.limit(0)).count() == 0
+
+
+def test_one_failure_is_no_habit_of_a_host_with_one_document(spark):
+    # Made-up measures: 200 hosts of one document, one of which breaks a rule; and a large host that mostly breaks it.
+    fine, broken = {name: 100 for name in host_rules.MEASURES}, {name: 100 for name in host_rules.MEASURES}
+    for row, symbols in ((fine, 0), (broken, 100)):
+        row |= {"n_words": 100, "word_chars": 500, "n_symbols": symbols, "n_dup_lines": 0, "n_repeat_words": 0}
+    def limit(rows: list[dict], host: str) -> float:
+        found = {r["host"]: r for r in host_rules.host_limits(spark.createDataFrame(rows)).collect()}[host].asDict()
+        return min(value for name, value in found.items() if name != "host")
+    single = [{"host": f"h{i}", **(broken if i == 0 else fine)} for i in range(200)]
+    assert limit(single, "h0") == limit(single, "h1") > 1
+    assert limit(single[1:] + [{"host": "bad", **broken}] * 300, "bad") == 1
+
+
+def test_phone_numbers_stay_linked_across_spellings(spark):
+    # Made-up numbers: one in four spellings.
+    texts = ["+1 212 555 0100", "212-555-0100", "+12125550100", "(212) 555-0100"]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string"), "key").collect()
+    digits = {re.sub(r"[^0-9]", "", row["text"].removeprefix("+1")) for row in rows}
+    assert len(digits) == 1 and digits != {"2125550100"}
