@@ -45,9 +45,8 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pseudonymous(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and its length brought up to date."""
-    key = spark.conf.get("kestrel.pseudonym.key", "kestrel")
     count = unused(docs, "n_pseudonyms")
-    changed = pseudonyms.pseudonymise(docs, key, count_col=count)
+    changed = pseudonyms.pseudonymise(docs, pseudonyms.session_key(spark), count_col=count)
     n_chars = F.when(F.col(count) > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return changed.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
