@@ -90,7 +90,8 @@ def phrase_matches(index: PositionalIndex, window: int = 13) -> DataFrame:
     A run is a stretch of ``window`` or more consecutive words of an item; an item with fewer
     words must occur whole. The two rarest words of each item window are looked up first, and their
     positions are shifted to where the item would begin: only where two shifted lists meet can a
-    window match. All words of the item are then compared there.
+    window match. Each word of the item is then looked up at its own position there, so that the work
+    grows with the number of places, also in a text that holds a passage thousands of times.
     """
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
     by_count = F.struct("count", "place", "term")
@@ -102,10 +103,11 @@ def phrase_matches(index: PositionalIndex, window: int = 13) -> DataFrame:
     begin = (F.col("position") - F.col("place")).alias("begin")
     places = _stored(index.postings.join(_stored(probes, "probes"), "term")
                      .groupBy("row", "item", begin).agg(F.count(F.lit(1)).alias("met"), F.first("item_words").alias("item_words"))
-                     .where(F.col("met") >= F.least(F.col("item_words"), F.lit(min(window, 2)))).select("row", "item", "begin"),
-                     "meeting-places")
-    shared = (index.postings.join(places, "row").withColumn("place", F.col("position") - F.col("begin"))
-              .join(index.items, ["item", "place", "term"]))
+                     .where(F.col("met") >= F.least(F.col("item_words"), F.lit(min(window, 2))))
+                     .select("row", "item", "begin", "item_words"), "meeting-places")
+    sought = (places.select("row", "item", "begin", F.explode(F.sequence(F.lit(0), F.col("item_words").cast("int") - 1)).alias("place"))
+              .join(index.items, ["item", "place"]).withColumn("position", F.col("begin") + F.col("place")))
+    shared = index.postings.select("row", "position", "term").join(sought, ["row", "position", "term"])
     along = Window.partitionBy("row", "item", "begin").orderBy("place")
     runs = (shared.withColumn("run", F.col("place") - F.row_number().over(along))
             .groupBy("row", "item", "item_id", "begin", "run")

@@ -25,10 +25,12 @@ CYCLE_DAYS, CYCLE_SIDES = 146_097, (189, 773)
 NO_MAIL = r"(?![\p{L}\p{N}._%+-]{0,64}+@)"
 APART = (r"(?:[.-]| (?!(?:\d{1,3}\.){3}\d|\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}|\d{3}-\d\d-\d{4}|(?:\d{4}[ -]?){3}\d|"
          r"\(\d{3}\) ?\d{3}-))?")
+# A labelled secret has a digit, an inner sign or an inner capital; a plain word behind a label is none.
+LABEL = r"(?i:token|secret|password|api_?key)[\"']?"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{16})(?=[A-Za-z_/+-]*\d)(?:(?:AKIA|ASIA)[A-Z0-9]{16}\b|"
-              r"(?<=(?i:token|secret|password|api_key|apikey) {0,3}[=:] {0,3}[\"']?)[A-Za-z0-9_/+-]{16,}+)",
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{16})(?=[A-Za-z]*+(?:\d|[_/+-]++[A-Za-z0-9])|[A-Z]*+[a-z]++[A-Z])"
+              rf"(?:(?:AKIA|ASIA)[A-Z0-9]{{16}}\b|(?<={LABEL} {{0,3}}[=:] {{0,3}}[\"']?)[A-Za-z0-9_/+-]{{16,}}+)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-]|\.\d)",
@@ -41,11 +43,16 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 # The text before the first value, the value, and the value again if it is a secret.
 FIRST = "(?s)^(.*?)(" + "|".join(f"({form})" if kind == "secret" else form for kind, form in PATTERNS.items()) + ")"
-# Neighbouring words with a digit or an at sign, with the label before them: no value reaches beyond them.
-RUN = (r"(?<!\S)(?:[^\s0-9@]*?(?i:token|secret|password|api_?key) {0,3}[=:] {0,3}(?=\S))?[^\s0-9@]*+[0-9@]\S*+"
-       r"(?: {1,3}(?:[^\s0-9@]*+[0-9@]\S*+|(?:[A-Z]{1,4}|[=:])(?!\S)))*+")
-# Every pattern needs a digit or an at sign; most texts have neither and are passed over quickly.
-NEEDED = "[0-9@]"
+# Neighbouring words with a digit or an at sign, or with a label before them. No value reaches beyond them, nor over
+# a comma, semicolon or bar.
+LABELLED = rf"[^\s,;|]*?{LABEL} {{0,3}}[=:] {{0,3}}(?=[^\s,;|])"
+WORD = r"[^\s0-9@,;|]*+[0-9@][^\s,;|]*+"
+RUN = rf"(?<![^\s,;|])(?:{LABELLED}[^\s,;|]++|{WORD})(?: {{1,3}}(?:{WORD}|(?:[A-Z]{{1,4}}|[=:])(?![^\s,;|])))*+"
+# Long runs are worked through in blocks of words. A value with spaces in it is shorter than ``REACH``, so one that
+# ends this far before the end of a block doesn't depend on the next.
+BLOCK, REACH = r"(?:[^ ]++ *+){1,64}+", 120
+# Every value needs a digit, an at sign or a label; texts with none of them are passed over quickly.
+NEEDED = rf"[0-9@]|{LABEL} {{0,3}}[=:]"
 DATES = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}\.": "dd.MM.yyyy", r"^\d{2}/": "MM/dd/yyyy"}
 DAY_FIRST = "dd/MM/yyyy"
 
@@ -208,34 +215,53 @@ def _longest_part(key: str, value: Column, secret: Column) -> Column:
 def _replaced(key: str, run: Column) -> Column:
     """``text`` of a run of words with all personal data replaced, and ``n``, how many values were.
 
-    Where no part of a match is valid, the search goes on behind its first group of digits.
+    Where no part of a match is valid, the search goes on behind its first group of digits. What the end
+    of a block leaves undecided is looked at again together with the next block.
     """
-    def state(rest: Column, done: Column, n: Column) -> Column:
-        return F.struct(rest.alias("rest"), done.alias("text"), n.alias("n"))
-
-    def step(now: Column, _: Column) -> Column:
-        def moved(first: Column) -> Column:
-            def after(part: Column) -> Column:
-                valid = part["new"].isNotNull()
-                old = F.when(valid, part["old"]).otherwise(F.regexp_extract(first["value"], r"^[^0-9]*[0-9]+[ ./-]?", 0))
-                rest = F.substring(now["rest"], F.length(first["gap"]) + F.length(old) + 1, F.length(now["rest"]))
-                return state(rest, F.concat(now["text"], first["gap"], F.coalesce(part["new"], old)), now["n"] + valid.cast("int"))
-            return F.when(first["value"] == "", state(F.lit(""), F.concat(now["text"], now["rest"]), now["n"])).otherwise(
-                _with(_longest_part(key, first["value"], first["secret"] != ""), after))
-        first = F.struct(*(F.regexp_extract(now["rest"], FIRST, at).alias(name) for at, name in enumerate(("gap", "value", "secret"), 1)))
-        return F.when(now["rest"] == "", now).otherwise(_with(first, moved))
-    steps = F.regexp_extract_all(run, F.lit("[0-9]+|@"), F.lit(0))
-    return F.when(run.rlike(ANY), F.aggregate(
-        steps, state(run, F.lit(""), F.lit(0)), step,
-        lambda end: F.struct(F.concat(end["text"], end["rest"]).alias("text"), end["n"].alias("n")))
-    ).otherwise(F.struct(run.alias("text"), F.lit(0).alias("n")))
+    def state(rest: Column, done: Column, n: Column, more: Column) -> Column:
+        return F.struct(rest.alias("rest"), done.alias("text"), n.alias("n"), more.alias("more"))
+
+    def step(last: Column) -> Callable[[Column, Column], Column]:
+        def taken(now: Column, _: Column) -> Column:
+            def moved(first: Column) -> Column:
+                def after(part: Column) -> Column:
+                    valid = part["new"].isNotNull()
+                    old = F.when(valid, part["old"]).otherwise(F.regexp_extract(first["value"], r"^[^0-9]*[0-9]+[ ./-]?", 0))
+                    rest = F.substring(now["rest"], F.length(first["gap"]) + F.length(old) + 1, F.length(now["rest"]))
+                    return state(rest, F.concat(now["text"], first["gap"], F.coalesce(part["new"], old)),
+                                 now["n"] + valid.cast("int"), F.lit(True))
+                behind = F.length(now["rest"]) - F.length(first["gap"]) - F.length(first["value"])
+                settled = F.regexp_extract(now["rest"], rf"(?s)^.* (?=.{{{REACH}}})", 0)
+                tail = F.substring(now["rest"], F.length(settled) + 1, F.length(now["rest"]))
+                return (F.when((first["value"] == "") & last, state(F.lit(""), F.concat(now["text"], now["rest"]), now["n"], F.lit(False)))
+                        .when(first["value"] == "", state(tail, F.concat(now["text"], settled), now["n"], F.lit(False)))
+                        .when(~last & (behind < REACH), state(now["rest"], now["text"], now["n"], F.lit(False)))
+                        .otherwise(_with(_longest_part(key, first["value"], first["secret"] != ""), after)))
+            first = F.struct(*(F.regexp_extract(now["rest"], FIRST, at).alias(name) for at, name in enumerate(("gap", "value", "secret"), 1)))
+            return F.when(~now["more"] | (now["rest"] == ""), now).otherwise(_with(first, moved))
+        return taken
+
+    def block(now: Column, piece: Column) -> Column:
+        def worked(rest: Column) -> Column:
+            steps = F.regexp_extract_all(rest, F.lit("[0-9]+|[@=:]"), F.lit(0))
+            return F.aggregate(steps, state(rest, F.lit(""), F.lit(0), F.lit(True)), step(piece["last"]))
+        return _with(_with(F.concat(now["rest"], piece["words"]), worked), lambda end: F.struct(
+            end["rest"].alias("rest"), F.concat(now["texts"], F.array(end["text"])).alias("texts"), (now["n"] + end["n"]).alias("n")))
+
+    def all_blocks(pieces: Column) -> Column:
+        marked = F.transform(pieces, lambda words, at: F.struct(words.alias("words"), (at == F.size(pieces) - 1).alias("last")))
+        start = F.struct(F.lit("").alias("rest"), F.array().cast("array<string>").alias("texts"), F.lit(0).alias("n"))
+        return F.aggregate(marked, start, block, lambda end: F.struct(
+            F.concat(F.array_join(end["texts"], ""), end["rest"]).alias("text"), end["n"].alias("n")))
+    return (F.when(run.rlike(ANY), _with(F.regexp_extract_all(run, F.lit(BLOCK), F.lit(0)), all_blocks))
+            .otherwise(F.struct(run.alias("text"), F.lit(0).alias("n"))))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_pseudonyms") -> DataFrame:
     """``docs`` with personal data in whole texts replaced, and ``count_col``, how many values were.
 
     Covers e-mail and IPv4 addresses, phone, card, bank account and social security numbers, dates
-    and labelled secrets. Numbers that fail their check digits and impossible dates stay as they are,
+    and labelled secrets of 16 signs or more. Numbers that fail their check digits and impossible dates stay as they are,
     but values that stand directly before or behind other numbers are found.
     A null text stays null, with count 0; other columns and repeated rows are kept.
     """

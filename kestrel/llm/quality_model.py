@@ -12,22 +12,33 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from kestrel.session import read_table
 
 BUCKETS = 1 << 17
 GRAMS = (2, 3)
-KNOWN_WORDS = 300_000
+SLICE = 1 << 16
+# Words whose evidence is remembered: how many, and how long they may be.
+KNOWN_WORDS, KNOWN_LENGTH = 300_000, 64
 # Stands for a word that repeats the word before it.
 AGAIN = ""
 
 
-def features(word: str) -> np.ndarray:
-    """Buckets of a word, of its character n-grams with word ends marked, or of the repeat mark."""
+def features(word: str) -> tuple[int, Iterator[np.ndarray]]:
+    """How many features a word has, and their buckets, a bounded number at a time.
+
+    Features are the word, or the repeat mark, and its character n-grams with word ends marked.
+    """
     data = f"<{word}>".encode("utf-8", "replace")
-    grams = [data[i:i + n] for n in GRAMS for i in range(len(data) - n + 1)]
-    return np.fromiter((crc32(gram) % BUCKETS for gram in [data, *grams]), np.int64, len(grams) + 1)
+
+    def slices() -> Iterator[np.ndarray]:
+        for begin in range(0, len(data), SLICE):
+            grams = [data[i:i + n] for n in GRAMS for i in range(begin, min(begin + SLICE, len(data) - n + 1))]
+            if begin == 0:
+                grams.append(data)
+            yield np.fromiter((crc32(gram) % BUCKETS for gram in grams), np.int64, len(grams))
+    return 1 + sum(max(len(data) - n + 1, 0) for n in GRAMS), slices()
 
 
 def _tokens(text: str | None) -> tuple[Counter, int]:
@@ -39,6 +50,18 @@ def _tokens(text: str | None) -> tuple[Counter, int]:
     return counts, len(words) + again
 
 
+def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a whole text and the share of each in the text's average vector."""
+    counts, total = _tokens(text)
+    share = np.zeros(BUCKETS)
+    for word, count in counts.items():
+        size, slices = features(word)
+        for places in slices:
+            np.add.at(share, places, count / total / size)
+    places = np.flatnonzero(share)
+    return places, share[places]
+
+
 @dataclass
 class QualityModel:
     """Vectors per bucket and a softmax layer over their average in a text."""
@@ -48,28 +71,16 @@ class QualityModel:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int], dims: int = 12, epochs: int = 3, rate: float = 0.5,
+    def fit(cls, bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], dims: int = 12, epochs: int = 3, rate: float = 0.5,
             seed: int = 7) -> QualityModel:
-        """Stochastic gradient descent over whole texts, one text a step, with a falling rate."""
+        """Stochastic gradient descent over the bags of whole texts, one text a step, with a falling rate."""
         rng = np.random.default_rng(seed)
         model = cls(rng.uniform(-1 / dims, 1 / dims, (BUCKETS, dims)).astype(np.float32), np.zeros((dims, 2)), np.zeros(2))
-        bags, known = [], {}
-        for text in texts:
-            counts, total = _tokens(text)
-            parts = []
-            for word, count in counts.items():
-                if word not in known:
-                    known[word] = features(word)
-                parts.append((known[word], np.full(len(known[word]), count / total / len(known[word]))))
-            at = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int64)
-            share = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0)
-            places, back = np.unique(at, return_inverse=True)
-            bags.append((places, np.bincount(back, share, len(places))))
-        steps = epochs * len(texts)
+        steps = epochs * len(bags)
         for step in range(steps):
-            if step % len(texts) == 0:
-                order = rng.permutation(len(texts))
-            chosen = order[step % len(texts)]
+            if step % len(bags) == 0:
+                order = rng.permutation(len(bags))
+            chosen = order[step % len(bags)]
             places, share = bags[chosen]
             mean = share @ model.vectors[places]
             odds = np.exp(model.bias + mean @ model.weights)
@@ -94,20 +105,34 @@ class Scorer:
         self.evidence, self.bias = evidence, bias
         self.known: dict[str, float] = {}
 
+    def lean(self, word: str) -> float:
+        """The average evidence of a word's features."""
+        if (found := self.known.get(word)) is None:
+            size, slices = features(word)
+            found = sum(float(self.evidence[places].sum()) for places in slices) / size
+            if len(word) <= KNOWN_LENGTH:
+                self.known[word] = found
+        return found
+
     def score(self, text: str | None) -> float:
         """Probability of label 1. A text without words has only the bias to go by."""
         counts, total = _tokens(text)
-        known = self.known
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        for word in counts:
-            if word not in known:
-                found = features(word)
-                known[word] = float(self.evidence[found].sum()) / len(found)
-        mean = sum(known[word] * count for word, count in counts.items()) / max(total, 1)
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        mean = sum(self.lean(word) * count for word, count in counts.items()) / max(total, 1)
         return float(1 / (1 + np.exp(-np.clip(self.bias + mean, -50, 50))))
 
 
+def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of an id, a text and a label, with the text's bag instead of the text."""
+    for batch in batches:
+        ids, texts, labels = batch.columns
+        for at, text in enumerate(texts):
+            places, share = bag(text.as_py())
+            yield pa.RecordBatch.from_arrays(
+                [ids.slice(at, 1), pa.array([places]), pa.array([share]), labels.slice(at, 1)], ["id", "places", "share", "label"])
+
+
 def held_out(id_col: str) -> Column:
     """Whether a row is kept from learning: one in five, by the checksum of its id."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
@@ -117,13 +142,19 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 2000, id_col: str
           label_col: str = "quality") -> QualityModel:
     """Fit on at most ``max_rows`` labelled rows, chosen by a hash of the id, with their whole texts.
 
+    Only the features of these texts are gathered, at most one number for every bucket a text.
+
     One row in five, by the checksum of its id, is held out and never learned from. Rows without a
     label, repeated ids and texts without a label do not matter; without any row the model is neutral.
     """
     learned = labels.where(F.col(label_col).isNotNull() & ~held_out(id_col)).groupBy(id_col).agg(F.max(label_col).alias("label"))
     chosen = learned.orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
-    rows = docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col).orderBy(id_col, "text").limit(max_rows).collect()
-    return QualityModel.fit([row["text"] or "" for row in rows], [int(row["label"]) for row in rows])
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col).select(F.col(id_col).alias("id"), "text", "label")
+    schema = StructType([texts.schema["id"], StructField("places", ArrayType(LongType())),
+                         StructField("share", ArrayType(DoubleType())), texts.schema["label"]])
+    rows = texts.mapInArrow(_bags, schema).orderBy("id", "places", "share").limit(max_rows).collect()
+    bags = [(np.array(row["places"], np.int64), np.array(row["share"], np.float64)) for row in rows]
+    return QualityModel.fit(bags, [int(row["label"]) for row in rows])
 
 
 def scored(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

@@ -203,7 +203,7 @@ def test_clear_breaches_are_dropped_on_mostly_clean_hosts(spark):
 
 
 def test_operators_keep_odd_rows_and_empty_tables(spark, odd_docs):
-    model = quality_model.QualityModel.fit([PROSE, "JUNK!!"], [1, 0])
+    model = quality_model.QualityModel.fit([quality_model.bag(PROSE), quality_model.bag("JUNK!!")], [1, 0])
     items = spark.createDataFrame([(1, PROSE), (None, None)], "item_id long, text string")
     edits = spark.createDataFrame([(3, 0, -5, 2, "x"), (5, 0, 100, 200, None), (77, 0, 1, 2, "y")], "doc_id long, step int, start int, end int, new string")
     jobs = [lambda d: bpe.decode(bpe.encode(d)), simhash.near_copies, lambda d: contamination.contamination(d, items),
@@ -284,3 +284,52 @@ def test_phone_numbers_stay_linked_across_spellings(spark):
     rows = pseudonyms.pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string"), "key").collect()
     digits = {re.sub(r"[^0-9]", "", row["text"].removeprefix("+1")) for row in rows}
     assert len(digits) == 1 and digits != {"2125550100"}
+
+
+def test_long_lines_of_values_are_replaced_one_by_one(spark):
+    # Made-up dates, phone numbers and words: a line of thousands of values gives the same pseudonyms as each value alone.
+    values = [f"{1990 + i % 30}-{i % 12 + 1:02}-{i % 28 + 1:02}" if i % 3 else f"(212) 555-{i % 1000:04}" for i in range(6000)]
+    single = sorted(set(values))
+    alone = dict(zip(single, (text for text, _ in replaced(spark, single))))
+    (text, n), = replaced(spark, [" ".join(values)])
+    assert n == 6000 and text == " ".join(alone[value] for value in values)
+
+
+def test_secrets_without_digits_are_replaced_but_plain_words_stay(spark):
+    # Made-up secrets.
+    found = replaced(spark, ["password: correct-horse-battery-staple", '{"api_key": "CorrectHorseBatteryStaple"}', "token: internationalization"])
+    assert [n for _, n in found] == [1, 1, 0]
+    assert not any(re.search("(?i)horse", text) for text, _ in found) and found[2][0] == "token: internationalization"
+
+
+def test_thousands_of_copies_of_one_passage_are_all_hit(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, " ".join([passage] * 8000)), (2, PROSE)], "doc_id int, text string")
+    found = contamination.contamination(docs, spark.createDataFrame([(1, passage)], "item_id int, text string")).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["n_items"]) for r in found} == {1: (320_000, 320_000, 1), 2: (len(PROSE.split()), 0, 0)}
+
+
+def test_a_changed_weight_moves_rows_only_into_or_out_of_its_subtree(spark):
+    def tree(weight: float) -> sharding.Node:
+        racks = [sharding.Node(f"rack-{r}", children=tuple(
+            sharding.Node(f"shard-{s}", s, weight if s == 0 else 1.0 + s % 3) for s in range(r * 2, r * 2 + 2))) for r in range(4)]
+        return sharding.Node("root", children=(sharding.Node("a", children=tuple(racks[:2])), sharding.Node("b", children=tuple(racks[2:]))))
+    rows = spark.range(40_000).select(sharding.shard_of(tree(1.0), F.col("id")).alias("old"), sharding.shard_of(tree(4.0), F.col("id")).alias("new"))
+    moves = {(r["old"], r["new"]): r["count"] for r in rows.groupBy("old", "new").count().collect()}
+    # The heavier shard is in rack 0 of region a: rows come in at every level, and none moves between the others' subtrees.
+    places = {s: (s // 4, s // 2) for s in range(8)}
+    assert all(old == new or places[new][0] == 0 for old, new in moves)
+    assert all(old == new or new in (0, 1) or places[old][0] != 0 for old, new in moves)
+    weights = {s: 4.0 if s == 0 else 1.0 + s % 3 for s in range(8)}
+    for shard, weight in weights.items():
+        held = sum(n for (_, new), n in moves.items() if new == shard)
+        assert abs(held / 40_000 - weight / sum(weights.values())) < 0.01
+
+
+def test_quality_scores_tell_held_out_labels_apart(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
+    rows = [r for r in quality_model.quality_scores(spark, root).where("held_out").collect() if labels.get(r["doc_id"]) is not None]
+    good, bad = ([r["score"] for r in rows if labels[r["doc_id"]] == label] for label in (1, 0))
+    wins = sum((g > b) + (g == b) / 2 for g in good for b in bad)
+    assert len(good) > 5 and len(bad) > 2 and wins / (len(good) * len(bad)) > 0.9

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import re
 from array import array
 
@@ -11,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from kestrel.llm import bpe, chat, host_rules, html_text
-from kestrel.llm.quality_model import QualityModel
+from kestrel.llm.quality_model import QualityModel, bag
 from kestrel.llm.simhash import _block_masks, fingerprint
 from kestrel.llm.token_trees import TokenTree, edit_trees
 
@@ -146,7 +147,7 @@ def test_quality_model_tells_shouting_from_prose():
     prose = [" ".join(drawn.choices(["the", "sea", "was", "calm", "and", "wide"], k=30)) for _ in range(80)]
     # Made-up junk texts.
     junk = [" ".join(word.upper() + "!!" for word in text.split()) for text in prose]
-    scorer = QualityModel.fit(prose[:60] + junk[:60], [1] * 60 + [0] * 60).scorer()
+    scorer = QualityModel.fit([bag(text) for text in prose[:60] + junk[:60]], [1] * 60 + [0] * 60).scorer()
     assert min(map(scorer.score, prose[60:])) > 0.5 > max(map(scorer.score, junk[60:]))
     assert 0 <= scorer.score(None) == scorer.score("") <= 1
 
@@ -165,3 +166,15 @@ def test_any_page_gives_a_text():
 def test_cells_over_several_columns_keep_the_later_ones_aligned():
     page = "<table><tr><td colspan=2>both<td>c<tr><td>one<td>two<td>three<tr><td colspan=2>a long text over both<td>x</table>"
     assert html_text.extract(page).split("\n") == ["both                   c", "one  two               three", "a long text over both  x"]
+
+
+def test_unbroken_text_is_scored_in_little_memory():
+    scorer = QualityModel.fit([bag("calm sea"), bag("JUNK!!")], [1, 0]).scorer()
+    text = "unbroken" * 500_000
+    tracemalloc.start()
+    try:
+        score = scorer.score(text)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert 0 < score < 1 and peak < 8 * len(text) and text not in scorer.known
