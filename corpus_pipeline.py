@@ -30,10 +30,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Ids count together with their texts, so that a repeated or missing id costs no other text.
     """
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
-    groups = simhash.near_copies(docs.select(identity.alias("id"), "text"), shingle_words=3, distance=3, id_col="id")
-    kept = groups.where("id = component_id").select("id").distinct()
-    return docs.join(kept, identity == kept["id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    own = unused(docs, "identity")
+    rows = docs.withColumn(own, F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    groups = simhash.near_copies(rows.select(F.col(own).alias("id"), "text"), shingle_words=3, distance=3, id_col="id")
+    kept = groups.where("id = component_id").select(F.col("id").alias(own)).distinct()
+    # Both steps use the same key, so the texts are shuffled once.
+    return rows.join(kept, own, "left_semi").dropDuplicates([own]).select(docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
