@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.rental import calendar_days, current_rentals, moment, month_start, unique_payments
 from kestrel.operators.layout import hot_keys, salted_join
+from kestrel.operators.ordered import running_totals
 from kestrel.operators.relational import grouped_counts
 from kestrel.session import read_table, read_tables, scratch_path
 
@@ -164,12 +165,11 @@ def films_rented(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> Da
 def save_popularity(rented: DataFrame, path: str) -> None:
     """Write every film's ``place`` by the number of its renters, from 1 without gaps.
 
-    The ranking is a distributed sort with indexes added per partition, not one task's window.
+    Films are numbered range by range, so no task sees all of them.
     """
-    renters = rented.groupBy("film_id").agg(F.count(F.lit(1)).alias("renters"))
-    ordered = renters.orderBy(F.desc("renters"), "film_id").rdd.zipWithIndex()
-    places = ordered.map(lambda pair: (pair[1] + 1, pair[0]["film_id"], pair[0]["renters"]))
-    rented.sparkSession.createDataFrame(places, "place bigint, film_id bigint, renters bigint").write.parquet(path)
+    renters = rented.groupBy("film_id").agg(F.count(F.lit(1)).alias("renters")).withColumn("fewest_last", -F.col("renters"))
+    places = running_totals(renters, ["fewest_last", "film_id"], {"place": F.lit(1)})
+    places.select(F.col("place").cast("bigint").alias("place"), "film_id", "renters").write.parquet(path)
 
 
 def recommend(rented: DataFrame, model: DataFrame, k: int) -> DataFrame:
