@@ -204,6 +204,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_col: st
     Two thirds of them set the word scores, the others the chances. One row in four, by the checksum of
     its id, is held out and never learned from. Repeated ids and labels without a text do not matter;
     without any row every text gets the same low score. The list of labels is sent to all tasks, so that no text is shuffled.
+
+    With a few dozen labels the scores may fail to tell the other third apart: one text in a rare language has
+    many words that begin alike. Then all rows set the scores, and of whole words only, which count once a text.
     """
     chosen = (labels.where(F.col(label_col).isNotNull() & ~held_out(id_col)).groupBy(id_col).agg(F.max(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64(id_col), id_col).limit(max_rows))
@@ -220,6 +223,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_col: st
     seen = rows.where(fold == 0).select("text", "label").mapInArrow(run, "label int, n_words bigint, scores array<double>")
     model.calibrate([tuple(row) for row in seen.collect()])
     model.known.clear()
+    if not model.scores or model.slope <= 0:
+        few = lexicon(rows.select("text", "label"), least_z=3.5).where(F.col("stem").endswith(END))
+        return ToxicityModel({r["stem"]: (r["z"], r["score"]) for r in few.collect()})
     return model
 
 

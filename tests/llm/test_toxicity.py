@@ -39,6 +39,15 @@ def test_scores_tell_held_out_labels(spark, data_root):
     assert sum(toxic) >= 0.8 * len(toxic) and sum(clean) <= 0.05 * len(clean)
 
 
+def test_few_labels_still_rank_held_out_texts(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{root}/labels.parquet").collect() if r["toxic"] is not None}
+    held = [r for r in toxicity.toxicity_scores(spark, root).collect() if r["held_out"] and r["doc_id"] in labels]
+    toxic, clean = ([r["score"] for r in held if labels[r["doc_id"]] == value] for value in (1, 0))
+    above = sum((t > c) + (t == c) / 2 for t in toxic for c in clean)
+    assert above >= 0.7 * len(toxic) * len(clean)
+
+
 @pytest.fixture(scope="module")
 def model() -> ToxicityModel:
     # Made-up marks: "rotten" with any ending.
