@@ -36,6 +36,15 @@ def test_csv_filter_is_pushed_into_scan(spark):
     assert [r["film_id"] for r in scan.collect()] == [1]
 
 
+def test_multiplied_csv_takes_little_space(spark):
+    work = tempfile.mkdtemp(prefix="kestrel-csv-")
+    film = (1, "A, \"B\"\n C ", "made up " * 20, 2006, 1, None, 3, None, 90, None, "PG-13")
+    write_csv_exact(spark.createDataFrame([film], ingest.FILM_CSV_SCHEMA), f"{work}/source")
+    rows = ingest.csv_to_parquet(spark, f"{work}/source", work, copies=4096)
+    assert rows.distinct().collect() == [(1, film[1], "PG-13", None)] and rows.count() == 4096
+    assert sum(entry.stat().st_size for entry in os.scandir(f"{work}/multiplied_csv")) < 4096 * 20
+
+
 def test_sort_merge_join_and_bucketed_join_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
