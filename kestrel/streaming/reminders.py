@@ -1,64 +1,66 @@
 """Reminders for rentals that are not returned in time, from the stream of the rental log.
 
-Each rental sets a timer with its first row. When the log has moved past that moment, the rental's latest row up
-to then decides, whether or not another row of the rental ever comes. The decision leaves a small mark
-in the state, as a later row would otherwise pass for a first one and remind again.
+Each rental is checked once, at a moment that its first row sets. When the log has moved past that
+moment, the rental's latest row up to then decides, whether or not another row of the rental ever comes.
+Between micro-batches two tables are kept: the rentals that still wait, and those decided, as a later row
+of theirs would otherwise pass for a first one and remind again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kestrel.functions.rental import as_instant, from_micros
+from kestrel.functions.rental import moment
 from kestrel.streaming.rentals import RENTAL_SCHEMA
 
-DAY = 86_400_000_000
-REMINDERS = "rental_id bigint, renter_id bigint, inventory_id bigint, reminded_at bigint"
-# ``moment`` is NULL once decided; ``seen`` is the time of the row that the other values come from.
-WAITING = "moment bigint, seen bigint, returned boolean, renter_id bigint, inventory_id bigint"
-COLUMNS = ["seen", "returned", "renter_id", "inventory_id", "rented"]
+# ``reminded_at`` is NULL for a rental that was returned in time.
+DECIDED = "rental_id bigint, renter_id bigint, inventory_id bigint, reminded_at timestamp_ntz"
+# The latest row so far that counts for the rental, and the moment to decide.
+WAITING = ("rental_id bigint, renter_id bigint, inventory_id bigint, returned boolean, last_update timestamp_ntz, "
+           "due timestamp_ntz")
 
 
-def _watch(days: int):
-    def watch(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        moment, *latest = state.get if state.exists else (None, None, None, None, None)
-        if state.hasTimedOut:
-            state.update((None, None, None, None, None))
-            if not latest[1]:
-                yield pd.DataFrame([(key[0], latest[2], latest[3], moment)], columns=["rental_id", "renter_id", "inventory_id", "reminded_at"])
-        elif moment is not None or not state.exists:
-            rows = sorted(row for batch in batches for row in zip(*(batch[name].tolist() for name in COLUMNS)))
-            if moment is None:
-                moment = max(rows[0][0], rows[0][-1] + days * DAY)
-            *_, latest = [latest, *(row[:-1] for row in rows if row[0] <= moment)]
-            state.update((moment, *latest))
-            state.setTimeoutTimestamp(max(moment // 1000, state.getCurrentWatermarkMs(), 1))
-    return watch
+def latest_when_due(waiting: DataFrame, log: DataFrame, days: int) -> DataFrame:
+    """``waiting`` with the rows of ``log`` taken in: per rental the latest row not after its moment."""
+    due = F.greatest("last_update", F.col("rental_date") + F.make_dt_interval(F.lit(days)))
+    rows = log.select("rental_id", "renter_id", "inventory_id", F.col("return_date").isNotNull().alias("returned"), "last_update",
+                      F.lit(None).cast("timestamp_ntz").alias("due"), due.alias("own_due"))
+    rental = Window.partitionBy("rental_id")
+    known = waiting.withColumn("own_due", F.lit(None).cast("timestamp_ntz")).unionByName(rows).withColumn(
+        "due", F.coalesce(F.max("due").over(rental), F.min_by("own_due", "last_update").over(rental)))
+    latest = [F.max_by(name, "last_update").alias(name) for name in ("renter_id", "inventory_id", "returned")]
+    return known.where("last_update <= due").groupBy("rental_id").agg(*latest, F.max("last_update").alias("last_update"), F.max("due").alias("due"))
 
 
 def follow_returns(spark: SparkSession, source: str, work: str, days: int = 14) -> None:
     """Process the log files that arrived since the last call, which must be in order of ``last_update``.
 
-    The watermark stays a millisecond behind, so that rows of one moment may be cut between two calls; a
-    rental is decided once the log is more than that past its moment.
+    Rows of one moment may be cut between two calls: a rental is decided once the log is past its moment.
+    A repeated micro-batch reads what the one before it left and overwrites its own results.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/reminders/batch={batch_id}")
-    log = (spark.readStream.schema(RENTAL_SCHEMA).parquet(source).withColumn("event_time", as_instant("last_update"))
-           .withWatermark("event_time", "1 millisecond")
-           .select("event_time", "rental_id", "renter_id", "inventory_id", F.unix_micros("event_time").alias("seen"),
-                   F.unix_micros(as_instant("rental_date")).alias("rented"), F.col("return_date").isNotNull().alias("returned")))
-    (log.groupBy("rental_id").applyInPandasWithState(_watch(days), REMINDERS, WAITING, "update", GroupStateTimeout.EventTimeTimeout)
-     .writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{work}/progress")
-     .trigger(availableNow=True).start().awaitTermination())
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        reached = batch.agg(F.max("last_update")).first()[0]
+        waiting, log = session.createDataFrame([], WAITING), batch
+        if batch_id:
+            waiting = session.read.schema(WAITING).parquet(f"{work}/waiting/slot={(batch_id - 1) % 2}")
+            decided = session.read.schema(f"{DECIDED}, batch bigint").parquet(f"{work}/decided").where(F.col("batch") < batch_id)
+            log = batch.join(decided.select("rental_id"), "rental_id", "left_anti")
+        latest = latest_when_due(waiting, log, days).persist(StorageLevel.MEMORY_AND_DISK)
+        past = F.lit(False) if reached is None else F.col("due") < moment(reached)
+        try:
+            latest.where(~past).write.mode("overwrite").parquet(f"{work}/waiting/slot={batch_id % 2}")
+            latest.where(past).select("rental_id", "renter_id", "inventory_id", F.when(~F.col("returned"), F.col("due")).alias("reminded_at")
+                                      ).write.mode("overwrite").parquet(f"{work}/decided/batch={batch_id}")
+        finally:
+            latest.unpersist()
+    (spark.readStream.schema(RENTAL_SCHEMA).parquet(source).writeStream.foreachBatch(decide)
+     .option("checkpointLocation", f"{work}/progress").trigger(availableNow=True).start().awaitTermination())
 
 
 def reminders(spark: SparkSession, work: str) -> DataFrame:
     """All reminders so far."""
-    return spark.read.schema(REMINDERS).parquet(f"{work}/reminders").select(
-        "rental_id", "renter_id", "inventory_id", from_micros("reminded_at").alias("reminded_at"))
+    return spark.read.schema(DECIDED).parquet(f"{work}/decided").where(F.col("reminded_at").isNotNull()).select(
+        "rental_id", "renter_id", "inventory_id", "reminded_at")

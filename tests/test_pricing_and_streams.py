@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans import pricing
 from kestrel.session import read_table
-from kestrel.streaming import payments, rentals
+from kestrel.streaming import payments, reminders, rentals, visits
 
 
 def test_keyed_split_is_stable_and_near_weights(spark):
@@ -99,6 +99,37 @@ def test_payment_stream_ignores_repeats_across_restart(spark):
     assert got == [(7, dt.date(2024, 1, 1), 2, Decimal("1.00")), (8, dt.date(2024, 1, 1), 1, Decimal("3.00"))]
 
 
+def test_reminder_comes_as_soon_as_the_log_is_past_its_moment(spark):
+    base = tempfile.mkdtemp(prefix="kestrel-remind-")
+    due = D(2024, 1, 15)
+    out = [(i, D(2024, 1, 1), 10 + i, 5, None, 1, D(2024, 1, 1)) for i in (1, 2, 3)]
+    later = [(2, D(2024, 1, 1), 12, 5, due, 1, due), (4, D(2024, 1, 15), 14, 6, None, 1, due + dt.timedelta(microseconds=1))]
+    last = [(1, D(2024, 1, 1), 11, 5, D(2024, 3, 1), 1, D(2024, 3, 1))]
+    for rows in (out, later, later, last):  # one delivery comes twice
+        spark.createDataFrame(rows, rentals.RENTAL_SCHEMA).write.mode("append").parquet(f"{base}/log")
+        reminders.follow_returns(spark, f"{base}/log", f"{base}/work")
+        if rows is later:
+            assert sorted(reminders.reminders(spark, f"{base}/work").collect()) == [(1, 5, 11, due), (3, 5, 13, due)]
+    assert sorted(reminders.reminders(spark, f"{base}/work").collect()) == [(1, 5, 11, due), (3, 5, 13, due), (4, 6, 14, D(2024, 1, 29))]
+
+
+def test_views_of_finished_sessions_are_forgotten(spark):
+    base = tempfile.mkdtemp(prefix="kestrel-visits-")
+    start = D(2024, 1, 1, 8)
+
+    def view(visit: int, minute: int, wait: int = 0) -> tuple:
+        return visit, 5, visit % 2, start + dt.timedelta(minutes=minute), start + dt.timedelta(minutes=minute + wait)
+    first = [view(1, 0), view(2, 30), view(3, 61), view(4, 300)]
+    for rows in (first, first, [view(5, 330), view(6, 272, 60), view(7, 200, 140)]):  # the first delivery comes twice
+        spark.createDataFrame(rows, visits.VISIT_SCHEMA).write.mode("append").parquet(f"{base}/views")
+        visits.follow_visits(spark, f"{base}/views", f"{base}/work")
+        kept = spark.read.parquet(f"{base}/work/open")
+        assert kept.where("visit_id < 4").count() == 0 and kept.where("visit_id = 4").count() > 0
+    at = [start + dt.timedelta(minutes=minute) for minute in (0, 30, 61, 272, 330)]
+    assert sorted(visits.sessions(spark, f"{base}/work").collect()) == [(5, at[0], at[1], 2, 2), (5, at[2], at[2], 1, 1), (5, at[3], at[4], 3, 2)]
+    assert [row["visit_id"] for row in visits.late_views(spark, f"{base}/work").collect()] == [7]
+
+
 def test_linear_model_is_the_minimum_norm_least_squares_fit(spark, data_root):
     from pyspark.ml import Pipeline
     from pyspark.ml.functions import vector_to_array
