@@ -1,31 +1,32 @@
 """Browsing sessions from the stream of page views.
 
-A view that arrives long after it happened goes to a table of its own. The others are joined to sessions in
-the state of their renter. A session that no view on time can reach any more is forgotten, so the
-state holds only the last hours. Every micro-batch stores the sessions it changed in its own folder.
+A view that arrives long after it happened goes to a table of its own. The others are joined to sessions,
+micro-batch by micro-batch. A session that no view on time can reach any more is stored as finished and its
+views are forgotten; only the views of sessions that may still grow are kept for the next micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kestrel.functions.rental import as_instant, from_micros, latest_by
+from kestrel.functions.rental import moment
 
 VISIT_SCHEMA = "visit_id bigint, renter_id bigint, film_id bigint, visit_time timestamp_ntz, received_time timestamp_ntz"
-CHANGES = "renter_id bigint, started bigint, ended bigint, views bigint, films bigint"
-OPEN_VIEWS = "visits array<bigint>, times array<bigint>, films array<bigint>"
-MINUTE = 60_000_000
-Views = dict[int, tuple[int, int]]
+VIEWS = "visit_id bigint, renter_id bigint, film_id bigint, visit_time timestamp_ntz"
+OPEN_VIEWS = f"{VIEWS}, started timestamp_ntz, ended timestamp_ntz"
+SESSIONS = "renter_id bigint, started timestamp_ntz, ended timestamp_ntz, views bigint, films bigint"
+VIEW_COLUMNS = ["visit_id", "renter_id", "film_id", "visit_time"]
+
+
+def minutes(n: int) -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(n))
 
 
-def sessions_of(views: Views, gap: int) -> dict[int, Views]:
-    """``views`` (id: time, film) by session, keyed by its first time. More than ``gap`` between two views begins a new one."""
-    found: dict[int, Views] = {}
+def sessions_of(views: dict[int, tuple[int, int]], gap: int) -> dict[int, dict[int, tuple[int, int]]]:
+    """The rule of ``with_sessions`` for a few views in memory (id: time, film): views by session, keyed by its first time."""
+    found: dict[int, dict[int, tuple[int, int]]] = {}
     last = None
     for visit, (time, film) in sorted(views.items(), key=lambda view: view[1][0]):
         if last is None or time - last > gap:
@@ -36,56 +37,61 @@ def sessions_of(views: Views, gap: int) -> dict[int, Views]:
     return found
 
 
-def _follow(gap: int):
-    def follow(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known: Views = {visit: (time, film) for visit, time, film in zip(*state.get)} if state.exists else {}
-        before, views = sessions_of(known, gap), dict(known)
-        for batch in [] if state.hasTimedOut else batches:
-            views.update(zip(batch["visit_id"].tolist(), zip(batch["time"].tolist(), batch["film_id"].tolist())))
-        after = sessions_of(views, gap)
-        rows = [(key[0], started, max(time for time, _ in held.values()), len(held), len({film for _, film in held.values()}))
-                for started, held in after.items() if held != before.get(started)]
-        # A view before a session, or between two, leaves an old beginning without a session.
-        rows += [(key[0], started, started, 0, 0) for started in before.keys() - after.keys()]
-        watermark = state.getCurrentWatermarkMs() * 1000
-        growing = {visit: view for held in after.values() if max(held.values())[0] + gap >= watermark for visit, view in held.items()}
-        if growing:
-            times, films = zip(*growing.values())
-            state.update((list(growing), list(times), list(films)))
-            state.setTimeoutTimestamp(max((max(times) + gap) // 1000, watermark // 1000) + 1)
-        else:
-            state.remove()
-        if rows:
-            yield pd.DataFrame(rows, columns=["renter_id", "started", "ended", "views", "films"])
-    return follow
+def with_sessions(views: DataFrame, gap_minutes: int) -> DataFrame:
+    """``views`` with the first and last time of their session. More than the gap between two views begins a new one."""
+    in_order = Window.partitionBy("renter_id").orderBy("visit_time")
+    before = F.lag("visit_time").over(in_order)
+    begins = before.isNull() | (F.col("visit_time") > before + minutes(gap_minutes))
+    return (views.withColumn("begin", F.when(begins, F.col("visit_time")))
+            .withColumn("started", F.max("begin").over(in_order)).drop("begin")
+            .withColumn("ended", F.max("visit_time").over(Window.partitionBy("renter_id", "started"))))
+
+
+def summed_up(views: DataFrame) -> DataFrame:
+    """One row per session of ``views``, which have their session's times."""
+    per_film = views.groupBy("renter_id", "started", "ended", "film_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_film.groupBy("renter_id", "started", "ended").agg(F.sum("n").alias("views"), F.count("film_id").alias("films"))
 
 
 def follow_visits(spark: SparkSession, source: str, work: str, gap_minutes: int = 30, late_minutes: int = 60) -> None:
-    """Process the view files that arrived since the last call, which must be in order of ``received_time``."""
-    def stream() -> DataFrame:
-        return spark.readStream.schema(VISIT_SCHEMA).parquet(source)
-
-    def store(name: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{work}/{name}/batch={batch_id}")
-        return write
-    late = F.col("received_time") > F.col("visit_time") + F.expr(f"INTERVAL {late_minutes} MINUTES")
-    # Views on time are never older than the newest one by more than the lateness; a minute more keeps those on the border.
-    views = (stream().where(~late & F.col("renter_id").isNotNull()).withColumn("event_time", as_instant("visit_time"))
-             .withWatermark("event_time", f"{late_minutes + 1} minutes")
-             .select("event_time", "renter_id", "visit_id", "film_id", F.unix_micros("event_time").alias("time")))
-    changes = views.groupBy("renter_id").applyInPandasWithState(_follow(gap_minutes * MINUTE), CHANGES, OPEN_VIEWS, "update",
-                                                                GroupStateTimeout.EventTimeTimeout)
-    for name, rows in (("late", stream().where(late)), ("sessions", changes)):
-        (rows.writeStream.outputMode("update").foreachBatch(store(name)).option("checkpointLocation", f"{work}/progress/{name}")
-         .trigger(availableNow=True).start().awaitTermination())
+    """Process the view files that arrived since the last call, which must be in order of ``received_time``.
+
+    A repeated micro-batch reads what the one before it left and overwrites its own results.
+    """
+    late = F.col("received_time") > F.col("visit_time") + minutes(late_minutes)
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch.where(late).write.mode("overwrite").parquet(f"{work}/late/batch={batch_id}")
+        received = batch.agg(F.max("received_time")).first()[0]
+        views = batch.where(~late & F.col("renter_id").isNotNull()).select(*VIEW_COLUMNS)
+        if batch_id:
+            last = (batch_id - 1) % 2
+            earlier = session.read.parquet(f"{work}/clock/slot={last}").first()["received"]
+            received = max((time for time in (earlier, received) if time), default=None)
+            if earlier:  # an older view is a repeated delivery, and its session may be forgotten
+                views = views.where(F.col("visit_time") >= moment(earlier) - minutes(late_minutes))
+            views = views.unionByName(session.read.schema(OPEN_VIEWS).parquet(f"{work}/open/slot={last}").select(*VIEW_COLUMNS))
+        known = with_sessions(views.dropDuplicates(["renter_id", "visit_id"]), gap_minutes).persist(StorageLevel.MEMORY_AND_DISK)
+        # Views on time that are still to come are at most the lateness older than the newest arrival.
+        over = (F.lit(False) if received is None else
+                F.col("ended") + minutes(gap_minutes) < moment(received) - minutes(late_minutes))
+        try:
+            known.where(~over).write.mode("overwrite").parquet(f"{work}/open/slot={batch_id % 2}")
+            summed_up(known.where(over)).write.mode("overwrite").parquet(f"{work}/finished/batch={batch_id}")
+        finally:
+            known.unpersist()
+        session.createDataFrame([(batch_id, received)], "batch bigint, received timestamp_ntz").write.mode("overwrite").parquet(
+            f"{work}/clock/slot={batch_id % 2}")
+    (spark.readStream.schema(VISIT_SCHEMA).parquet(source).writeStream.foreachBatch(follow)
+     .option("checkpointLocation", f"{work}/progress").trigger(availableNow=True).start().awaitTermination())
 
 
 def sessions(spark: SparkSession, work: str) -> DataFrame:
-    """All sessions so far, open ones included: per renter and beginning the newest stored state."""
-    columns = ["renter_id", "started", "ended", "views", "films"]
-    latest = latest_by(spark.read.schema(f"{CHANGES}, batch bigint").parquet(f"{work}/sessions"), ["renter_id", "started"], "batch", [*columns, "batch"])
-    return latest.where("views > 0").select("renter_id", from_micros("started").alias("started"), from_micros("ended").alias("ended"), "views", "films")
+    """All sessions so far, open ones included."""
+    last = spark.read.parquet(f"{work}/clock").agg(F.max("batch")).first()[0]
+    finished = spark.read.schema(f"{SESSIONS}, batch bigint").parquet(f"{work}/finished").where(F.col("batch") <= last).drop("batch")
+    return finished.unionByName(summed_up(spark.read.schema(OPEN_VIEWS).parquet(f"{work}/open/slot={last % 2}")))
 
 
 def late_views(spark: SparkSession, work: str) -> DataFrame:
