@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.layout import bucketed_join, repartition_table, sort_merge_join, write_bucketed
 from kestrel.operators.relational import collect_sorted
 from kestrel.operators.udfs import LineSink, map_partitions
-from kestrel.plans import ingest, tables
+from kestrel.plans import ingest, tables, text
 from kestrel.session import read_table
 from kestrel.sources.files import read_csv_exact, write_csv_exact
 from kestrel.sources.generated import candy_table
@@ -45,6 +45,14 @@ def test_multiplied_csv_takes_little_space(spark):
     assert sum(entry.stat().st_size for entry in os.scandir(f"{work}/multiplied_csv")) < 4096 * 20
 
 
+def test_python_stop_words_get_single_words(spark):
+    docs = spark.createDataFrame([("The sea, the SEA",), (None,), ("",)], "text string")
+    counts = text.counts_without_stopwords_udf(docs, ["the"])
+    plan = plan_of(counts)
+    assert plan.index("ArrowEvalPython") < plan.index("Generate")  # the plan lists later steps first
+    assert counts.collect() == [("sea", 2)]
+
+
 def test_sort_merge_join_and_bucketed_join_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
