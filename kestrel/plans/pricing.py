@@ -8,11 +8,19 @@ are distributed; only fitted parameters and a one-row summary reach the driver.
 
 from __future__ import annotations
 
+import uuid
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -162,32 +170,92 @@ def saved_importances(spark: SparkSession, model_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- linear model
 
-# Ridge weight that selects the minimum-norm least-squares solution (see fit_linear_regression).
-VANISHING_RIDGE = 1e-12
+# Most columns, the largest category's indicators left out, that the linear model solves for at once.
 MAX_FEATURES = 4096
+# Standardised columns vary in a direction if they do by more than this share of the most that they vary in any.
+RANK_TOLERANCE = 1e-10
+
+
+def vector_products(rows: DataFrame) -> np.ndarray:
+    """The products of every two entries of the only column, a vector, added up over all rows."""
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(rows)).computeGramianMatrix().toArray()
+
+
+def least_squares_with_levels(rows: DataFrame, level: str, last: int, scale: np.ndarray) -> tuple[np.ndarray, float, dict[int, float]]:
+    """Minimum-norm least squares of the last entry of the vector ``z`` on its other entries, an intercept and
+    an indicator for every value of ``level`` but ``last``: the entries' weights, the intercept, the indicators' weights.
+
+    The indicators take up each level's mean, so the other weights follow from the deviations from it alone, and
+    there is no limit to the number of levels. Where these deviations leave weights open, those are
+    chosen that make the norm of all weights smallest. ``scale`` says by what each entry was divided, since
+    the norm counts the weights of the entries as they were.
+    """
+    levels = (rows.groupBy(F.col(level).cast("int").alias("level"))
+              .agg(Summarizer.mean(F.col("z")).alias("mean"), F.count(F.lit(1)).alias("n"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        mean = vector_to_array("mean")
+        between = vector_products(levels.select(array_to_vector(F.transform(mean, lambda m: m * F.sqrt("n")))))
+        within = (vector_products(rows.select("z")) - between) / levels.agg(F.sum("n")).first()[0]
+        values, directions = np.linalg.eigh(within[:-1, :-1])
+        firm = values > RANK_TOLERANCE * max(values[-1], 1.0)
+        weights = directions[:, firm] @ (directions[:, firm].T @ within[:-1, -1] / values[firm])
+
+        # The last level has no indicator: the intercept fits its mean, or the average mean if no row has it.
+        base = levels.where(F.col("level") == last).select("mean").first() or levels.agg(Summarizer.mean(F.col("mean"))).first()
+        origin = base[0].toArray()
+        away = levels.select("level", F.zip_with(mean, F.lit(origin.tolist()), lambda m, o: m - o).alias("away"))
+        if not firm.all():
+            spread = vector_products(away.select(array_to_vector("away")))
+            norm, free = np.diag(scale[:-1] ** -2) + spread[:-1, :-1], directions[:, ~firm]
+            weights = weights + free @ np.linalg.solve(free.T @ norm @ free, free.T @ (spread[:-1, -1] - norm @ weights))
+        terms = F.zip_with("away", F.lit([*(-weights).tolist(), 1.0]), lambda a, w: a * w)
+        # One number per level, which the fitted model holds anyway.
+        effects = away.select("level", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)).collect()
+    finally:
+        levels.unpersist()
+    return weights, float(origin[-1] - origin[:-1] @ weights), {k: effect for k, effect in effects if k != last}
 
 
 def fit_linear_regression(train: DataFrame, label: str = LABEL) -> PipelineModel:
     """Least squares with intercept over one-hot categories (last dropped) and the double columns.
 
     When the design lacks full rank (collinear indicator or missing-value columns), least
-    squares has many solutions; the minimum-norm one is the limit of ridge regression as the
-    ridge weight goes to zero. A vanishing, unstandardised ridge term (``VANISHING_RIDGE``)
-    makes the normal equations positive definite, so Spark's exact Cholesky solver applies and
-    returns that solution; with full rank it changes predictions by less than 1e-6. That solver
-    takes at most ``MAX_FEATURES`` columns, indicators included; more raise an error.
+    squares has many solutions; this is the one whose coefficients have the smallest norm. The category
+    with the most values, such as the zip code, may have any number of them. The other columns,
+    indicators included, may be ``MAX_FEATURES`` at most; more raise an error.
     """
     indexer = category_indexer().fit(train)
-    numbers = double_columns(train, label)
-    if (features := sum(len(labels) - 1 for labels in indexer.labelsArray) + len(numbers)) > MAX_FEATURES:
-        raise ValueError(f"{features} features, of which the exact solver takes {MAX_FEATURES}: group rare categories first")
+    sizes = {c: len(labels) - 1 for c, labels in zip(CATEGORICAL, indexer.labelsArray)}
+    largest, numbers = max(sizes, key=sizes.get), double_columns(train, label)
+    if (features := sum(sizes.values()) - sizes[largest] + len(numbers)) > MAX_FEATURES:
+        raise ValueError(f"{features} features besides {largest}, of which the exact solver takes {MAX_FEATURES}: group rare categories first")
+    indexed = indexer.transform(train)
     encoder = OneHotEncoder(inputCols=[c + "_index" for c in CATEGORICAL],
-                            outputCols=[c + "_vec" for c in CATEGORICAL], dropLast=True)
+                            outputCols=[c + "_vec" for c in CATEGORICAL], dropLast=True).fit(indexed)
     assembler = VectorAssembler(inputCols=[c + "_vec" for c in CATEGORICAL] + numbers,
                                 outputCol="features")
-    ols = LinearRegression(labelCol=label, featuresCol="features", regParam=VANISHING_RIDGE,
-                           elasticNetParam=0.0, standardization=False, fitIntercept=True, solver="normal")
-    return Pipeline(stages=[indexer, encoder, assembler, ols]).fit(train)
+
+    solved = VectorAssembler(inputCols=[c + "_vec" for c in CATEGORICAL if c != largest] + numbers + [label], outputCol="raw")
+    raw = solved.transform(encoder.transform(indexed)).select(largest + "_index", "raw")
+    scaler = StandardScaler(inputCol="raw", outputCol="z", withMean=True, withStd=True).fit(raw)
+    mean, deviation = scaler.mean.toArray(), scaler.std.toArray()
+    scale = np.where(deviation > 0, deviation, 1.0)
+    weights, intercept, effects = least_squares_with_levels(scaler.transform(raw), largest + "_index", sizes[largest], scale)
+
+    weights = weights * scale[-1] / scale[:-1]
+    intercept = mean[-1] + scale[-1] * intercept - mean[:-1] @ weights
+    at = sum(sizes[c] for c in CATEGORICAL[:CATEGORICAL.index(largest)])
+    indicators = [scale[-1] * effects.get(k, 0.0) for k in range(sizes[largest])]
+    model = linear_model(np.concatenate([weights[:at], indicators, weights[at:]]), float(intercept))
+    return PipelineModel(stages=[indexer, encoder, assembler, model])
+
+
+def linear_model(coefficients: np.ndarray, intercept: float) -> LinearRegressionModel:
+    """Spark's linear model of the column ``features`` with given coefficients, to be saved and applied like a fitted one."""
+    return LinearRegressionModel(JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.regression.LinearRegressionModel", f"LinearRegression_{uuid.uuid4().hex[:12]}",
+        Vectors.dense(coefficients), intercept))
 
 
 def linear_model_split(listing: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -61,8 +61,12 @@ def test_more_features_than_the_solver_takes_are_refused(spark, data_root):
     listing = read_table(spark, os.path.join(data_root, "sf0.01"), "listing")
     many = spark.range(pricing.MAX_FEATURES + 5).select(F.concat(F.lit("z"), "id").alias("zipcode"))
     rows = listing.dropna().limit(1).drop("zipcode").join(F.broadcast(many)).select(listing.columns)
+    # Any number of zip codes is taken, but not as many neighbourhoods beside them.
+    model = pricing.fit_linear_regression(rows.unionByName(listing))
+    assert model.stages[-1].numFeatures > pricing.MAX_FEATURES
+    assert model.transform(rows).where(F.abs(F.col("prediction") - F.col("price")) < 1e-6).count() == pricing.MAX_FEATURES + 5
     with pytest.raises(ValueError, match="features"):
-        pricing.fit_linear_regression(rows)
+        pricing.fit_linear_regression(rows.withColumn("neighbourhood_cleansed", F.col("zipcode")))
 
 
 D = dt.datetime
@@ -143,3 +147,19 @@ def test_linear_model_is_the_minimum_norm_least_squares_fit(spark, data_root):
     scored = model.transform(test).select(vector_to_array("features").alias("f"), "prediction").collect()
     want = np.hstack([np.ones((len(scored), 1)), np.array([r.f for r in scored])]) @ coef
     assert np.allclose([r.prediction for r in scored], want, rtol=1e-6, atol=1e-4)
+
+
+def test_linear_model_takes_any_number_of_zip_codes(spark, data_root, monkeypatch):
+    from pyspark.ml.functions import vector_to_array
+    monkeypatch.setattr(pricing, "MAX_FEATURES", 130)
+    listing = read_table(spark, os.path.join(data_root, "sf0.01"), "listing")
+    # Made-up zip codes: a third of the listings get one of 200 more.
+    codes = F.when(F.col("listing_id") % 3 == 0, F.concat(F.lit("made-up "), F.col("listing_id") % 200)).otherwise(F.col("zipcode"))
+    train, test = pricing.linear_model_split(listing.withColumn("zipcode", codes))
+    model = pricing.fit_linear_regression(train)
+    fitted, scored = (model.transform(df).select(vector_to_array("features").alias("f"), "price", "prediction").collect() for df in (train, test))
+    design, price = np.array([r.f for r in fitted]), np.array([r.price for r in fitted])
+    coef = np.linalg.lstsq(design - design.mean(axis=0), price - price.mean(), rcond=1e-11)[0]
+    assert design.shape[1] > 200 and len(scored) > 100
+    assert np.allclose(model.stages[-1].coefficients.toArray(), coef, rtol=1e-6, atol=1e-6)
+    assert np.allclose([r.prediction for r in scored], (np.array([r.f for r in scored]) - design.mean(axis=0)) @ coef + price.mean(), atol=1e-6)
