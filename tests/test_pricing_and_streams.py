@@ -163,3 +163,14 @@ def test_linear_model_takes_any_number_of_zip_codes(spark, data_root, monkeypatc
     assert design.shape[1] > 200 and len(scored) > 100
     assert np.allclose(model.stages[-1].coefficients.toArray(), coef, rtol=1e-6, atol=1e-6)
     assert np.allclose([r.prediction for r in scored], (np.array([r.f for r in scored]) - design.mean(axis=0)) @ coef + price.mean(), atol=1e-6)
+
+
+def test_saved_model_with_many_zip_codes_scores_every_listing(spark, data_root, monkeypatch, tmp_path):
+    monkeypatch.setattr(pricing, "MAX_FEATURES", 130)
+    # Made-up zip codes, one for every fourth listing.
+    listing = (read_table(spark, os.path.join(data_root, "sf0.01"), "listing").dropna()
+               .withColumn("zipcode", F.when(F.col("listing_id") % 4 == 0, F.concat(F.lit("made-up "), "listing_id")).otherwise(F.col("zipcode"))))
+    model = pricing.fit_linear_regression(listing)
+    model.write().save(f"file://{tmp_path}/model")
+    scored = sorted(pricing.score_table(f"file://{tmp_path}/model", listing).select("listing_id", "prediction").collect())
+    assert len(scored) == listing.count() and scored == sorted(model.transform(listing).select("listing_id", "prediction").collect())
