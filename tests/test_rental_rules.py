@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from kestrel.functions import rental as rental_functions
 from kestrel.functions.rental import current_rentals
 from kestrel.plans import catalog, changes, sales, stock
 from kestrel.session import shared_dir
@@ -229,3 +230,11 @@ def test_merge_writes_each_row_once(spark, tmp_path):
     table, before = changes.RangedRentals(spark, f"file://{tmp_path}", batch.schema), copies()
     assert sorted(r["last_update"].day for r in changes.upsert_batches(table, [batch]).collect()) == [1, 2]
     assert copies() == before
+
+
+def test_rentals_per_task_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(rental_functions, "ROWS_PER_TASK", 100)
+    small, large = spark.range(10).toDF("rental_id"), spark.range(3000).toDF("rental_id")
+    dealt = rental_functions.dealt_by_rental(small, large)
+    assert [table.rdd.getNumPartitions() for table in dealt] == [30, 30]
+    assert max(dealt[1].rdd.glom().map(len).collect()) < 200
