@@ -238,3 +238,13 @@ def test_rentals_per_task_are_bounded(spark, monkeypatch):
     dealt = rental_functions.dealt_by_rental(small, large)
     assert [table.rdd.getNumPartitions() for table in dealt] == [30, 30]
     assert max(dealt[1].rdd.glom().map(len).collect()) < 200
+
+
+def test_sales_per_copy_use_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(rental_functions, "ROWS_PER_TASK", 2)
+    at = D(2024, 1, 1)
+    rental = spark.createDataFrame([(i, at, i % 3, 5, None, 1, at) for i in range(40)], RENTAL)
+    payment = spark.createDataFrame([(i, 5, 1, i, Decimal("1.50"), at, at) for i in range(30)] * 2, PAYMENT)
+    sold = sales._per_item_sales(payment, rental)
+    assert "hashpartitioning(rental_id" in (plan := sold._jdf.queryExecution().toString()) and ", 30), REPARTITION_BY_NUM" in plan
+    assert sorted(sold.collect()) == [(0, Decimal("15.00")), (1, Decimal("15.00")), (2, Decimal("15.00"))]
