@@ -87,3 +87,13 @@ def test_a_word_in_every_document_weighs_nothing(spark):
     got = {(r["doc_id"], r["word"]): (r["n"], r["documents"], r["weight"])
            for r in text.term_weights(docs, scratch_path(spark, "test-terms")).collect()}
     assert got == {(1, "the"): (2, 2, 0.0), (1, "cat"): (1, 1, pytest.approx(math.log(2))), (2, "the"): (1, 2, 0.0)}
+
+
+def test_rows_of_a_common_word_stay_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(text, "COMMON_SHARE", 0.1)  # of 80 rows: "the" is common, the other words are not
+    docs = spark.createDataFrame([(i, f"the the w{i // 2}") for i in range(40)], "doc_id bigint, text string")
+    rows = text.term_weights(docs, scratch_path(spark, "test-terms")).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in rows if r["word"] == "the"}) > 1
+    got = {(r["doc_id"], r["word"]): (r["n"], r["documents"], r["weight"]) for r in rows}
+    assert len(rows) == 80 and got == {(i, "the"): (2, 40, 0.0) for i in range(40)} | {
+        (i, f"w{i // 2}"): (1, 2, pytest.approx(math.log(20))) for i in range(40)}
