@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 import tempfile
 from decimal import Decimal
 
 from pyspark import StorageLevel
+from pyspark.sql import functions as F
 
 from kestrel.operators.layout import cache_table
 from kestrel.plans.text import counts_without_stopwords, word_frequencies_of
@@ -78,6 +80,29 @@ def test_xml_rows_and_text_line_endings(spark):
     assert [r.value for r in read_text(spark, texts).collect()] == ["one", "two", "three", "", "four"]
 
 
+def test_small_text_files_are_read_whole_with_the_lines_of_the_line_reader(spark):
+    folder = tempfile.mkdtemp(prefix="kestrel-text-")
+    # Made-up contents: line ends of all kinds, byte order marks, bytes that are no UTF-8, and nothing at all.
+    contents = [b"", b"\n", b"\n\n", b"\r\n\r", b"\n\ra", b" a \r\r\nb", b"Zo\xc3\xab \xf0\x9f\x90\xa6\xc2\x85\xe2\x80\xa8x\n",
+                b"\xef\xbb\xbf", b"\xef\xbb\xbf\n", b"\xef\xbb\xbfa\n\xef\xbb\xbfb", b"\xff\x00\xc3\nx"]
+    os.makedirs(f"{folder}/kind=a")
+    for i, content in enumerate(contents):
+        _write(f"{folder}/kind=a", f"{i:02d}.txt", content)
+    small = read_text(spark, folder)
+    assert "FileScan text" not in small._jdf.queryExecution().toString()
+    os.makedirs(f"{folder}/kind=b")
+    _write(f"{folder}/kind=b", "packed.txt.gz", gzip.compress(b"one\ntwo\n"))
+    _write(f"{folder}/kind=b", "large.txt", b"a line of a large file\r\n" * 50_000)
+
+    def lines(df):
+        return sorted((bytes(r.raw), r.kind) for r in df.select(F.col("value").cast("binary").alias("raw"), "kind").collect())
+
+    every = read_text(spark, folder)
+    assert every.columns == ["value", "kind"]
+    assert lines(every) == lines(spark.read.text(folder))
+    assert lines(small) == lines(spark.read.text(folder).where("kind = 'a'"))
+
+
 def test_index_export_scalar_or_array(spark):
     folder = tempfile.mkdtemp(prefix="kestrel-index-")
     _write(folder, "docs.json", b'{"film_id": 1, "title": "A", "special_features": "Trailers"}\n'
