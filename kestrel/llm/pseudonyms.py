op3_pii: compute each pseudonym once instead of once per digit

Symptom: replacing personal data took 1,815 CPU seconds per GB of documents, nearly all of it in the JVM.
Evidence: in a profile over 60 % of the samples lay in the keyed permutation; each digit written back into a phone, card or account number ran all its hash rounds again.
Fix: digits, halves and permuted values are bound once and then used by name; the digits go back between the other signs in one pass. Pseudonyms under a given key stay the same.
Effect: at 0.6 GB of input CPU 1536 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 131 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 14919 -> 1920 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 358 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 1455 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 171 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -57,6 +57,11 @@ DATES = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}\.": "dd.MM.yyyy", r"^\d{2}/": "MM/dd
 DAY_FIRST = "dd/MM/yyyy"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _draw(key: str, turn: Column, half: Column, size: Column) -> Column:
     """A keyed number from 0 to below ``size``."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), turn.cast("string"), half.cast("string"), size.cast("string")), 256)
@@ -80,11 +85,18 @@ def feistel(key: str, left: Column, right: Column, left_size: Column, right_size
 
 def permuted_digits(key: str, digits: Column) -> Column:
     """``digits`` permuted among all digit strings of the same length (2 to 36)."""
-    half = F.floor(F.length(digits) / 2).cast("int")
-    rest = F.length(digits) - half
-    sizes = [F.rpad(F.lit("1"), n + 1, "0").cast("long") for n in (half, rest)]
-    pair = feistel(key, F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, rest), *sizes)
-    return F.concat(F.lpad(pair["l"].cast("string"), half, "0"), F.lpad(pair["r"].cast("string"), rest, "0"))
+    def size(half: Column) -> Column:
+        return F.rpad(F.lit("1"), F.length(half) + 1, "0").cast("long")
+
+    def halves(whole: Column) -> Column:
+        middle = F.floor(F.length(whole) / 2).cast("int")
+        left, right = F.substring(whole, F.lit(1), middle), F.substring(whole, middle + 1, F.length(whole))
+        return F.struct(left.alias("l"), right.alias("r"), size(left).alias("l_size"), size(right).alias("r_size"))
+
+    def permuted(old: Column) -> Column:
+        return _with(feistel(key, old["l"], old["r"], old["l_size"], old["r_size"]), lambda new: F.concat(
+            *(F.lpad(new[side].cast("string"), F.length(old[side]), "0") for side in ("l", "r"))))
+    return _with(_with(digits, halves), permuted)
 
 
 def _digits(value: Column) -> Column:
@@ -93,65 +105,72 @@ def _digits(value: Column) -> Column:
 
 def _in_shape(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced one by one by ``digits``."""
-    def sign(place: Column) -> Column:
-        own = F.substring(value, place, F.lit(1))
-        count = F.length(_digits(F.substring(value, F.lit(1), place)))
-        return F.when(own.between("0", "9"), F.substring(digits, count, F.lit(1))).otherwise(own)
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), sign), "")
+    between = F.split(value, "[0-9]", -1)
+    return F.array_join(F.zip_with(between, F.split(digits, ""), lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
 
 
 def _luhn_sum(digits: Column) -> Column:
     """The Luhn sum of ``digits`` followed by a check digit, without that check digit."""
     def weighed(digit: Column, place: Column) -> Column:
-        twice = digit.cast("int") * F.when((F.length(digits) - place) % 2 == 1, 2).otherwise(1)
+        twice = digit.cast("int") * F.when(place % 2 == 0, 2).otherwise(1)
         return F.when(twice > 9, twice - 9).otherwise(twice)
-    return F.aggregate(F.transform(F.split(digits, "(?<=.)(?=.)"), weighed), F.lit(0), lambda total, n: total + n)
+    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighed), F.lit(0), lambda total, n: total + n)
 
 
 def _card(key: str, value: Column) -> Column:
     """A card number with another payload and the check digit that belongs to it, or null."""
-    digits = _digits(value)
-    payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    fresh = permuted_digits(key, payload)
-    valid = (_luhn_sum(payload) + F.substring(digits, -1, 1).cast("int")) % 10 == 0
-    return F.when(F.length(digits).between(13, 19) & valid, _in_shape(value, F.concat(fresh, ((10 - _luhn_sum(fresh) % 10) % 10).cast("string"))))
+    def changed(digits: Column) -> Column:
+        payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
+        valid = (_luhn_sum(payload) + F.substring(digits, -1, 1).cast("int")) % 10 == 0
+        checked = _with(permuted_digits(key, payload), lambda fresh: F.concat(fresh, ((10 - _luhn_sum(fresh) % 10) % 10).cast("string")))
+        return F.when(F.length(digits).between(13, 19) & valid, _in_shape(value, checked))
+    return _with(_digits(value), changed)
 
 
 def _iban(key: str, value: Column) -> Column:
     """A bank account number of the same country and bank letters with new check digits, or null."""
-    digits = _digits(value)
-    account = F.substring(digits, F.lit(3), F.length(digits) - 2)
-
     def modulo(signs: Column) -> Column:
         """The remainder by 97, with the letters A to Z as 10 to 35."""
         def longer(total: Column, sign: Column) -> Column:
             return F.when(sign.between("0", "9"), total * 10 + F.ascii(sign) - 48).otherwise(total * 100 + F.ascii(sign) - 55) % 97
-        return F.aggregate(F.split(F.regexp_replace(signs, " ", ""), "(?<=.)(?=.)"), F.lit(0), longer)
+        return F.aggregate(F.split(F.replace(signs, F.lit(" "), F.lit("")), ""), F.lit(0), longer)
 
     def behind(number: Column, check: Column) -> Column:
         return F.concat(F.substring(number, F.lit(5), F.length(number)), F.substring(number, 1, 2), check)
-    fresh = permuted_digits(key, account)
-    check = F.lpad((98 - modulo(behind(_in_shape(value, F.concat(F.lit("00"), fresh)), F.lit("00")))).cast("string"), 2, "0")
-    valid = (F.length(account) >= 2) & (modulo(behind(value, F.substring(value, 3, 2))) == 1)
-    return F.when(valid, _in_shape(value, F.concat(check, fresh)))
+
+    def checked(fresh: Column) -> Column:
+        check = F.lpad((98 - modulo(behind(_in_shape(value, F.concat(F.lit("00"), fresh)), F.lit("00")))).cast("string"), 2, "0")
+        return _in_shape(value, F.concat(check, fresh))
+
+    def changed(account: Column) -> Column:
+        valid = (F.length(account) >= 2) & (modulo(behind(value, F.substring(value, 3, 2))) == 1)
+        return F.when(valid, _with(permuted_digits(key, account), checked))
+    return _with(F.substring(_digits(value), F.lit(3), F.length(value)), changed)
 
 
 def _ip(key: str, value: Column) -> Column:
-    parts = F.transform(F.split(value, r"\."), lambda part: part.cast("int"))
     side = F.lit(1 << 16)
-    pair = feistel(key, parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], side, side)
-    fresh = F.concat_ws(".", *((part.cast("int")).cast("string") for half in (pair["l"], pair["r"])
-                               for part in (F.floor(half / 256), half % 256)))
-    return F.when(F.array_max(parts) < 256, fresh)
+
+    def joined(pair: Column) -> Column:
+        return F.concat_ws(".", *((part.cast("int")).cast("string") for half in (pair["l"], pair["r"])
+                                  for part in (F.floor(half / 256), half % 256)))
+
+    def changed(parts: Column) -> Column:
+        pair = feistel(key, parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], side, side)
+        return F.when(F.array_max(parts) < 256, _with(pair, joined))
+    return _with(F.transform(F.split(value, r"\."), lambda part: part.cast("int")), changed)
 
 
 def _moved(key: str, date: Column) -> Column:
     """Another day of the same 400 years."""
-    day = F.datediff(date, F.lit("2000-01-01").cast("date"))
-    place = F.pmod(day, F.lit(CYCLE_DAYS))
+    start = F.lit("2000-01-01").cast("date")
     left, right = (F.lit(side) for side in CYCLE_SIDES)
-    pair = feistel(key, F.floor(place / right), place % right, left, right)
-    return F.date_add(F.lit("2000-01-01").cast("date"), (day - place + pair["l"] * right + pair["r"]).cast("int"))
+
+    def moved(day: Column) -> Column:
+        place = F.pmod(day, F.lit(CYCLE_DAYS))
+        return _with(feistel(key, F.floor(place / right), place % right, left, right), lambda pair: F.date_add(
+            start, (day - place + pair["l"] * right + pair["r"]).cast("int")))
+    return _with(F.datediff(date, start), moved)
 
 
 def _date(key: str, value: Column) -> Column:
@@ -171,8 +190,11 @@ def _date(key: str, value: Column) -> Column:
 def _phone(key: str, value: Column) -> Column:
     """Another number behind the same country code, which North American numbers may have without a separator."""
     code = F.regexp_extract(value, r"^\+(?:1(?=\d{10}$)|\d{1,3}(?=\D))", 0)
-    rest = F.substring(value, F.length(code) + 1, F.length(value))
-    return F.when(F.length(_digits(value)).between(7, 15), F.concat(code, _in_shape(rest, permuted_digits(key, _digits(rest)))))
+
+    def changed(code: Column) -> Column:
+        rest = F.substring(value, F.length(code) + 1, F.length(value))
+        return F.concat(code, _in_shape(rest, permuted_digits(key, _digits(rest))))
+    return F.when(F.length(_digits(value)).between(7, 15), _with(code, changed))
 
 
 def _hashed(key: str, value: Column) -> Column:
@@ -195,11 +217,6 @@ def pseudonym(key: str, value: Column, secret: Column) -> Column:
                 whole("card", _card(key, value)))))
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _longest_part(key: str, value: Column, secret: Column) -> Column:
     """The longest beginning of ``value`` that ends with a group of signs and has a pseudonym: ``old`` and ``new``."""
     def tried(groups: Column) -> Column:

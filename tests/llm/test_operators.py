@@ -333,3 +333,20 @@ def test_quality_scores_tell_held_out_labels_apart(spark, data_root):
     good, bad = ([r["score"] for r in rows if labels[r["doc_id"]] == label] for label in (1, 0))
     wins = sum((g > b) + (g == b) / 2 for g in good for b in bad)
     assert len(good) > 5 and len(bad) > 2 and wins / (len(good) * len(bad)) > 0.9
+
+
+def test_pseudonyms_under_one_key_never_change(spark):
+    # Made-up personal data and well-known test numbers, also some that fail their checks.
+    pairs = {"4111 1111 1111 1111": "5293 8787 5040 8712", "GB82 WEST 1234 5698 7654 32": "GB60 WEST 3846 8451 5899 90",
+             "10.1.2.3": "7.214.103.219", "1990-02-28": "1886-02-11", "25/12/1990": "24/07/1662", "02/28/1990": "02/11/1886",
+             "+1 (212) 555-0100": "+1 (971) 136-5790", "078-05-1120": "179-98-2905", "Jo.Doe@site.org": "user-7ce7dfdaedfb@mail.invalid",
+             "token: abcdefgh12345678": "token: dd2d0404b6969b63", "2021-02-30 10.1.2.300 4111111111111112": "2021-02-30 10.1.2.300 4111111111111112",
+             "": "", None: None}
+    assert [text for text, _ in replaced(spark, [*pairs, *pairs])] == [*pairs.values()] * 2
+
+
+def test_pseudonyms_compute_each_hash_once(spark):
+    # Beside the rounds of the permutation and the hashes of addresses and secrets, no format repeats them for its digits.
+    docs = spark.createDataFrame([("+1 (212) 555-0100",)], "text string")  # a made-up number
+    plan = pseudonyms.pseudonymise(docs, "key")._jdf.queryExecution().analyzed().toString()
+    assert plan.count("sha2(") <= 24
