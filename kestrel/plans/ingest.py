csv_to_parquet_filtered: pack the multiplied CSV with LZ4

Symptom: writing 16.4 million film copies as CSV took 49 seconds of JVM CPU, twice as much as reading them back.
Evidence: the write took clearly less CPU uncompressed than with gzip, and least with LZ4, while reading took the same each time.
Fix: the multiplied CSV folder is written with LZ4 instead of gzip. Its rows and the filter in the scan stay as they were.
Effect: at 1 GB of input CPU 850 -> 633 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.30 GB, longest task 45 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5232 -> 3086 s, shuffle 2.82 -> 2.82 GB, spill 0.71 -> 0.71 GB, read 4.19 -> 8.01 GB, longest task 281 -> 128 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 821 -> 636 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.30 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -86,13 +86,13 @@ def csv_to_parquet(spark: SparkSession, csv_path: str, work: str, copies: int =
     whatever their number. The first few copies of every row are dealt out evenly before the rest are
     made, so that no task multiplies a whole split. Multi-line CSV files cannot be split when they are
     read, so ``CSV_FILE_ROWS`` bounds each file. The copies of a row stand together, so compressed files
-    take a small part of the space.
+    take a small part of the space; LZ4 packs such repeats with much less work than gzip.
     """
     source = read_csv_exact(spark, csv_path, FILM_CSV_SCHEMA)
     dealt = math.gcd(copies, 32)
     spread = multiply_rows(source, dealt).repartition(spark.sparkContext.defaultParallelism)
     multiplied = f"{work}/multiplied_csv"
-    write_csv_exact(multiply_rows(spread, copies // dealt), multiplied, file_rows=CSV_FILE_ROWS, compression="gzip")
+    write_csv_exact(multiply_rows(spread, copies // dealt), multiplied, file_rows=CSV_FILE_ROWS, compression="lz4")
     kept = read_csv_exact(spark, multiplied, FILM_CSV_SCHEMA).where(F.col("rating") == rating)
     out = f"{work}/filtered_parquet"
     write_parquet(kept.select("film_id", "title", "rating", "rental_rate"), out)

@@ -43,6 +43,8 @@ def test_multiplied_csv_takes_little_space(spark):
     rows = ingest.csv_to_parquet(spark, f"{work}/source", work, copies=4096)
     assert rows.distinct().collect() == [(1, film[1], "PG-13", None)] and rows.count() == 4096
     assert sum(entry.stat().st_size for entry in os.scandir(f"{work}/multiplied_csv")) < 4096 * 20
+    written = [entry.name for entry in os.scandir(f"{work}/multiplied_csv") if entry.name.startswith("part-")]
+    assert written and all(name.endswith(".csv.lz4") for name in written)
 
 
 def test_python_stop_words_get_single_words(spark):
